@@ -57,16 +57,17 @@ def dedupe_flights(df: DataFrame) -> DataFrame:
     return distinct_rows(filter_flown_flights(drop_leakage_columns(df)))
 
 
-def label_flights(df: DataFrame) -> DataFrame:
+def label_flights(df: DataFrame, keep_year: bool = False) -> DataFrame:
     """Weekday names, the date key and day parts, in place of the raw integers.
 
     ``DayOfWeek`` becomes a name, the three schedule/departure times become day
-    parts, ``Year`` is folded into ``Date`` (appended last) and dropped.
+    parts, ``Year`` is folded into ``Date`` (appended last) and dropped unless
+    ``keep_year`` asks to keep it as an identifying column.
     """
     require_columns(df.columns, ["Year", "Month", "DayofMonth", "DayOfWeek"])
     cols = []
     for c in df.columns:
-        if c == "Year":
+        if c == "Year" and not keep_year:
             continue
         if c == "DayOfWeek":
             cols.append(weekday_name(c).alias(c))
