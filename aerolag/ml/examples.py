@@ -232,3 +232,63 @@ def one_hot_features(
 
 
 FEATURE_NAMES = FEATURES
+
+
+# Reference SQL (DuckDB) of the examples, over a view named ontime. It follows
+# the branch where DepTime is dropped, as on data where it copies CRSDepTime.
+def _examples_sql() -> dict[str, str]:
+    from aerolag.operators.cleaning import CLEAN_FLIGHTS_SQL
+
+    cats = CATEGORICAL_FEATURES
+    not_null = " AND ".join(f"{c} IS NOT NULL" for c in cats)
+    side = (
+        "CASE WHEN CAST('0x' || substr(md5(concat_ws('|', '42', Date, UniqueCarrier, CAST(FlightNum AS VARCHAR), "
+        "Origin, Dest)), 1, 8) AS BIGINT) % 10000 < 8000 THEN 'train' ELSE 'test' END"
+    )
+    split = f"WITH c AS ({CLEAN_FLIGHTS_SQL}) SELECT *, {side} AS side FROM c WHERE ArrDelay IS NOT NULL"
+    fit = f"WITH c AS ({CLEAN_FLIGHTS_SQL}) SELECT * FROM c WHERE ArrDelay IS NOT NULL AND {not_null}"
+
+    def dictionaries(rows: str) -> str:
+        long = " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM {rows}" for c in cats)
+        return (
+            f"SELECT column_name, value, n_rows, CAST(row_number() OVER (PARTITION BY column_name "
+            f"ORDER BY n_rows DESC, value) - 1 AS DOUBLE) AS code "
+            f"FROM (SELECT column_name, value, count(*) AS n_rows FROM ({long}) GROUP BY ALL)"
+        )
+
+    def means(rows: str) -> str:
+        return " UNION ALL ".join(
+            f"SELECT '{c}' AS feature, count({c}) AS n_non_null, avg({c}) AS mean FROM {rows}" for c in NUMERIC_FEATURES
+        )
+
+    numeric = ", ".join(
+        f"coalesce(CAST(s.{c} AS DOUBLE), (SELECT mean FROM m WHERE feature = '{c}'))" for c in NUMERIC_FEATURES
+    )
+    codes = ", ".join(
+        f"coalesce(d{i}.code, (SELECT CAST(count(*) AS DOUBLE) FROM d WHERE column_name = '{c}'))"
+        for i, c in enumerate(cats)
+    )
+    joins = " ".join(
+        f"LEFT JOIN d AS d{i} ON d{i}.column_name = '{c}' AND d{i}.value = s.{c}" for i, c in enumerate(cats)
+    )
+    examples = f"""
+WITH s AS (SELECT * FROM ({split}) WHERE {not_null}),
+t AS (SELECT * FROM s WHERE side = 'train'),
+d AS ({dictionaries('t')}),
+m AS ({means('t')})
+SELECT s.side, list_value({numeric}, {codes}) AS features, CAST(s.ArrDelay AS DOUBLE) AS label
+FROM s {joins}
+"""
+    return {
+        "split": split,
+        "dictionaries": f"WITH f AS ({fit}) {dictionaries('f')}",
+        "means": f"WITH f AS ({fit}) {means('f')}",
+        "examples": examples,
+    }
+
+
+_SQL = _examples_sql()
+SPLIT_FLIGHTS_SQL = _SQL["split"]
+CATEGORY_DICTIONARIES_SQL = _SQL["dictionaries"]
+FEATURE_MEANS_SQL = _SQL["means"]
+TRAINING_EXAMPLES_SQL = _SQL["examples"]

@@ -171,3 +171,61 @@ def unusable_columns(cleaned: DataFrame) -> DataFrame:
         all_null.alias("all_null"),
         (all_null | F.col("column_name").isin(EXCLUDED_FROM_MODEL)).alias("dropped"),
     )
+
+
+# Reference SQL (DuckDB) of the cleaning steps, over a view named ontime.
+
+# Day part of an hhmm time t, as ``day_part`` computes it.
+DAY_PART_CASE = (
+    "CASE WHEN {t} IS NULL OR {t} < 0 OR {t} > 2400 OR ({t} <> 2400 AND {t} % 100 > 59) THEN NULL "
+    "WHEN {t} = 2400 OR {t} < 600 THEN 'Night' WHEN {t} < 1200 THEN 'Morning' "
+    "WHEN {t} < 1800 THEN 'Afternoon' ELSE 'Evening' END"
+)
+WEEKDAY_CASE = (
+    "CASE {d} WHEN 1 THEN 'Monday' WHEN 2 THEN 'Tuesday' WHEN 3 THEN 'Wednesday' WHEN 4 THEN 'Thursday' "
+    "WHEN 5 THEN 'Friday' WHEN 6 THEN 'Saturday' WHEN 7 THEN 'Sunday' END"
+)
+DATE_KEY_SQL_EXPR = "concat_ws('/', CAST(Year AS VARCHAR), CAST(Month AS VARCHAR), CAST(DayofMonth AS VARCHAR))"
+
+KEPT_19 = (
+    "Year, Month, DayofMonth, DayOfWeek, DepTime, CRSDepTime, CRSArrTime, UniqueCarrier, FlightNum, TailNum, "
+    "CRSElapsedTime, ArrDelay, DepDelay, Origin, Dest, Distance, TaxiOut, Cancelled, CancellationCode"
+)
+KEPT_17 = (
+    "Year, Month, DayofMonth, DayOfWeek, DepTime, CRSDepTime, CRSArrTime, UniqueCarrier, FlightNum, TailNum, "
+    "CRSElapsedTime, ArrDelay, DepDelay, Origin, Dest, Distance, TaxiOut"
+)
+
+DROP_LEAKAGE_COLUMNS_SQL = f"SELECT {KEPT_19} FROM ontime"
+
+FLOWN_FLIGHTS_SQL = f"SELECT {KEPT_17} FROM ontime WHERE Cancelled = 0 AND CRSElapsedTime > 0"
+
+DEDUPED_FLIGHTS_SQL = f"SELECT DISTINCT {KEPT_17} FROM ontime WHERE Cancelled = 0 AND CRSElapsedTime > 0"
+
+DEP_TIME_AGREEMENT_SQL = f"""
+WITH d AS ({DEDUPED_FLIGHTS_SQL}),
+p AS (SELECT {DAY_PART_CASE.format(t='DepTime')} AS a, {DAY_PART_CASE.format(t='CRSDepTime')} AS b FROM d),
+c AS (SELECT count(*) AS n_rows, CAST(count(*) FILTER (WHERE a = b) AS BIGINT) AS n_agree FROM p)
+SELECT n_rows, n_agree,
+       CASE WHEN n_rows > 0 THEN n_agree * 100.0 / n_rows END AS agreement_pct,
+       coalesce(CASE WHEN n_rows > 0 THEN n_agree * 100.0 / n_rows END > 70, false) AS drop_dep_time
+FROM c
+"""
+
+# The branch taken when agreement is above 70 percent: DepTime dropped.
+CLEAN_FLIGHTS_SQL = f"""
+WITH d AS ({DEDUPED_FLIGHTS_SQL})
+SELECT Month, DayofMonth, {WEEKDAY_CASE.format(d='DayOfWeek')} AS DayOfWeek,
+       {DAY_PART_CASE.format(t='CRSDepTime')} AS CRSDepTime, {DAY_PART_CASE.format(t='CRSArrTime')} AS CRSArrTime,
+       UniqueCarrier, FlightNum, TailNum, CRSElapsedTime, ArrDelay, DepDelay, Origin, Dest, Distance, TaxiOut,
+       {DATE_KEY_SQL_EXPR} AS Date
+FROM d
+"""
+
+UNUSABLE_COLUMNS_SQL = f"""
+WITH c AS ({CLEAN_FLIGHTS_SQL}),
+n AS (SELECT {', '.join(f"count({c}) AS {c}" for c in ['Month', 'DayofMonth', 'DayOfWeek', 'CRSDepTime', 'CRSArrTime', 'UniqueCarrier', 'FlightNum', 'TailNum', 'CRSElapsedTime', 'ArrDelay', 'DepDelay', 'Origin', 'Dest', 'Distance', 'TaxiOut', 'Date'])} FROM c)
+SELECT column_name, CAST(n_non_null AS BIGINT) AS n_non_null, n_non_null = 0 AS all_null,
+       n_non_null = 0 OR column_name IN ('TailNum', 'TaxiOut') AS dropped
+FROM (UNPIVOT n ON COLUMNS(*) INTO NAME column_name VALUE n_non_null)
+"""

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from aerolag.functions.codes import normalize_code
 from aerolag.layout import CODE_COLUMNS, FLIGHT_COLUMNS, FLIGHT_KEY
 
-ONE = F.lit(1)
 
 # Lateness buckets of a message after its flight date, in hours: (label, lower, upper).
 LATENESS_BUCKETS: list[tuple[str, float | None, float | None]] = [
@@ -97,7 +96,7 @@ def late_correction_report(history: DataFrame, current: DataFrame) -> DataFrame:
     joined = hist.join(feed, FLIGHT_KEY, "inner")
     same = F.col("h_arr").eqNullSafe(F.col("feed_arr_delay")) & F.col("h_can").eqNullSafe(F.col("feed_cancelled"))
     g = joined.groupBy(*FLIGHT_KEY, "feed_arr_delay", "feed_cancelled", "published_at").agg(
-        F.count(ONE).alias("n_ontime_rows"), F.max(same.cast("int")).alias("_any_same")
+        F.count(F.lit(1)).alias("n_ontime_rows"), F.max(same.cast("int")).alias("_any_same")
     )
     return g.where(F.col("_any_same") == 0).select(
         *FLIGHT_KEY, "n_ontime_rows", "feed_arr_delay", "feed_cancelled", "published_at"
@@ -122,8 +121,59 @@ def feed_lateness_profile(messages: DataFrame) -> DataFrame:
         if hi is not None:
             cond = cond & (hours < hi)
         bucket = F.when(cond, F.lit(label)) if bucket is None else bucket.when(cond, F.lit(label))
-    counts = messages.groupBy(bucket.alias("bucket")).agg(F.count(ONE).alias("n_messages"))
+    counts = messages.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n_messages"))
     from pyspark.sql import Window
 
     total = F.sum("n_messages").over(Window.partitionBy())
     return counts.select("bucket", "n_messages", (F.col("n_messages") / total).alias("share"))
+
+
+# Reference SQL (DuckDB), over views named ontime and ontime_feed.
+_OTHER_COLUMNS = ", ".join(c for c in FLIGHT_COLUMNS if c not in FLIGHT_KEY)
+_KEY = ", ".join(FLIGHT_KEY)
+
+DEDUPE_FEED_MESSAGES_SQL = "SELECT DISTINCT * FROM ontime_feed"
+
+LATEST_FLIGHT_STATUS_SQL = f"""
+WITH n AS (
+  SELECT * REPLACE (upper(trim(UniqueCarrier)) AS UniqueCarrier, upper(trim(Origin)) AS Origin,
+                    upper(trim(Dest)) AS Dest)
+  FROM ontime_feed
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY published_at DESC, message_id DESC) AS rn FROM n
+)
+SELECT {_KEY}, message_id, published_at, {_OTHER_COLUMNS} FROM r WHERE rn = 1
+"""
+
+MERGED_FLIGHTS_SQL = f"""
+WITH h AS (SELECT DISTINCT * FROM ontime), l AS ({LATEST_FLIGHT_STATUS_SQL})
+SELECT {', '.join('h.' + c for c in FLIGHT_COLUMNS)}, 'history' AS source FROM h
+WHERE NOT EXISTS (
+  SELECT 1 FROM l WHERE l.Year = h.Year AND l.Month = h.Month AND l.DayofMonth = h.DayofMonth
+    AND l.UniqueCarrier = upper(trim(h.UniqueCarrier)) AND l.FlightNum = h.FlightNum
+    AND l.Origin = upper(trim(h.Origin)))
+UNION ALL
+SELECT {', '.join(FLIGHT_COLUMNS)}, 'feed' FROM l
+"""
+
+LATE_CORRECTION_SQL = f"""
+WITH h AS (
+  SELECT Year, Month, DayofMonth, upper(trim(UniqueCarrier)) AS UniqueCarrier, FlightNum,
+         upper(trim(Origin)) AS Origin, ArrDelay, Cancelled
+  FROM (SELECT DISTINCT * FROM ontime)
+), l AS ({LATEST_FLIGHT_STATUS_SQL})
+SELECT l.Year, l.Month, l.DayofMonth, l.UniqueCarrier, l.FlightNum, l.Origin, count(*) AS n_ontime_rows,
+       l.ArrDelay AS feed_arr_delay, l.Cancelled AS feed_cancelled, l.published_at
+FROM h JOIN l USING ({_KEY})
+GROUP BY l.Year, l.Month, l.DayofMonth, l.UniqueCarrier, l.FlightNum, l.Origin, l.ArrDelay, l.Cancelled, l.published_at
+HAVING NOT bool_or(h.ArrDelay IS NOT DISTINCT FROM l.ArrDelay AND h.Cancelled IS NOT DISTINCT FROM l.Cancelled)
+"""
+
+FEED_LATENESS_SQL = """
+WITH m AS (SELECT DISTINCT * FROM ontime_feed),
+h AS (SELECT (epoch_us(published_at) - epoch_us(CAST(make_date(Year, Month, DayofMonth) AS TIMESTAMP))) / 3600000000.0 AS hours FROM m),
+b AS (SELECT CASE WHEN hours < 0 THEN 'before' WHEN hours < 24 THEN '0-24h' WHEN hours < 48 THEN '24-48h'
+                  WHEN hours < 72 THEN '48-72h' WHEN hours < 168 THEN '3-7d' WHEN hours < 336 THEN '7-14d'
+                  ELSE '14d+' END AS bucket FROM h)
+SELECT bucket, count(*) AS n_messages, count(*) / sum(count(*)) OVER () AS share FROM b GROUP BY bucket
+"""

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolag.functions.clock import clock_text, date_key, day_part, is_valid_clock, weekday_name
-from aerolag.layout import CLOCK_COLUMNS, DAY_PART_COLUMNS, FLIGHT_COLUMNS
+from aerolag.layout import CLOCK_COLUMNS, DAY_PART_COLUMNS, FLIGHT_FIELDS
+from aerolag.operators.cleaning import DAY_PART_CASE, WEEKDAY_CASE
 
 
 def _unpivot(df: DataFrame, columns: list[str], name_col: str, value_col: str) -> DataFrame:
@@ -176,3 +177,94 @@ def duplicate_flight_report(df: DataFrame, key: list[str] | None = None) -> Data
         F.sum("cnt").cast("long").alias("n_rows"), F.count(F.lit(1)).cast("long").alias("n_versions")
     )
     return per_key.where(F.col("n_rows") >= 2)
+
+
+# Reference SQL (DuckDB) of the profiles, over a view named ontime.
+
+WEEKDAY_NAME_SQL = f"""
+SELECT DayOfWeek, {WEEKDAY_CASE.format(d='DayOfWeek')} AS weekday, count(*) AS n_rows
+FROM ontime WHERE DayOfWeek IS NOT NULL GROUP BY DayOfWeek
+"""
+
+DATE_KEY_SQL = """
+SELECT Year, Month, DayofMonth,
+       concat_ws('/', CAST(Year AS VARCHAR), CAST(Month AS VARCHAR), CAST(DayofMonth AS VARCHAR)) AS date_key,
+       count(*) AS n_rows
+FROM ontime GROUP BY Year, Month, DayofMonth
+"""
+
+CLOCK_FORMAT_SQL = """
+WITH v AS (
+  SELECT DepTime AS t FROM ontime UNION ALL SELECT CRSDepTime FROM ontime
+  UNION ALL SELECT ArrTime FROM ontime UNION ALL SELECT CRSArrTime FROM ontime
+)
+SELECT t AS hhmm, printf('%02d:%02d', CAST(trunc(t / 100) AS INTEGER), t % 100) AS clock, count(*) AS n_rows
+FROM v WHERE t IS NOT NULL GROUP BY t
+"""
+
+DAY_PART_SQL = f"""
+WITH v AS (SELECT DepTime AS t FROM ontime UNION ALL SELECT CRSDepTime FROM ontime UNION ALL SELECT CRSArrTime FROM ontime)
+SELECT t AS hhmm, {DAY_PART_CASE.format(t='t')} AS day_part, count(*) AS n_rows
+FROM v WHERE t IS NOT NULL GROUP BY t
+"""
+
+INVALID_TIMES_SQL = """
+WITH v AS (
+  SELECT 'DepTime' AS column_name, DepTime AS value FROM ontime
+  UNION ALL SELECT 'CRSDepTime', CRSDepTime FROM ontime
+  UNION ALL SELECT 'ArrTime', ArrTime FROM ontime
+  UNION ALL SELECT 'CRSArrTime', CRSArrTime FROM ontime
+)
+SELECT column_name, value, count(*) AS n_rows FROM v
+WHERE value IS NOT NULL AND (value < 0 OR value > 2400 OR (value <> 2400 AND value % 100 > 59))
+GROUP BY column_name, value
+"""
+
+
+def _profile_branch(c: str, is_int: bool) -> str:
+    if is_int:
+        return (
+            f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) - count({c}) AS n_null, "
+            f"count(DISTINCT {c}) AS n_distinct, CAST(min({c}) AS VARCHAR) AS min_value, "
+            f"CAST(max({c}) AS VARCHAR) AS max_value, avg({c}) AS mean, stddev_samp({c}) AS stddev FROM ontime"
+        )
+    return (
+        f"SELECT '{c}', count(*), count(*) - count({c}), count(DISTINCT {c}), min({c}), max({c}), "
+        f"CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE) FROM ontime"
+    )
+
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile_branch(c, kind == "int") for c, kind in FLIGHT_FIELDS
+)
+
+
+def _corr_branch(a: str, b: str) -> str:
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    return (
+        f"SELECT '{a}' AS col_a, '{b}' AS col_b, count(*) FILTER (WHERE {both}) AS n, "
+        f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 AND var_pop({a}) FILTER (WHERE {both}) > 0 "
+        f"AND var_pop({b}) FILTER (WHERE {both}) > 0 THEN corr({a}, {b}) FILTER (WHERE {both}) END AS corr FROM f"
+    )
+
+
+NUMERIC_CORRELATIONS_SQL = (
+    "WITH f AS (SELECT DISTINCT * FROM ontime WHERE Cancelled = 0)\n"
+    + "\nUNION ALL\n".join(
+        _corr_branch(a, b) for i, a in enumerate(CORRELATION_COLUMNS) for b in CORRELATION_COLUMNS[i + 1 :]
+    )
+)
+
+DELAY_HISTOGRAM_SQL = """
+WITH d AS (SELECT DISTINCT * FROM ontime),
+b AS (SELECT CAST(least(floor(ArrDelay / 15) * 15, 300) AS INTEGER) AS bin_start FROM d WHERE ArrDelay IS NOT NULL)
+SELECT bin_start, count(*) AS n_rows, count(*) / sum(count(*)) OVER () AS share FROM b GROUP BY bin_start
+"""
+
+DUPLICATE_FLIGHT_REPORT_SQL = """
+WITH v AS (SELECT *, count(*) AS cnt FROM ontime GROUP BY ALL)
+SELECT Year, Month, DayofMonth, UniqueCarrier, FlightNum, Origin, CRSDepTime,
+       CAST(sum(cnt) AS BIGINT) AS n_rows, count(*) AS n_versions
+FROM v GROUP BY Year, Month, DayofMonth, UniqueCarrier, FlightNum, Origin, CRSDepTime
+HAVING sum(cnt) >= 2
+"""

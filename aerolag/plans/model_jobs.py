@@ -16,10 +16,11 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.layout import FEATURES, LABEL, SCORE_ID_COLUMNS
+from aerolag.layout import FEATURES, FLIGHT_COLUMNS, FLIGHT_KEY, LABEL, SCORE_ID_COLUMNS
 from aerolag.ml import examples as ex
 from aerolag.ml import models as md
-from aerolag.operators import cleaning
+from aerolag.operators import cleaning, feed
+from aerolag.session import scratch_path
 from aerolag.sources.tables import read_table
 
 # Penalty grid of the tuned linear model: strengths and L1/L2 mixes.
@@ -309,3 +310,25 @@ def cross_validated_regression(spark: SparkSession, data_dir: str, folds: int =
     total = (None, sum(r[1] for r in out), sum(r[2] for r in out), sum(rmses) / len(rmses) if rmses else None)
     return spark.createDataFrame(out + [total], "fold int, n_train bigint, n_test bigint, rmse double")
 
+
+
+def score_feed_flights(pipeline, current: DataFrame) -> DataFrame:
+    """Score current feed versions with a saved pipeline: cleaning row rules, then the model.
+
+    Flight key columns are kept; rows with a missing categorical column are skipped.
+    """
+    flown = cleaning.filter_flown_flights(cleaning.drop_leakage_columns(current.select(*FLIGHT_COLUMNS)))
+    labelled = cleaning.label_flights(cleaning.distinct_rows(flown), keep_year=True)
+    scored = pipeline.transform(ex.scorable_rows(labelled))
+    return scored.select(*FLIGHT_KEY, LABEL, "prediction")
+
+
+def save_and_apply_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit on the history and save; load the saved pipeline and score current feed flights."""
+    model_path = model_path or scratch_path(spark, "delay-model")
+    _, model = _full_fit(spark, data_dir)
+    model.save(model_path)
+    # scoring side: only the saved folder is shared with the fitting side
+    loaded = md.load_pipeline(model_path)
+    current = feed.latest_flight_status(read_table(spark, data_dir, "ontime_feed"))
+    return score_feed_flights(loaded, current)

@@ -125,3 +125,11 @@ def tail_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_leg_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.previous_leg_delay(_ontime(spark, data_dir), read_table(spark, data_dir, "planes"))
+
+
+def delay_quantiles_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.delay_quantiles_by_carrier(distinct_history(spark, data_dir))
+
+
+def distinct_tails_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.distinct_tails_approx(_ontime(spark, data_dir))
