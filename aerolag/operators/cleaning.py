@@ -26,6 +26,12 @@ from aerolag.layout import (
 
 log = logging.getLogger("aerolag")
 
+# The 17 columns left once leakage and cancellation columns are dropped, in layout order.
+FLOWN_COLUMNS = [
+    "Year", "Month", "DayofMonth", "DayOfWeek", "DepTime", "CRSDepTime", "CRSArrTime", "UniqueCarrier",
+    "FlightNum", "TailNum", "CRSElapsedTime", "ArrDelay", "DepDelay", "Origin", "Dest", "Distance", "TaxiOut",
+]
+
 # Agreement percentage above which DepTime is taken as a copy of CRSDepTime.
 DEFAULT_AGREEMENT_THRESHOLD = 70.0
 

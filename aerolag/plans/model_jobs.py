@@ -323,11 +323,16 @@ def score_feed_flights(pipeline, current: DataFrame) -> DataFrame:
     return scored.select(*FLIGHT_KEY, LABEL, "prediction")
 
 
-def save_and_apply_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Fit on the history and save; load the saved pipeline and score current feed flights."""
-    model_path = model_path or scratch_path(spark, "delay-model")
+def save_delay_model(spark: SparkSession, data_dir: str, model_path: str) -> str:
+    """Fit the delay model on all labelled history flights and save its pipeline to ``model_path``."""
     _, model = _full_fit(spark, data_dir)
     model.save(model_path)
+    return model_path
+
+
+def save_and_apply_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit on the history and save; load the saved pipeline and score current feed flights."""
+    model_path = save_delay_model(spark, data_dir, model_path or scratch_path(spark, "delay-model"))
     # scoring side: only the saved folder is shared with the fitting side
     loaded = md.load_pipeline(model_path)
     current = feed.latest_flight_status(read_table(spark, data_dir, "ontime_feed"))
