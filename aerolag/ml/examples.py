@@ -96,7 +96,7 @@ def category_dictionaries(rows: DataFrame, columns: list[str] | None = None) ->
     the ranking window then runs over the dictionary, whose size is the number of
     distinct values, not rows.
     """
-    columns = columns or CATEGORICAL_FEATURES
+    columns = CATEGORICAL_FEATURES if columns is None else columns
     pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in columns)
     long = rows.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, value)").where("value IS NOT NULL")
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -106,7 +106,7 @@ def category_dictionaries(rows: DataFrame, columns: list[str] | None = None) ->
 
 def feature_means(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per numeric feature: non-null count and mean (exact integer sum over the count)."""
-    columns = columns or NUMERIC_FEATURES
+    columns = NUMERIC_FEATURES if columns is None else columns
     aggs = []
     for c in columns:
         col = F.col(c)
@@ -156,14 +156,18 @@ def preparation_stages(
     Unseen values and nulls get the column's number of labels as code. The label
     column is passed through untouched.
     """
-    numeric = numeric or NUMERIC_FEATURES
-    categorical = categorical or CATEGORICAL_FEATURES
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        [labels[c] for c in categorical],
-        inputCols=categorical,
-        outputCols=[c + CODE_SUFFIX for c in categorical],
-        handleInvalid="keep",
-    )
+    numeric = NUMERIC_FEATURES if numeric is None else numeric
+    categorical = CATEGORICAL_FEATURES if categorical is None else categorical
+    stages = []
+    if categorical:
+        stages.append(
+            StringIndexerModel.from_arrays_of_labels(
+                [labels[c] for c in categorical],
+                inputCols=categorical,
+                outputCols=[c + CODE_SUFFIX for c in categorical],
+                handleInvalid="keep",
+            )
+        )
     filled = [
         f"coalesce(CAST(`{c}` AS DOUBLE), {_double_literal(means.get(c))}) AS `{c}__x`" for c in numeric
     ]
@@ -173,7 +177,7 @@ def preparation_stages(
     assembler = VectorAssembler(
         inputCols=[f"{c}__x" for c in numeric + categorical], outputCol=FEATURES_COL, handleInvalid="keep"
     )
-    return PipelineModel(stages=[indexer, fill, assembler])
+    return PipelineModel(stages=[*stages, fill, assembler])
 
 
 def fit_preparation(
@@ -187,16 +191,16 @@ def fit_preparation(
     The dictionaries reach the driver because MLlib's indexer holds them there;
     their size is checked against ``max_labels`` first.
     """
-    numeric = numeric or NUMERIC_FEATURES
-    categorical = categorical or CATEGORICAL_FEATURES
-    dictionaries = category_dictionaries(train, categorical)
-    rows = dictionaries.select("column_name", "value", "code").limit(max_labels + 1).collect()
+    numeric = NUMERIC_FEATURES if numeric is None else numeric
+    categorical = CATEGORICAL_FEATURES if categorical is None else categorical
+    dictionaries = category_dictionaries(train, categorical) if categorical else None
+    rows = dictionaries.select("column_name", "value", "code").limit(max_labels + 1).collect() if categorical else []
     if len(rows) > max_labels:
         raise ValueError(f"more than {max_labels} category labels; refusing to collect them")
     labels: dict[str, list[str]] = {c: [] for c in categorical}
     for row in sorted(rows, key=lambda r: (r["column_name"], r["code"])):
         labels[row["column_name"]].append(row["value"])
-    means = {r["feature"]: r["mean"] for r in feature_means(train, numeric).collect()}
+    means = {r["feature"]: r["mean"] for r in feature_means(train, numeric).collect()} if numeric else {}
     return FittedPreparation(dictionaries, labels, means, preparation_stages(labels, means, numeric, categorical))
 
 
@@ -218,8 +222,8 @@ def one_hot_features(
     so no fitting pass and no Python.
     """
     del df
-    numeric = numeric or NUMERIC_FEATURES
-    categorical = categorical or CATEGORICAL_FEATURES
+    numeric = NUMERIC_FEATURES if numeric is None else numeric
+    categorical = CATEGORICAL_FEATURES if categorical is None else categorical
     parts = [F.array(*[F.col(f"{c}__x") for c in numeric])]
     for c in categorical:
         k = len(prep.labels[c])
