@@ -80,6 +80,25 @@ def merge_feed_into_flights(history: DataFrame, current: DataFrame) -> DataFrame
     return old.unionByName(new)
 
 
+def merge_feed_into_table(
+    spark, table_path: str, current: DataFrame, out_path: str, partition_cols: list[str] | None = None
+) -> None:
+    """Write the merge of current feed versions into the flight table at ``table_path`` to ``out_path``.
+
+    The table may be the history (29 columns) or an earlier merge output (with
+    ``source``); its distinct flight rows are merged, so merging the same feed
+    again writes the same rows. The output is partitioned by year and month.
+    """
+    target = spark.read.parquet(table_path).select(*FLIGHT_COLUMNS).distinct()
+    merged = merge_feed_into_flights(target, current)
+    merged.write.mode("overwrite").partitionBy(*(partition_cols or ["Year", "Month"])).parquet(out_path)
+
+
+def read_merged_table(spark, path: str) -> DataFrame:
+    """A merged flight table in layout order, with its ``source`` column."""
+    return spark.read.parquet(path).select(*FLIGHT_COLUMNS, "source")
+
+
 def late_correction_report(history: DataFrame, current: DataFrame) -> DataFrame:
     """Flights whose current feed version changes the recorded arrival delay or cancellation.
 

@@ -22,6 +22,12 @@ def _unpivot(df: DataFrame, columns: list[str], name_col: str, value_col: str) -
     return df.selectExpr(f"stack({len(columns)}, {pairs}) AS ({name_col}, {value_col})")
 
 
+def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows of a stage for inspection; ordered first when ``order_by`` is given,
+    which makes the preview repeatable (a top-k per task, then one small merge)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def weekday_names(df: DataFrame) -> DataFrame:
     """One row per non-null DayOfWeek value with its English name and row count."""
     counts = df.where(F.col("DayOfWeek").isNotNull()).groupBy("DayOfWeek").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolag.operators import cleaning, feed
-from aerolag.sources.tables import read_table
+from aerolag.session import scratch_path
+from aerolag.sources.tables import read_table, table_path
 
 
 def dedupe_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,10 +17,11 @@ def latest_flight_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.latest_flight_status(read_table(spark, data_dir, "ontime_feed"))
 
 
-def upsert_feed_into_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged flight table: history rows not superseded, plus current feed versions."""
-    history = cleaning.distinct_rows(read_table(spark, data_dir, "ontime"))
-    return feed.merge_feed_into_flights(history, latest_flight_status(spark, data_dir))
+def upsert_feed_into_flights(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the merged flight table (history rows not superseded, plus current feed versions) and read it back."""
+    out_path = out_path or scratch_path(spark, "merged-flights")
+    feed.merge_feed_into_table(spark, table_path(data_dir, "ontime"), latest_flight_status(spark, data_dir), out_path)
+    return feed.read_merged_table(spark, out_path)
 
 
 def late_correction_report(spark: SparkSession, data_dir: str) -> DataFrame:

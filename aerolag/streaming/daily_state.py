@@ -1,0 +1,54 @@
+"""Per-(flight date, carrier) state of the streaming daily totals.
+
+Kept apart from the job module: executors receive this module's function by
+value and run it with pandas only.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+
+def daily_totals(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold messages of one (flight_date, carrier) into its state and emit its current totals.
+
+    The state holds the latest on-time version of every flight of that day and
+    carrier, and the ids of late messages (so a redelivered late message counts
+    once). Its size is bounded by one day's flights of one carrier.
+    """
+    flight_date, carrier = key
+    if state.exists:
+        flights_json, late_json = state.get
+        flights = {k: tuple(v) for k, v in json.loads(flights_json).items()}
+        late_ids = set(json.loads(late_json))
+    else:
+        flights, late_ids = {}, set()
+    for pdf in batches:
+        for row in pdf.itertuples(index=False):
+            if row.is_late:
+                late_ids.add(int(row.message_id))
+                continue
+            fkey = f"{row.FlightNum}|{row.Origin}"
+            version = (int(row.published_us), int(row.message_id))
+            old = flights.get(fkey)
+            if old is None or version > (old[0], old[1]):
+                arr = None if pd.isna(row.ArrDelay) else int(row.ArrDelay)
+                cancelled = None if pd.isna(row.Cancelled) else int(row.Cancelled)
+                flights[fkey] = (version[0], version[1], cancelled, arr)
+    state.update((json.dumps(flights), json.dumps(sorted(late_ids))))
+    arrived = [v[3] for v in flights.values() if v[3] is not None]
+    yield pd.DataFrame(
+        {
+            "flight_date": [flight_date],
+            "UniqueCarrier": [carrier],
+            "n_flights": [len(flights)],
+            "n_cancelled": [sum(1 for v in flights.values() if v[2] == 1)],
+            "n_arrived": [len(arrived)],
+            "mean_arr_delay": [sum(arrived) / len(arrived) if arrived else None],
+            "n_late_ignored": [len(late_ids)],
+        }
+    )
