@@ -369,3 +369,32 @@ SELECT v.Origin, v.Dest, CAST(sum(v.cnt) AS BIGINT) AS n_rows,
 FROM v LEFT JOIN m ON v.Origin = m.Origin AND v.Dest = m.Dest AND m.r = 1
 GROUP BY v.Origin, v.Dest
 """
+
+
+def route_delay_trend(flights: DataFrame) -> DataFrame:
+    """Monthly mean arrival delay per route next to the same month one year before.
+
+    Both sides are the per-(route, year, month) aggregate, so the self-join
+    shuffles aggregated rows only; ``change`` is null when the route has no
+    arrivals in that month of the previous year.
+    """
+    monthly = flights.where(F.col("ArrDelay").isNotNull()).groupBy("Origin", "Dest", "Year", "Month").agg(
+        F.count(F.lit(1)).alias("n_arrived"), F.avg("ArrDelay").alias("mean_arr_delay")
+    )
+    before = monthly.select(
+        "Origin", "Dest", (F.col("Year") + 1).alias("Year"), "Month", F.col("mean_arr_delay").alias("prev_year_mean")
+    )
+    joined = monthly.join(before, ["Origin", "Dest", "Year", "Month"], "left")
+    return joined.select(
+        "Origin", "Dest", "Year", "Month", "n_arrived", "mean_arr_delay", "prev_year_mean",
+        (F.col("mean_arr_delay") - F.col("prev_year_mean")).alias("change"),
+    )
+
+
+ROUTE_DELAY_TREND_SQL = _DISTINCT + """
+, m AS (SELECT Origin, Dest, Year, Month, count(*) AS n_arrived, avg(ArrDelay) AS mean_arr_delay
+        FROM d WHERE ArrDelay IS NOT NULL GROUP BY Origin, Dest, Year, Month)
+SELECT m.Origin, m.Dest, m.Year, m.Month, m.n_arrived, m.mean_arr_delay, p.mean_arr_delay AS prev_year_mean,
+       m.mean_arr_delay - p.mean_arr_delay AS change
+FROM m LEFT JOIN m p ON p.Origin = m.Origin AND p.Dest = m.Dest AND p.Year = m.Year - 1 AND p.Month = m.Month
+"""

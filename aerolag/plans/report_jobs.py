@@ -133,3 +133,7 @@ def delay_quantiles_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_tails_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.distinct_tails_approx(_ontime(spark, data_dir))
+
+
+def route_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.route_delay_trend(distinct_history(spark, data_dir))
