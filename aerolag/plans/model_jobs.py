@@ -93,19 +93,31 @@ def train_and_evaluate(sided: DataFrame) -> Evaluation:
     return Evaluation(model, predictions, n_train, n_test, train_mean, metrics)
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from those files.
+
+    Jobs that fit on a persisted table return their rows this way: the cache can
+    be released, and the result no longer depends on re-running the cleaning.
+    """
+    return df.checkpoint(eager=True)
+
+
 def training_examples(spark: SparkSession, data_dir: str, weights=ex.DEFAULT_WEIGHTS, seed=ex.DEFAULT_SEED) -> DataFrame:
     """Labelled examples: side, the 13 features (codes and means fitted on train) and the label."""
-    sided = ex.split_sides(ex.fit_rows(cleaned_history(spark, data_dir)), weights, seed)
-    prep = ex.fit_preparation(sided.where(F.col("side") == "train"))
-    return ex.examples(prep.transform(sided))
+    with cleaned_once(spark, data_dir) as cleaned:
+        sided = ex.split_sides(ex.fit_rows(cleaned), weights, seed)
+        prep = ex.fit_preparation(sided.where(F.col("side") == "train"))
+        return materialized(ex.examples(prep.transform(sided)))
 
 
 def one_hot_training_examples(spark: SparkSession, data_dir: str, weights=ex.DEFAULT_WEIGHTS, seed=ex.DEFAULT_SEED) -> DataFrame:
     """Examples with one indicator per category (k - 1 per column) in place of frequency codes."""
-    sided = ex.split_sides(ex.fit_rows(cleaned_history(spark, data_dir)), weights, seed)
-    prep = ex.fit_preparation(sided.where(F.col("side") == "train"))
-    prepared = prep.transform(sided)
-    return prepared.select("side", ex.one_hot_features(prepared, prep).alias("features"), F.col(LABEL).cast("double").alias("label"))
+    with cleaned_once(spark, data_dir) as cleaned:
+        sided = ex.split_sides(ex.fit_rows(cleaned), weights, seed)
+        prep = ex.fit_preparation(sided.where(F.col("side") == "train"))
+        prepared = prep.transform(sided)
+        features = ex.one_hot_features(prepared, prep).alias("features")
+        return materialized(prepared.select("side", features, F.col(LABEL).cast("double").alias("label")))
 
 
 def _one_row(spark: SparkSession, schema: str, values: tuple) -> DataFrame:
@@ -153,9 +165,10 @@ def delay_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled cleaned flight with its prediction from the model fitted on them all."""
-    rows, model = _full_fit(spark, data_dir)
-    scored = model.transform(rows)
-    return scored.select(*SCORE_ID_COLUMNS, F.col(LABEL).cast("double").alias("label"), "prediction")
+    with cleaned_once(spark, data_dir) as cleaned:
+        rows, model = _full_fit(spark, data_dir, cleaned)
+        scored = model.transform(rows)
+        return materialized(scored.select(*SCORE_ID_COLUMNS, F.col(LABEL).cast("double").alias("label"), "prediction"))
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,12 +184,10 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_unlabelled_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for cleaned flights without a recorded arrival delay."""
-    cleaned = cleaned_history(spark, data_dir)
-    rows = ex.fit_rows(cleaned)
-    prep = ex.fit_preparation(rows)
-    model = md.DelayModel(prep, md.fit_linear(prep.transform(rows)))
-    unlabelled = ex.scorable_rows(cleaned.where(F.col(LABEL).isNull()))
-    return model.transform(unlabelled).select(*SCORE_ID_COLUMNS, "prediction")
+    with cleaned_once(spark, data_dir) as cleaned:
+        rows, model = _full_fit(spark, data_dir, cleaned)
+        unlabelled = ex.scorable_rows(cleaned.where(F.col(LABEL).isNull()))
+        return materialized(model.transform(unlabelled).select(*SCORE_ID_COLUMNS, "prediction"))
 
 
 def _prepared_sides(cleaned: DataFrame, weights, seed):
@@ -354,7 +365,8 @@ def score_feed_flights(pipeline, current: DataFrame) -> DataFrame:
 
 def save_delay_model(spark: SparkSession, data_dir: str, model_path: str) -> str:
     """Fit the delay model on all labelled history flights and save its pipeline to ``model_path``."""
-    _, model = _full_fit(spark, data_dir)
+    with cleaned_once(spark, data_dir) as cleaned:
+        _, model = _full_fit(spark, data_dir, cleaned)
     model.save(model_path)
     return model_path
 
