@@ -78,13 +78,23 @@ def stream_latest_flight_status(spark: SparkSession, data_dir: str, root: str |
 CLEAN_FEED_COLUMNS = ["message_id", "published_at", *cleaning.FLOWN_COLUMNS]
 
 
-def clean_feed_messages(messages: DataFrame) -> DataFrame:
-    """Each message once, codes normalised, leakage dropped, flown flights with a positive schedule.
-
-    Deduplication keeps every message id seen in the stream state (no watermark),
-    so a redelivery is dropped however late it comes.
+def unique_messages(messages: DataFrame, redelivery_window: str | None = None) -> DataFrame:
+    """Each message id once.
+
+    Without a window every id seen stays in the stream state, so a redelivery is
+    dropped however late it comes. With ``redelivery_window`` (such as
+    ``"2 days"``) ids are kept only that long past the newest publication time
+    seen, which bounds the state; a copy arriving later than that is dropped as
+    late data, so it is still never emitted twice.
     """
-    once = messages.dropDuplicates(["message_id"])
+    if redelivery_window is None:
+        return messages.dropDuplicates(["message_id"])
+    return messages.withWatermark("published_at", redelivery_window).dropDuplicatesWithinWatermark(["message_id"])
+
+
+def clean_feed_messages(messages: DataFrame, redelivery_window: str | None = None) -> DataFrame:
+    """Each message once, codes normalised, leakage dropped, flown flights with a positive schedule."""
+    once = unique_messages(messages, redelivery_window)
     flown = cleaning.filter_flown_flights(cleaning.drop_leakage_columns(feed.normalize_feed_codes(once)))
     return flown.select(*CLEAN_FEED_COLUMNS)
 
@@ -149,9 +159,9 @@ def stream_daily_carrier_delays(spark: SparkSession, data_dir: str, root: str |
 # ---------------------------------------------------------------- scoring
 
 
-def score_feed_messages(messages: DataFrame, pipeline) -> DataFrame:
+def score_feed_messages(messages: DataFrame, pipeline, redelivery_window: str | None = None) -> DataFrame:
     """Each message once, cleaned by the row rules, scored by a saved pipeline without refitting."""
-    once = feed.normalize_feed_codes(messages.dropDuplicates(["message_id"]))
+    once = feed.normalize_feed_codes(unique_messages(messages, redelivery_window))
     flown = cleaning.filter_flown_flights(cleaning.drop_leakage_columns(once))
     labelled = cleaning.label_flights(flown)
     scored = pipeline.transform(ex.scorable_rows(labelled))

@@ -75,3 +75,13 @@ def test_daily_delays_match_batch_definition(spark, mid_dir):
 def test_latest_status_matches_batch_job(spark, mid_dir):
     root = tempfile.mkdtemp(prefix="latest-")
     assert_same(fs.stream_latest_flight_status(spark, mid_dir, root=root), mid_dir, fs.STREAM_LATEST_STATUS_SQL)
+
+
+def test_clean_feed_with_a_redelivery_window(spark, small_dir, feed_parts):
+    def start(stream, root):
+        writer = fs.clean_feed_messages(stream, "2 days").writeStream.format("parquet").option("path", f"{root}/table")
+        fs._run_to_end(writer, f"{root}/checkpoint")
+
+    root = _stream_in_two_runs(spark, feed_parts, start)
+    got = spark.read.parquet(f"{root}/table").select(*fs.CLEAN_FEED_COLUMNS)
+    assert_same(got, small_dir, fs.STREAM_CLEAN_FEED_SQL)
