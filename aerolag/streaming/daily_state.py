@@ -1,54 +1,87 @@
 """Per-(flight date, carrier) state of the streaming daily totals.
 
-Kept apart from the job module: executors receive this module's function by
-value and run it with pandas only.
+Kept apart from the job module: executors receive this module's functions by
+value and run them with pandas only.
+
+While a day is open its state holds the latest on-time version of every flight
+of that day and carrier (bounded by one day's flights of one carrier) and the
+ids of late messages. When the event-time watermark passes the day's closing
+time, the flights are folded into four totals and dropped, so a closed day keeps
+only those totals and its late message ids.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
+_EPOCH = dt.date(1970, 1, 1)
+
 
-def daily_totals(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold messages of one (flight_date, carrier) into its state and emit its current totals.
-
-    The state holds the latest on-time version of every flight of that day and
-    carrier, and the ids of late messages (so a redelivered late message counts
-    once). Its size is bounded by one day's flights of one carrier.
-    """
-    flight_date, carrier = key
-    if state.exists:
-        flights_json, late_json = state.get
-        flights = {k: tuple(v) for k, v in json.loads(flights_json).items()}
-        late_ids = set(json.loads(late_json))
-    else:
-        flights, late_ids = {}, set()
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if row.is_late:
-                late_ids.add(int(row.message_id))
-                continue
-            fkey = f"{row.FlightNum}|{row.Origin}"
-            version = (int(row.published_us), int(row.message_id))
-            old = flights.get(fkey)
-            if old is None or version > (old[0], old[1]):
-                arr = None if pd.isna(row.ArrDelay) else int(row.ArrDelay)
-                cancelled = None if pd.isna(row.Cancelled) else int(row.Cancelled)
-                flights[fkey] = (version[0], version[1], cancelled, arr)
-    state.update((json.dumps(flights), json.dumps(sorted(late_ids))))
+def _totals(flights: dict) -> list:
     arrived = [v[3] for v in flights.values() if v[3] is not None]
-    yield pd.DataFrame(
+    return [len(flights), sum(1 for v in flights.values() if v[2] == 1), len(arrived), sum(arrived)]
+
+
+def _row(flight_date, carrier, totals: list, n_late: int) -> pd.DataFrame:
+    n_flights, n_cancelled, n_arrived, arr_sum = totals
+    return pd.DataFrame(
         {
             "flight_date": [flight_date],
             "UniqueCarrier": [carrier],
-            "n_flights": [len(flights)],
-            "n_cancelled": [sum(1 for v in flights.values() if v[2] == 1)],
-            "n_arrived": [len(arrived)],
-            "mean_arr_delay": [sum(arrived) / len(arrived) if arrived else None],
-            "n_late_ignored": [len(late_ids)],
+            "n_flights": [n_flights],
+            "n_cancelled": [n_cancelled],
+            "n_arrived": [n_arrived],
+            "mean_arr_delay": [arr_sum / n_arrived if n_arrived else None],
+            "n_late_ignored": [n_late],
         }
     )
+
+
+def make_daily_totals(close_hours: int) -> Callable:
+    """The state function for days that close ``close_hours`` after they start (00:00 UTC)."""
+
+    def daily_totals(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        flight_date, carrier = key
+        if state.exists:
+            flights_json, late_json, totals_json = state.get
+            flights = {k: tuple(v) for k, v in json.loads(flights_json).items()}
+            late_ids = set(json.loads(late_json))
+            closed = json.loads(totals_json) if totals_json else None
+        else:
+            flights, late_ids, closed = {}, set(), None
+
+        if state.hasTimedOut:
+            # the watermark passed the closing time: keep totals, drop the flights
+            state.update(("{}", json.dumps(sorted(late_ids)), json.dumps(_totals(flights))))
+            return
+
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                if row.is_late:
+                    late_ids.add(int(row.message_id))
+                    continue
+                if closed is not None:
+                    # earlier than the watermark: filtered upstream, never expected here
+                    continue
+                fkey = f"{row.FlightNum}|{row.Origin}"
+                version = (int(row.published_us), int(row.message_id))
+                old = flights.get(fkey)
+                if old is None or version > (old[0], old[1]):
+                    arr = None if pd.isna(row.ArrDelay) else int(row.ArrDelay)
+                    cancelled = None if pd.isna(row.Cancelled) else int(row.Cancelled)
+                    flights[fkey] = (version[0], version[1], cancelled, arr)
+
+        totals = closed if closed is not None else _totals(flights)
+        state.update((json.dumps(flights), json.dumps(sorted(late_ids)), json.dumps(closed) if closed else ""))
+        if closed is None:
+            close_ms = ((flight_date - _EPOCH).days * 24 + close_hours) * 3_600_000
+            if close_ms > state.getCurrentWatermarkMs():
+                state.setTimeoutTimestamp(close_ms)
+        yield _row(flight_date, carrier, totals, len(late_ids))
+
+    return daily_totals

@@ -113,18 +113,25 @@ DAILY_SCHEMA = (
     "flight_date date, UniqueCarrier string, n_flights bigint, n_cancelled bigint, n_arrived bigint, "
     "mean_arr_delay double, n_late_ignored bigint"
 )
-DAILY_STATE_SCHEMA = "flights string, late_ids string"
+DAILY_STATE_SCHEMA = "flights string, late_ids string, totals string"
+# Default tolerance for messages arriving out of publication order.
+DEFAULT_ORDER_TOLERANCE = "1 hour"
 
 
-def daily_carrier_updates(messages: DataFrame, close_hours: int = DAY_CLOSE_HOURS) -> DataFrame:
+def daily_carrier_updates(
+    messages: DataFrame, close_hours: int = DAY_CLOSE_HOURS, order_tolerance: str = DEFAULT_ORDER_TOLERANCE
+) -> DataFrame:
     """Streaming daily totals per carrier, updated as messages arrive.
 
     A message is late, and only counted as ignored, when published ``close_hours``
-    or more after its flight date began (00:00 UTC).
+    or more after its flight date began (00:00 UTC). The watermark on publication
+    time (``order_tolerance`` behind the newest message) closes days: once it
+    passes a day's closing time, that day's per-flight state is folded into totals.
     """
     normalized = feed.normalize_feed_codes(messages, ["UniqueCarrier", "Origin"])
     day_start = feed.flight_day_start_micros()
-    rows = normalized.select(
+    rows = normalized.withWatermark("published_at", order_tolerance).select(
+        "published_at",
         F.try_to_date(F.format_string("%04d-%02d-%02d", "Year", "Month", "DayofMonth"), "yyyy-MM-dd").alias("flight_date"),
         "UniqueCarrier",
         "FlightNum",
@@ -138,7 +145,8 @@ def daily_carrier_updates(messages: DataFrame, close_hours: int = DAY_CLOSE_HOUR
     # executors get the state function by value, so they need not have this package installed
     cloudpickle.register_pickle_by_value(daily_state)
     return rows.groupBy("flight_date", "UniqueCarrier").applyInPandasWithState(
-        daily_state.daily_totals, DAILY_SCHEMA, DAILY_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        daily_state.make_daily_totals(close_hours), DAILY_SCHEMA, DAILY_STATE_SCHEMA, "update",
+        GroupStateTimeout.EventTimeTimeout,
     )
 
 

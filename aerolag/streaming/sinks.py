@@ -71,7 +71,11 @@ def upsert_partitions(
         # the micro-batch is written once as plain rows, then merged from that copy
         if not path_exists(spark, f"{changes_path}/_SUCCESS"):
             batch.write.mode("overwrite").parquet(changes_path)
-        changed = spark.read.parquet(changes_path)
+        changed = spark.read.schema(batch.schema).parquet(changes_path)
+        if changed.limit(1).count() == 0:
+            # a batch that only advanced the watermark: nothing to merge
+            remove_own_folder(spark, staging)
+            return
         if path_exists(spark, table_path):
             # partitions touched by one micro-batch: a handful of dates
             parts = changed.select(*partition_cols).distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from aerolag.streaming import feed_streams as fs
-from aerolag.streaming.sinks import parquet_stream
+from aerolag.streaming.sinks import parquet_stream, upsert_partitions
 from tests.oracle import assert_same
 
 
@@ -85,3 +85,16 @@ def test_clean_feed_with_a_redelivery_window(spark, small_dir, feed_parts):
     root = _stream_in_two_runs(spark, feed_parts, start)
     got = spark.read.parquet(f"{root}/table").select(*fs.CLEAN_FEED_COLUMNS)
     assert_same(got, small_dir, fs.STREAM_CLEAN_FEED_SQL)
+
+
+def test_daily_delays_close_days_across_batches(spark, small_dir, feed_parts):
+    def start(stream, root):
+        def write(batch, batch_id):
+            upsert_partitions(batch, batch_id, f"{root}/table", ["flight_date", "UniqueCarrier"], ["flight_date"], f"{root}/staging")
+
+        writer = fs.daily_carrier_updates(stream).writeStream.outputMode("update").foreachBatch(write)
+        fs._run_to_end(writer, f"{root}/checkpoint")
+
+    root = _stream_in_two_runs(spark, feed_parts, start)
+    cols = [c.split()[0] for c in fs.DAILY_SCHEMA.split(", ")]
+    assert_same(spark.read.parquet(f"{root}/table").select(*cols), small_dir, fs.STREAM_DAILY_DELAYS_SQL)
