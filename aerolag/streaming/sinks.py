@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from aerolag.session import broadcast_if_small
 
 
 def _fs(spark: SparkSession, path: str):
@@ -65,6 +65,8 @@ def upsert_partitions(
     """
     spark = batch.sparkSession
     staging = f"{staging_root.rstrip('/')}/batch={batch_id}"
+    # staging left by an interrupted attempt of this batch is reused and left in place
+    created_here = not path_exists(spark, staging)
     changes_path = f"{staging}/changes"
     merged_path = f"{staging}/merged"
     if not path_exists(spark, f"{merged_path}/_SUCCESS"):
@@ -74,12 +76,13 @@ def upsert_partitions(
         changed = spark.read.schema(batch.schema).parquet(changes_path)
         if changed.limit(1).count() == 0:
             # a batch that only advanced the watermark: nothing to merge
-            remove_own_folder(spark, staging)
+            if created_here:
+                remove_own_folder(spark, staging)
             return
         if path_exists(spark, table_path):
             # partitions touched by one micro-batch: a handful of dates
-            parts = changed.select(*partition_cols).distinct()
-            existing = spark.read.parquet(table_path).join(F.broadcast(parts), partition_cols, "left_semi")
+            parts = broadcast_if_small(changed.select(*partition_cols).distinct())
+            existing = spark.read.parquet(table_path).join(parts, partition_cols, "left_semi")
             kept = existing.join(changed.select(*key), key, "left_anti")
             merged = kept.unionByName(changed.select(*existing.columns))
         else:
@@ -92,4 +95,5 @@ def upsert_partitions(
         .partitionBy(*partition_cols)
         .parquet(table_path)
     )
-    remove_own_folder(spark, staging)
+    if created_here:
+        remove_own_folder(spark, staging)
