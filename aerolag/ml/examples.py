@@ -296,3 +296,48 @@ SPLIT_FLIGHTS_SQL = _SQL["split"]
 CATEGORY_DICTIONARIES_SQL = _SQL["dictionaries"]
 FEATURE_MEANS_SQL = _SQL["means"]
 TRAINING_EXAMPLES_SQL = _SQL["examples"]
+
+
+def _coefficients_sql() -> str:
+    """Least squares in SQL: covariances of the prepared features with each other and the label,
+    Gauss-Jordan elimination on that 13 x 14 system, then the intercept from the means."""
+    from aerolag.operators.cleaning import CLEAN_FLIGHTS_SQL
+
+    cats = CATEGORICAL_FEATURES
+    k = len(FEATURES)
+    not_null = " AND ".join(f"{c} IS NOT NULL" for c in cats)
+    long = " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM f" for c in cats)
+    numeric = ", ".join(f"coalesce(CAST(f.{c} AS DOUBLE), (SELECT avg({c}) FROM f))" for c in NUMERIC_FEATURES)
+    codes = ", ".join(f"d{i}.code" for i in range(len(cats)))
+    joins = " ".join(f"LEFT JOIN d AS d{i} ON d{i}.column_name = '{c}' AND d{i}.value = f.{c}" for i, c in enumerate(cats))
+    names = ", ".join(f"({i + 1}, '{n}')" for i, n in enumerate(FEATURES))
+    return f"""
+WITH RECURSIVE f AS (
+  SELECT * FROM ({CLEAN_FLIGHTS_SQL}) WHERE ArrDelay IS NOT NULL AND {not_null}
+), d AS (
+  SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) - 1 AS DOUBLE) AS code
+  FROM (SELECT column_name, value, count(*) AS n FROM ({long}) GROUP BY ALL)
+), x AS (
+  SELECT list_value({numeric}, {codes}, CAST(f.ArrDelay AS DOUBLE)) AS v FROM f {joins}
+), cov AS (
+  SELECT i, j, covar_pop(v[i], v[j]) AS a FROM x, range(1, {k + 1}) p(i), range(1, {k + 2}) q(j) GROUP BY i, j
+), gj(step, i, j, a) AS (
+  SELECT 1, i, j, a FROM cov
+  UNION ALL
+  SELECT step + 1, i, j, CASE WHEN i = step THEN a / piv ELSE a - ik * kj / piv END
+  FROM (SELECT *, max(a) FILTER (WHERE i = step AND j = step) OVER () AS piv,
+               max(a) FILTER (WHERE j = step) OVER (PARTITION BY i) AS ik,
+               max(a) FILTER (WHERE i = step) OVER (PARTITION BY j) AS kj
+        FROM gj WHERE step <= {k})
+), coef AS (SELECT i, a AS coefficient FROM gj WHERE step = {k + 1} AND j = {k + 1}),
+means AS (SELECT i, avg(v[i]) AS mu FROM x, range(1, {k + 2}) p(i) GROUP BY i),
+names(i, term) AS (VALUES {names})
+SELECT 'intercept' AS term,
+       (SELECT mu FROM means WHERE i = {k + 1}) - (SELECT sum(c.coefficient * m.mu) FROM coef c JOIN means m USING (i))
+         AS coefficient
+UNION ALL
+SELECT n.term, c.coefficient FROM coef c JOIN names n USING (i)
+"""
+
+
+DELAY_COEFFICIENTS_SQL = _coefficients_sql()

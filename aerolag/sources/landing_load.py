@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,16 +74,22 @@ class IncrementalLandingLoad:
     def load(self, lines: DataFrame) -> str | None:
         """Load the files of ``lines`` not committed before; returns the load id, or None if none were new."""
         known = broadcast_if_small(self.loaded_files().select("file_name").distinct())
-        fresh = lines.join(known, "file_name", "left_anti").select(*LINE_COLUMNS)
-        files = fresh.select("file_name").distinct()
-        if files.limit(1).count() == 0:
-            return None
-        load_id = uuid.uuid4().hex
-        tag = F.lit(load_id).alias("load_id")
-        accepted_rows(fresh).select("*", tag).write.mode("append").partitionBy("Year", "load_id").parquet(self.data_path)
-        quarantine_lines(fresh).select("*", tag).write.mode("append").partitionBy("load_id").parquet(self.quarantine_path)
-        self._commit(files, load_id)
-        return load_id
+        # the new lines feed several passes (file list, rows, quarantine); keep them while loading
+        fresh = lines.join(known, "file_name", "left_anti").select(*LINE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            files = fresh.select("file_name").distinct()
+            if files.limit(1).count() == 0:
+                return None
+            load_id = uuid.uuid4().hex
+            tag = F.lit(load_id).alias("load_id")
+            accepted = accepted_rows(fresh).select("*", tag)
+            accepted.write.mode("append").partitionBy("Year", "load_id").parquet(self.data_path)
+            rejected = quarantine_lines(fresh).select("*", tag)
+            rejected.write.mode("append").partitionBy("load_id").parquet(self.quarantine_path)
+            self._commit(files, load_id)
+            return load_id
+        finally:
+            fresh.unpersist()
 
     def _commit(self, files: DataFrame, load_id: str) -> None:
         # a single small file: it appears whole or not at all
