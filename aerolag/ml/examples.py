@@ -341,3 +341,97 @@ SELECT n.term, c.coefficient FROM coef c JOIN names n USING (i)
 
 
 DELAY_COEFFICIENTS_SQL = _coefficients_sql()
+
+
+def _model_sql(fit_rows_sql: str, score_rows_sql: str, select_sql: str) -> str:
+    """SQL that fits codes, means and least squares on ``fit_rows_sql`` and scores ``score_rows_sql``.
+
+    ``select_sql`` reads ``scored`` (score rows with ``prediction``), ``coef``
+    (i, coefficient), ``b0`` (intercept) and ``f`` (fit rows).
+    """
+    cats = CATEGORICAL_FEATURES
+    k = len(FEATURES)
+    long = " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM f" for c in cats)
+
+    def features(alias: str) -> str:
+        numeric = ", ".join(f"coalesce(CAST({alias}.{c} AS DOUBLE), (SELECT avg({c}) FROM f))" for c in NUMERIC_FEATURES)
+        codes = ", ".join(
+            f"coalesce(d{i}.code, (SELECT k FROM kk WHERE column_name = '{c}'))" for i, c in enumerate(cats)
+        )
+        return f"list_value({numeric}, {codes})"
+
+    def joins(alias: str) -> str:
+        return " ".join(
+            f"LEFT JOIN d AS d{i} ON d{i}.column_name = '{c}' AND d{i}.value = {alias}.{c}" for i, c in enumerate(cats)
+        )
+
+    return f"""
+WITH RECURSIVE f AS ({fit_rows_sql}), s AS ({score_rows_sql}),
+d AS (
+  SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) - 1 AS DOUBLE) AS code
+  FROM (SELECT column_name, value, count(*) AS n FROM ({long}) GROUP BY ALL)
+), kk AS (SELECT column_name, CAST(count(*) AS DOUBLE) AS k FROM d GROUP BY column_name),
+x AS (SELECT list_concat({features('f')}, [CAST(f.ArrDelay AS DOUBLE)]) AS v FROM f {joins('f')}),
+cov AS (
+  SELECT i, j, covar_pop(v[i], v[j]) AS a FROM x, range(1, {k + 1}) p(i), range(1, {k + 2}) q(j) GROUP BY i, j
+), gj(step, i, j, a) AS (
+  SELECT 1, i, j, a FROM cov
+  UNION ALL
+  SELECT step + 1, i, j, CASE WHEN i = step THEN a / piv ELSE a - ik * kj / piv END
+  FROM (SELECT *, max(a) FILTER (WHERE i = step AND j = step) OVER () AS piv,
+               max(a) FILTER (WHERE j = step) OVER (PARTITION BY i) AS ik,
+               max(a) FILTER (WHERE i = step) OVER (PARTITION BY j) AS kj
+        FROM gj WHERE step <= {k})
+), coef AS (SELECT i, a AS coefficient FROM gj WHERE step = {k + 1} AND j = {k + 1}),
+means AS (SELECT i, avg(v[i]) AS mu FROM x, range(1, {k + 2}) p(i) GROUP BY i),
+b0 AS (
+  SELECT (SELECT mu FROM means WHERE i = {k + 1}) - (SELECT sum(c.coefficient * m.mu) FROM coef c JOIN means m USING (i))
+    AS intercept
+), w AS (SELECT list(coefficient ORDER BY i) AS w FROM coef),
+scored AS (
+  SELECT s.*, (SELECT intercept FROM b0) + list_dot_product({features('s')}, (SELECT w FROM w)) AS prediction
+  FROM s {joins('s')}
+)
+{select_sql}
+"""
+
+
+def _scoring_sqls() -> dict[str, str]:
+    from aerolag.operators.cleaning import CLEAN_FLIGHTS_SQL
+
+    not_null = " AND ".join(f"{c} IS NOT NULL" for c in CATEGORICAL_FEATURES)
+    fit = f"SELECT * FROM ({CLEAN_FLIGHTS_SQL}) WHERE ArrDelay IS NOT NULL AND {not_null}"
+    unlabelled = f"SELECT * FROM ({CLEAN_FLIGHTS_SQL}) WHERE ArrDelay IS NULL AND {not_null}"
+    ids = "Date, UniqueCarrier, FlightNum, Origin, Dest, CRSDepTime"
+    side = (
+        "CASE WHEN CAST('0x' || substr(md5(concat_ws('|', '42', Date, UniqueCarrier, CAST(FlightNum AS VARCHAR), "
+        "Origin, Dest)), 1, 8) AS BIGINT) % 10000 < 8000 THEN 'train' ELSE 'test' END"
+    )
+    train = f"SELECT * FROM ({fit}) WHERE {side} = 'train'"
+    test = f"SELECT * FROM ({fit}) WHERE {side} = 'test'"
+    metrics = """
+SELECT count(*) AS n, sqrt(avg((ArrDelay - prediction) ^ 2)) AS rmse, avg((ArrDelay - prediction) ^ 2) AS mse,
+       avg(abs(ArrDelay - prediction)) AS mae,
+       1 - sum((ArrDelay - prediction) ^ 2) / sum((ArrDelay - (SELECT avg(ArrDelay) FROM scored)) ^ 2) AS r2,
+       sqrt(avg((ArrDelay - (SELECT avg(ArrDelay) FROM scored)) ^ 2)) AS baseline_rmse
+FROM scored
+"""
+    evaluation = """
+SELECT (SELECT count(*) FROM f) AS n_train, (SELECT count(*) FROM scored) AS n_test, (SELECT intercept FROM b0) AS intercept,
+       sqrt(avg((ArrDelay - prediction) ^ 2)) AS rmse,
+       sqrt(avg((ArrDelay - (SELECT avg(ArrDelay) FROM f)) ^ 2)) AS baseline_rmse
+FROM scored
+"""
+    return {
+        "score": _model_sql(fit, fit, f"SELECT {ids}, CAST(ArrDelay AS DOUBLE) AS label, prediction FROM scored"),
+        "metrics": _model_sql(fit, fit, metrics),
+        "unlabelled": _model_sql(fit, unlabelled, f"SELECT {ids}, prediction FROM scored"),
+        "evaluation": _model_sql(train, test, evaluation),
+    }
+
+
+_SCORING = _scoring_sqls()
+SCORE_FLIGHTS_SQL = _SCORING["score"]
+REGRESSION_METRICS_SQL = _SCORING["metrics"]
+SCORE_UNLABELLED_SQL = _SCORING["unlabelled"]
+DELAY_REGRESSION_EVAL_SQL = _SCORING["evaluation"]
