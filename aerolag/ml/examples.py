@@ -396,12 +396,18 @@ scored AS (
 """
 
 
-def _scoring_sqls() -> dict[str, str]:
+def evaluation_sql(cleaned_sql: str, extra_columns: str = "") -> str:
+    """Train/test evaluation SQL over the cleaned rows of ``cleaned_sql``."""
+    return _scoring_sqls(cleaned_sql, extra_columns)["evaluation"]
+
+
+def _scoring_sqls(clean_sql: str | None = None, extra_columns: str = "") -> dict[str, str]:
     from aerolag.operators.cleaning import CLEAN_FLIGHTS_SQL
 
+    clean = clean_sql or CLEAN_FLIGHTS_SQL
     not_null = " AND ".join(f"{c} IS NOT NULL" for c in CATEGORICAL_FEATURES)
-    fit = f"SELECT * FROM ({CLEAN_FLIGHTS_SQL}) WHERE ArrDelay IS NOT NULL AND {not_null}"
-    unlabelled = f"SELECT * FROM ({CLEAN_FLIGHTS_SQL}) WHERE ArrDelay IS NULL AND {not_null}"
+    fit = f"SELECT * FROM ({clean}) WHERE ArrDelay IS NOT NULL AND {not_null}"
+    unlabelled = f"SELECT * FROM ({clean}) WHERE ArrDelay IS NULL AND {not_null}"
     ids = "Date, UniqueCarrier, FlightNum, Origin, Dest, CRSDepTime"
     side = (
         "CASE WHEN CAST('0x' || substr(md5(concat_ws('|', '42', Date, UniqueCarrier, CAST(FlightNum AS VARCHAR), "
@@ -416,8 +422,8 @@ SELECT count(*) AS n, sqrt(avg((ArrDelay - prediction) ^ 2)) AS rmse, avg((ArrDe
        sqrt(avg((ArrDelay - (SELECT avg(ArrDelay) FROM scored)) ^ 2)) AS baseline_rmse
 FROM scored
 """
-    evaluation = """
-SELECT (SELECT count(*) FROM f) AS n_train, (SELECT count(*) FROM scored) AS n_test, (SELECT intercept FROM b0) AS intercept,
+    evaluation = f"""
+SELECT {extra_columns}(SELECT count(*) FROM f) AS n_train, (SELECT count(*) FROM scored) AS n_test, (SELECT intercept FROM b0) AS intercept,
        sqrt(avg((ArrDelay - prediction) ^ 2)) AS rmse,
        sqrt(avg((ArrDelay - (SELECT avg(ArrDelay) FROM f)) ^ 2)) AS baseline_rmse
 FROM scored

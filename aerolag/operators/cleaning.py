@@ -206,7 +206,12 @@ DROP_LEAKAGE_COLUMNS_SQL = f"SELECT {KEPT_19} FROM ontime"
 
 FLOWN_FLIGHTS_SQL = f"SELECT {KEPT_17} FROM ontime WHERE Cancelled = 0 AND CRSElapsedTime > 0"
 
-DEDUPED_FLIGHTS_SQL = f"SELECT DISTINCT {KEPT_17} FROM ontime WHERE Cancelled = 0 AND CRSElapsedTime > 0"
+def deduped_flights_sql(source: str = "ontime") -> str:
+    """Distinct flown rows of ``source`` (a table name or a parenthesised query)."""
+    return f"SELECT DISTINCT {KEPT_17} FROM {source} WHERE Cancelled = 0 AND CRSElapsedTime > 0"
+
+
+DEDUPED_FLIGHTS_SQL = deduped_flights_sql()
 
 DEP_TIME_AGREEMENT_SQL = f"""
 WITH d AS ({DEDUPED_FLIGHTS_SQL}),
@@ -219,8 +224,9 @@ FROM c
 """
 
 # The branch taken when agreement is above 70 percent: DepTime dropped.
-CLEAN_FLIGHTS_SQL = f"""
-WITH d AS ({DEDUPED_FLIGHTS_SQL})
+def clean_flights_sql(source: str = "ontime") -> str:
+    return f"""
+WITH d AS ({deduped_flights_sql(source)})
 SELECT Month, DayofMonth, {WEEKDAY_CASE.format(d='DayOfWeek')} AS DayOfWeek,
        {DAY_PART_CASE.format(t='CRSDepTime')} AS CRSDepTime, {DAY_PART_CASE.format(t='CRSArrTime')} AS CRSArrTime,
        UniqueCarrier, FlightNum, TailNum, CRSElapsedTime, ArrDelay, DepDelay, Origin, Dest, Distance, TaxiOut,
@@ -228,6 +234,9 @@ SELECT Month, DayofMonth, {WEEKDAY_CASE.format(d='DayOfWeek')} AS DayOfWeek,
 FROM d
 """
 
+
+CLEAN_FLIGHTS_SQL = clean_flights_sql()
+
 UNUSABLE_COLUMNS_SQL = f"""
 WITH c AS ({CLEAN_FLIGHTS_SQL}),
 n AS (SELECT {', '.join(f"count({c}) AS {c}" for c in ['Month', 'DayofMonth', 'DayOfWeek', 'CRSDepTime', 'CRSArrTime', 'UniqueCarrier', 'FlightNum', 'TailNum', 'CRSElapsedTime', 'ArrDelay', 'DepDelay', 'Origin', 'Dest', 'Distance', 'TaxiOut', 'Date'])} FROM c)
