@@ -130,9 +130,10 @@ def _last_finish(queued: DataFrame, slices: int, max_repeats: int) -> float:
     return last if last is not None else cut["slice"] / slices
 
 
-def repeated_rows(mixed: DataFrame) -> DataFrame:
-    """The mix itself: every taken row as often as it is taken, input columns only."""
-    return mixed.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
+def mixed_rows(mixed: DataFrame) -> DataFrame:
+    """The mix itself, in its order: every row as often as it is taken, input columns only."""
+    copies = mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    return copies.orderBy(F.col("finish") + F.col("copy") * F.col("source_size") / F.col("target")).select("row.*")
 
 
 def documents_mixed_to_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -233,6 +233,12 @@ def without_repeats(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return _with_spans(keyed, spans, "left").select("row.*", cleaned("text", "spans").alias("cleaned"))
 
 
+@F.pandas_udf("string")
+def whole_characters(kept: pd.Series) -> pd.Series:
+    """Remaining bytes as text, without characters that a cut went through."""
+    return pd.Series([k.decode("utf-8", "ignore") if k is not None else None for k in kept], dtype=object)
+
+
 def _cut_out(text: bytes, spans) -> tuple[bytes, int, int, int]:
     kept, at, merged = [], 0, 0
     end = -1
