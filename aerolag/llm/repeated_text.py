@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from aerolag.llm.piece_encoder import runs as slices_of
 from aerolag.llm.shingles import _BYTE, _powers_below, mixed
@@ -233,7 +234,7 @@ def without_repeats(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return _with_spans(keyed, spans, "left").select("row.*", cleaned("text", "spans").alias("cleaned"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def whole_characters(kept: pd.Series) -> pd.Series:
     """Remaining bytes as text, without characters that a cut went through."""
     return pd.Series([k.decode("utf-8", "ignore") if k is not None else None for k in kept], dtype=object)
