@@ -257,7 +257,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, text: Co
     return docs.withColumn("language", identified(text))
 
 
-def _groups(texts: pd.Series, chars: int = 4_000_000) -> list[slice]:
+def _groups(texts: pd.Series, chars: int = 1_000_000) -> list[slice]:
     """Runs of texts of about ``chars`` characters, to bound the memory of a step."""
     sizes = np.cumsum([len(t) if t else 0 for t in texts]) // chars
     bounds = [0, *(np.flatnonzero(np.diff(sizes)) + 1), len(texts)]
