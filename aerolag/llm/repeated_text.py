@@ -36,7 +36,7 @@ SHALLOW = 16
 TRIE_DEPTHS = (SHALLOW, 96, LENGTH)
 # Runs of one name that a task compares; more are compared in pairs of blocks.
 BLOCK_RUNS = 4_000
-WINDOWS_TOGETHER = 3_000_000
+WINDOWS_TOGETHER = 1_500_000
 STEP_BYTES = 1 << 20
 # Spans below which they are sent to every task instead of moving the texts.
 SENT_SPANS = 1_000_000
