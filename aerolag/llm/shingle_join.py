@@ -7,8 +7,8 @@ are left behind the place where it meets (positional filter), or when those fall
 different hash ranges (suffix filter). What remains is compared in full, once.
 
 Texts with equal sets are one class from the start. In a large group of near copies each
-text is first compared with the smallest ones it meets; only pairs that this leaves in
-different groups are then compared one by one. That finds every group without writing out
+text is first compared with one other for each shingle, for a few turns while many pairs
+remain; only pairs that this leaves in different groups are then compared one by one. That finds every group without writing out
 all pairs of a group.
 """
 
@@ -34,6 +34,9 @@ SIMILARITY = 75
 BUCKET_BITS = 19
 # Texts per shingle above which its rows are spread over several tasks.
 HOT_SHINGLE = 20_000
+# Pairs per row of the join above which another turn comes before comparing them all, and
+# the most turns.
+PAIRS_PER_ROW, MAX_TURNS = 12, 5
 # A suffix is described by its size in four hash ranges, 15 bits each; longer ones aren't.
 RANGE_BITS, RANGES = 15, 4
 
@@ -146,6 +149,20 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "text_a", "text_b").mapInPandas(check, "a long, b long")
 
 
+def _with_one_of_each_shingle(rows: DataFrame, turn: int, similarity: int) -> DataFrame:
+    """Candidate pairs of every set with one set for each shingle; another one each turn."""
+    one = rows.groupBy("shingle").agg(F.min_by(F.struct("set_key", "group_key", "n", "at", "rest"), F.xxhash64("group_key", "set_key", F.lit(turn))).alias("one"))
+    return _candidates(rows, one.select("shingle", "one.*"), similarity, F.col("a.group_key") != F.col("b.group_key"))
+
+
+def _still_apart(met: DataFrame, links: DataFrame) -> DataFrame:
+    """Rows of shingles whose sets the links leave in different groups."""
+    groups = connected_components(links).withColumnsRenamed({"node": "set_key", "component": "group"})
+    grouped = staged(met.join(groups, "set_key", "left").withColumn("group_key", F.coalesce("group", "set_key")).drop("group"), "grouped")
+    mixed_up = grouped.groupBy("shingle").agg(F.min("group_key").alias("low"), F.max("group_key").alias("high")).where("low < high")
+    return staged(grouped.join(mixed_up.select("shingle"), "shingle"), "apart")
+
+
 def similar_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest ``doc_id`` reachable by
     links, itself included) for every row of ``docs`` with ``doc_id`` and ``text``.
@@ -168,21 +185,26 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFram
         .withColumn("several", (F.min("set_key").over(together) < F.max("set_key").over(together)) | frequent)
         .where("several")
         .drop("several", "salt")
-        .dropDuplicates(["shingle", "set_key"]),
+        .dropDuplicates(["shingle", "set_key"])
+        .withColumn("group_key", F.col("set_key")),
         "shingles-met",
     )
     wanted = met.select("set_key").distinct().join(classes, "set_key").select("set_key", F.col("class_id").alias("doc_id"))
     texts = staged(docs.select("doc_id", "text").join(broadcast_if_small(staged(wanted, "wanted")), "doc_id").dropDuplicates(["set_key"]).select("set_key", "text"), "met-texts")
 
-    first = met.groupBy("shingle").agg(F.min(F.struct("set_key", "n", "at", "rest")).alias("first")).select("shingle", "first.*")
-    links = staged(_verified(_candidates(met, first, similarity, F.col("a.set_key") != F.col("b.set_key")), texts, similarity), "links")
-
-    groups = connected_components(links).withColumnsRenamed({"node": "set_key", "component": "group_key"})
-    grouped = staged(met.join(groups, "set_key", "left").withColumn("group_key", F.coalesce("group_key", "set_key")), "grouped")
-    apart = grouped.groupBy("shingle").agg(F.min("group_key").alias("low"), F.max("group_key").alias("high")).where("low < high").select("shingle")
-    rest = grouped.join(apart, "shingle")
-    others = _candidates(rest, rest, similarity, F.col("a.group_key") < F.col("b.group_key"))
-    links = links.union(staged(_verified(others, texts, similarity), "links"))
+    links = staged(_verified(_with_one_of_each_shingle(met, 0, similarity), texts, similarity), "links")
+    for turn in range(1, 1 + MAX_TURNS):
+        apart = _still_apart(met, links)
+        rows, pairs = apart.groupBy("shingle").agg(F.count("*").alias("n")).agg(F.sum("n"), F.sum(F.col("n") * F.col("n"))).first()
+        if not rows:
+            break
+        if turn < MAX_TURNS and pairs > PAIRS_PER_ROW * rows:
+            candidates = _with_one_of_each_shingle(apart, turn, similarity)
+        else:
+            candidates = _candidates(apart, apart, similarity, F.col("a.group_key") < F.col("b.group_key"))
+        links = links.union(staged(_verified(candidates, texts, similarity), "links"))
+        if pairs <= PAIRS_PER_ROW * rows:
+            break
 
     by_class = classes.select("set_key", "class_id")
     linked = links.join(by_class.toDF("a", "class_a"), "a").join(by_class.toDF("b", "class_b"), "b").select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
