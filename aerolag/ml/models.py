@@ -53,6 +53,17 @@ def fit_linear(
     return lr.fit(prepared_train.withColumn(label, F.col(label).cast("double")))
 
 
+def in_fixed_order(examples: DataFrame, rows_per_partition: int = 250_000) -> DataFrame:
+    """The same rows in partitions and an order that depend on the rows alone.
+
+    Trees draw their samples partition by partition, so without this the same seed gives
+    another model whenever the number of shuffle partitions changes.
+    """
+    place = F.xxhash64(*examples.columns)
+    partitions = max(8, -(-examples.count() // rows_per_partition))
+    return examples.repartition(partitions, place).sortWithinPartitions(place)
+
+
 def fit_random_forest(
     prepared_train: DataFrame, num_trees: int = 20, max_depth: int = 5, seed: int = 42, label: str = LABEL
 ) -> RandomForestRegressionModel:
@@ -61,7 +72,7 @@ def fit_random_forest(
         featuresCol=FEATURES_COL, labelCol=label, predictionCol=PREDICTION,
         numTrees=num_trees, maxDepth=max_depth, seed=seed,
     )
-    return rf.fit(prepared_train.withColumn(label, F.col(label).cast("double")))
+    return rf.fit(in_fixed_order(prepared_train.withColumn(label, F.col(label).cast("double"))))
 
 
 def fit_gbt(
@@ -73,7 +84,7 @@ def fit_gbt(
         featuresCol=FEATURES_COL, labelCol=label, predictionCol=PREDICTION, lossType="squared",
         maxIter=rounds, maxDepth=max_depth, stepSize=step_size, seed=seed,
     )
-    return gbt.fit(prepared_train.withColumn(label, F.col(label).cast("double")))
+    return gbt.fit(in_fixed_order(prepared_train.withColumn(label, F.col(label).cast("double"))))
 
 
 @dataclass(frozen=True)

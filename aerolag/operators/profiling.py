@@ -147,7 +147,8 @@ def numeric_correlations(df: DataFrame, columns: list[str] | None = None) -> Dat
     for i, (a, b) in enumerate(pairs):
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
         aggs.append(F.count(F.when(both, F.lit(1))).alias(f"n{i}"))
-        aggs.append(F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"c{i}"))
+        x, y = (F.when(both, F.col(c).cast("double")) for c in (a, b))
+        aggs.append(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias(f"c{i}"))
     wide = df.agg(*aggs)
     rows = ", ".join(f"'{a}', '{b}', n{i}, c{i}" for i, (a, b) in enumerate(pairs))
     long = wide.selectExpr(f"stack({len(pairs)}, {rows}) AS (col_a, col_b, n, corr)")

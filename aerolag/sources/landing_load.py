@@ -18,11 +18,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.layout import FLIGHT_COLUMNS
+from aerolag.layout import FLIGHT_COLUMNS, FLIGHT_FIELDS
 from aerolag.session import broadcast_if_small
 from aerolag.sources.landing import LINE_COLUMNS, quarantine_lines, scan_landing_lines
 
 TABLE_COLUMNS = ["file_name", "line_number", *FLIGHT_COLUMNS]
+# Declared, so that folders without a file yet can be read as well.
+TABLE_SCHEMA = ", ".join(["file_name string", "line_number bigint", *(f"{name} {kind}" for name, kind in FLIGHT_FIELDS)])
+QUARANTINE_SCHEMA = "file_name string, line_number bigint, line string"
+MANIFEST_SCHEMA = "file_name string, load_id string"
 
 
 def accepted_rows(lines: DataFrame) -> DataFrame:
@@ -42,7 +46,7 @@ def load_landing_files(lines: DataFrame, table_path: str, quarantine_path: str)
 
 def read_loaded_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The typed table in layout order (partition discovery moves ``Year`` last)."""
-    return spark.read.parquet(table_path).select(*TABLE_COLUMNS)
+    return spark.read.schema(TABLE_SCHEMA).parquet(table_path).select(*TABLE_COLUMNS)
 
 
 class IncrementalLandingLoad:
@@ -64,8 +68,8 @@ class IncrementalLandingLoad:
     def loaded_files(self) -> DataFrame:
         """Committed ``(file_name, load_id)`` pairs."""
         if not self._exists(self.manifest_path):
-            return self.spark.createDataFrame([], "file_name string, load_id string")
-        return self.spark.read.parquet(self.manifest_path).select("file_name", "load_id")
+            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path).select("file_name", "load_id")
 
     def _committed_ids(self) -> list[str]:
         # one id per committed run: bounded by the number of runs, not by data
@@ -101,12 +105,13 @@ class IncrementalLandingLoad:
         """Rows of committed loads only, in layout order."""
         ids = self._committed_ids()
         if not ids or not self._exists(self.data_path):
-            schema = accepted_rows(self.spark.createDataFrame([], "file_name string, line_number bigint, line string")).schema
-            return self.spark.createDataFrame([], schema)
-        data = self.spark.read.parquet(self.data_path)
+            return self.spark.createDataFrame([], TABLE_SCHEMA)
+        data = self.spark.read.schema(f"{TABLE_SCHEMA}, load_id string").parquet(self.data_path)
         return data.where(F.col("load_id").isin(ids)).select(*TABLE_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         ids = self._committed_ids()
-        data = self.spark.read.parquet(self.quarantine_path)
+        if not ids or not self._exists(self.quarantine_path):
+            return self.spark.createDataFrame([], QUARANTINE_SCHEMA)
+        data = self.spark.read.schema(f"{QUARANTINE_SCHEMA}, load_id string").parquet(self.quarantine_path)
         return data.where(F.col("load_id").isin(ids)).select(*LINE_COLUMNS)

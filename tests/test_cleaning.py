@@ -84,3 +84,11 @@ def test_clean_flights_plan_stays_in_the_jvm(spark, mid_dir):
     assert "PushedFilters: [IsNotNull(Cancelled), IsNotNull(CRSElapsedTime), EqualTo(Cancelled,0), GreaterThan(CRSE" in plan
     # the leakage columns are never read
     assert "ReadSchema: struct<Year:int,Month:int,DayofMonth:int,DayOfWeek:int,DepTime:int,CRSDepTime:int,CRSArrTime:int," in plan
+
+
+def test_correlation_with_a_constant_column_is_null(spark):
+    from aerolag.operators.profiling import numeric_correlations
+
+    df = spark.createDataFrame([(1, 2.0, 7), (2, 4.0, 7), (3, 6.0, 7)], "a int, b double, c int")
+    found = {(r.col_a, r.col_b): r["corr"] for r in numeric_correlations(df, ["a", "b", "c"]).collect()}
+    assert abs(found["a", "b"] - 1) < 1e-12 and found["a", "c"] is None and found["b", "c"] is None

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from aerolag.layout import FLIGHT_COLUMNS, LAYOUT_HEADER
 from aerolag.sources import landing
 from aerolag.sources.landing_load import IncrementalLandingLoad
@@ -89,3 +91,25 @@ def test_incremental_load_never_loads_a_file_twice(spark):
     loader.load(lines)
     assert loader.table().count() == 2
     assert [r["line_number"] for r in loader.quarantine().collect()] == [3]
+
+
+def test_commas_inside_quotes_and_single_carriage_returns(spark):
+    # Made-up lines with quotes inside fields and repeated carriage returns.
+    lines = ['N1"a,b",2', '"x ""y,z"" w",3', '"open,4', "5,6\r\r"]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines, 2)], "n int, line string")
+    out = df.orderBy("n").select(landing.split_fields(landing.clean_line(F.col("line"), F.col("n"))).alias("f")).collect()
+    assert [len(r.f) for r in out] == [2, 2, 2, 2]
+    assert out[0].f == ['N1"a,b"', "2"] and out[3].f == ["5", "6\r"]
+
+
+def test_integer_with_a_carriage_return_is_malformed(spark):
+    df = spark.createDataFrame([(["805\r"] + ["1"] * 28,), (["805"] + ["1"] * 28,)], "f array<string>")
+    assert [r.bad for r in df.select(landing.typed_fields(F.col("f"))[1].alias("bad")).collect()] == [True, False]
+
+
+def test_load_resumes_after_a_stop_in_its_first_commit(spark, tmp_path):
+    lines = spark.createDataFrame([("a.csv", 1, LAYOUT_HEADER), ("a.csv", 2, ",".join(["NA"] * 29))], "file_name string, line_number bigint, line string")
+    load = IncrementalLandingLoad(spark, str(tmp_path / "t"))
+    (tmp_path / "t" / "loaded_files").mkdir(parents=True)  # what a stopped first commit leaves
+    assert load.load(lines) and load.load(lines) is None
+    assert load.table().count() == 1 and load.quarantine().count() == 0
