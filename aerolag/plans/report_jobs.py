@@ -127,6 +127,15 @@ def previous_leg_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.previous_leg_delay(_ontime(spark, data_dir), read_table(spark, data_dir, "planes"))
 
 
+def carrier_delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookups.carrier_delay_propagation(_ontime(spark, data_dir), read_table(spark, data_dir, "planes"))
+
+
+def preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """A few raw flight records with all their columns."""
+    return profiling.preview(_ontime(spark, data_dir), n)
+
+
 def delay_quantiles_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.delay_quantiles_by_carrier(distinct_history(spark, data_dir))
 

@@ -92,3 +92,11 @@ def test_correlation_with_a_constant_column_is_null(spark):
     df = spark.createDataFrame([(1, 2.0, 7), (2, 4.0, 7), (3, 6.0, 7)], "a int, b double, c int")
     found = {(r.col_a, r.col_b): r["corr"] for r in numeric_correlations(df, ["a", "b", "c"]).collect()}
     assert abs(found["a", "b"] - 1) < 1e-12 and found["a", "c"] is None and found["b", "c"] is None
+
+
+def test_preview_returns_stored_rows(spark, small_dir):
+    from aerolag.plans.report_jobs import preview
+
+    table = spark.read.parquet(f"{small_dir}/ontime.parquet")
+    few = preview(spark, small_dir, 4)
+    assert few.columns == table.columns and few.count() == 4 and few.exceptAll(table).count() == 0
