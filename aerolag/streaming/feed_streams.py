@@ -10,10 +10,8 @@ available feed (``availableNow``) and return the resulting table.
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from aerolag.layout import FLIGHT_KEY, LABEL
 from aerolag.ml import examples as ex
@@ -21,8 +19,7 @@ from aerolag.ml import models as md
 from aerolag.operators import cleaning, feed
 from aerolag.session import scratch_path
 from aerolag.sources.tables import table_path
-from aerolag.streaming import daily_state
-from aerolag.streaming.sinks import parquet_stream, upsert_partitions
+from aerolag.streaming.sinks import merge_newest, overwrite_partitions, parquet_stream, rows_of_partitions
 
 # Columns kept per flight by the streamed current-status table.
 STATUS_COLUMNS = ["message_id", "published_at", "ArrDelay", "DepDelay", "Cancelled", "Diverted"]
@@ -38,29 +35,22 @@ def _run_to_end(writer, checkpoint: str) -> None:
 
 # ---------------------------------------------------------------- current status
 
-
-def latest_status_updates(messages: DataFrame) -> DataFrame:
-    """Streaming per-flight state: the latest (published_at, message_id) version of every flight.
-
-    A stateful grouped maximum; in update mode each micro-batch emits the current
-    version of the flights it touched. No watermark: a correction is applied
-    however late it is published.
-    """
-    normalized = feed.normalize_feed_codes(messages)
-    best = F.max(F.struct(*[F.col(c) for c in STATUS_COLUMNS])).alias("_v")
-    g = normalized.groupBy(*FLIGHT_KEY).agg(best)
-    return g.select(*FLIGHT_KEY, *[F.col(f"_v.{c}").alias(c) for c in STATUS_COLUMNS])
+FLIGHT_DATE = ["Year", "Month", "DayofMonth"]
 
 
 def start_latest_status(messages: DataFrame, out_path: str, checkpoint: str) -> None:
-    """Run the current-status stream into an upserted table partitioned by (Year, Month)."""
+    """Keep the latest (published_at, message_id) version of every flight in a table partitioned by flight date.
+
+    The table is the only state: a correction is applied however late it is published, and
+    rewrites no more than its own day.
+    """
+    versions = feed.normalize_feed_codes(messages).select(*FLIGHT_KEY, *STATUS_COLUMNS)
     staging = f"{checkpoint.rstrip('/')}/staging"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, batch_id, out_path, FLIGHT_KEY, ["Year", "Month"], staging)
+        merge_newest(batch, batch_id, out_path, FLIGHT_KEY, ["published_at", "message_id"], FLIGHT_DATE, staging)
 
-    writer = latest_status_updates(messages).writeStream.outputMode("update").foreachBatch(write)
-    _run_to_end(writer, f"{checkpoint.rstrip('/')}/state")
+    _run_to_end(versions.writeStream.foreachBatch(write), f"{checkpoint.rstrip('/')}/state")
 
 
 def read_status_table(spark: SparkSession, out_path: str) -> DataFrame:
@@ -78,23 +68,12 @@ def stream_latest_flight_status(spark: SparkSession, data_dir: str, root: str |
 CLEAN_FEED_COLUMNS = ["message_id", "published_at", *cleaning.FLOWN_COLUMNS]
 
 
-def unique_messages(messages: DataFrame, redelivery_window: str | None = None) -> DataFrame:
-    """Each message id once.
+def clean_feed_messages(messages: DataFrame) -> DataFrame:
+    """Each message once, codes normalised, leakage dropped, flown flights with a positive schedule.
 
-    Without a window every id seen stays in the stream state, so a redelivery is
-    dropped however late it comes. With ``redelivery_window`` (such as
-    ``"2 days"``) ids are kept only that long past the newest publication time
-    seen, which bounds the state; a copy arriving later than that is dropped as
-    late data, so it is still never emitted twice.
+    Every id seen stays in the stream state, so a redelivery is dropped however late it comes.
     """
-    if redelivery_window is None:
-        return messages.dropDuplicates(["message_id"])
-    return messages.withWatermark("published_at", redelivery_window).dropDuplicatesWithinWatermark(["message_id"])
-
-
-def clean_feed_messages(messages: DataFrame, redelivery_window: str | None = None) -> DataFrame:
-    """Each message once, codes normalised, leakage dropped, flown flights with a positive schedule."""
-    once = unique_messages(messages, redelivery_window)
+    once = feed.dedupe_feed_messages(messages)
     flown = cleaning.filter_flown_flights(cleaning.drop_leakage_columns(feed.normalize_feed_codes(once)))
     return flown.select(*CLEAN_FEED_COLUMNS)
 
@@ -109,67 +88,71 @@ def stream_clean_feed(spark: SparkSession, data_dir: str, root: str | None = Non
 
 # ---------------------------------------------------------------- daily totals
 
-DAILY_SCHEMA = (
-    "flight_date date, UniqueCarrier string, n_flights bigint, n_cancelled bigint, n_arrived bigint, "
-    "mean_arr_delay double, n_late_ignored bigint"
-)
-DAILY_STATE_SCHEMA = "flights string, late_ids string, totals string"
-# Default tolerance for messages arriving out of publication order.
-DEFAULT_ORDER_TOLERANCE = "1 hour"
+# A flight's on-time versions share one key; every late message has a key of its own.
+DAY_KEY = ["flight_date", "UniqueCarrier", "FlightNum", "Origin", "late_message_id"]
 
 
-def daily_carrier_updates(
-    messages: DataFrame, close_hours: int = DAY_CLOSE_HOURS, order_tolerance: str = DEFAULT_ORDER_TOLERANCE
-) -> DataFrame:
-    """Streaming daily totals per carrier, updated as messages arrive.
+def versions_by_day(messages: DataFrame, close_hours: int = DAY_CLOSE_HOURS) -> DataFrame:
+    """Feed messages as versions of the flights of a day.
 
-    A message is late, and only counted as ignored, when published ``close_hours``
-    or more after its flight date began (00:00 UTC). The watermark on publication
-    time (``order_tolerance`` behind the newest message) closes days: once it
-    passes a day's closing time, that day's per-flight state is folded into totals.
+    A message is late when published ``close_hours`` or more after its flight date began
+    (00:00 UTC). That depends on the message alone, not on what arrived before it.
     """
-    normalized = feed.normalize_feed_codes(messages, ["UniqueCarrier", "Origin"])
-    day_start = feed.flight_day_start_micros()
-    rows = normalized.withWatermark("published_at", order_tolerance).select(
-        "published_at",
+    late = F.unix_micros("published_at") - feed.flight_day_start_micros() >= F.lit(close_hours * 3_600_000_000)
+    return feed.normalize_feed_codes(messages, ["UniqueCarrier", "Origin"]).select(
         F.try_to_date(F.format_string("%04d-%02d-%02d", "Year", "Month", "DayofMonth"), "yyyy-MM-dd").alias("flight_date"),
         "UniqueCarrier",
         "FlightNum",
         "Origin",
+        F.when(late, F.col("message_id")).alias("late_message_id"),
+        "published_at",
         "message_id",
-        F.unix_micros("published_at").alias("published_us"),
         "Cancelled",
         "ArrDelay",
-        (F.unix_micros("published_at") - day_start >= F.lit(close_hours * 3_600_000_000)).alias("is_late"),
     )
-    # executors get the state function by value, so they need not have this package installed
-    cloudpickle.register_pickle_by_value(daily_state)
-    return rows.groupBy("flight_date", "UniqueCarrier").applyInPandasWithState(
-        daily_state.make_daily_totals(close_hours), DAILY_SCHEMA, DAILY_STATE_SCHEMA, "update",
-        GroupStateTimeout.EventTimeTimeout,
+
+
+def daily_totals(versions: DataFrame) -> DataFrame:
+    """Totals per flight date and carrier over the newest on-time versions, and the late messages ignored."""
+    on_time = F.col("late_message_id").isNull()
+    return versions.groupBy("flight_date", "UniqueCarrier").agg(
+        F.count_if(on_time).alias("n_flights"),
+        F.count_if(on_time & (F.col("Cancelled") == 1)).alias("n_cancelled"),
+        F.count(F.when(on_time, F.col("ArrDelay"))).alias("n_arrived"),
+        F.avg(F.when(on_time, F.col("ArrDelay"))).alias("mean_arr_delay"),
+        F.count("late_message_id").alias("n_late_ignored"),
     )
 
 
-def stream_daily_carrier_delays(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    root = root or scratch_path(spark, "daily-delays")
-    out = f"{root}/table"
-    staging = f"{root}/checkpoint/staging"
+def start_daily_totals(messages: DataFrame, root: str) -> None:
+    """Keep flight versions below ``root`` and the daily totals of every date that messages touch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, batch_id, out, ["flight_date", "UniqueCarrier"], ["flight_date"], staging)
+        versions = f"{root}/versions"
+        merge_newest(batch, batch_id, versions, DAY_KEY, ["published_at", "message_id"], ["flight_date"], f"{root}/staging")
+        kept = batch.sparkSession.read.schema(batch.schema).parquet(versions)
+        overwrite_partitions(daily_totals(rows_of_partitions(kept, batch, ["flight_date"])), f"{root}/table", ["flight_date"])
+
+    _run_to_end(versions_by_day(messages).writeStream.foreachBatch(write), f"{root}/checkpoint")
+
 
-    updates = daily_carrier_updates(parquet_stream(spark, table_path(data_dir, "ontime_feed")))
-    _run_to_end(updates.writeStream.outputMode("update").foreachBatch(write), f"{root}/checkpoint/state")
-    cols = [c.split()[0] for c in DAILY_SCHEMA.split(", ")]
-    return spark.read.parquet(out).select(*cols)
+def read_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    table = spark.read.parquet(f"{root}/table")
+    return table.select("flight_date", *[c for c in table.columns if c != "flight_date"])
+
+
+def stream_daily_carrier_delays(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or scratch_path(spark, "daily-delays")
+    start_daily_totals(parquet_stream(spark, table_path(data_dir, "ontime_feed")), root)
+    return read_daily_totals(spark, root)
 
 
 # ---------------------------------------------------------------- scoring
 
 
-def score_feed_messages(messages: DataFrame, pipeline, redelivery_window: str | None = None) -> DataFrame:
+def score_feed_messages(messages: DataFrame, pipeline) -> DataFrame:
     """Each message once, cleaned by the row rules, scored by a saved pipeline without refitting."""
-    once = feed.normalize_feed_codes(unique_messages(messages, redelivery_window))
+    once = feed.normalize_feed_codes(feed.dedupe_feed_messages(messages))
     flown = cleaning.filter_flown_flights(cleaning.drop_leakage_columns(once))
     labelled = cleaning.label_flights(flown)
     scored = pipeline.transform(ex.scorable_rows(labelled))

@@ -1,11 +1,10 @@
 """Sources and idempotent sinks for the feed streams.
 
-``upsert_partitions`` merges one micro-batch of changed rows into a parquet
-table partitioned by date columns. Only the partitions the batch touches are
-rewritten. The new partition contents are staged under the stream's checkpoint
-folder first and then swapped in with a dynamic partition overwrite, so a batch
-replayed after a failure (same batch id) reuses or rebuilds its staging and
-ends with the same table.
+``merge_newest`` brings one micro-batch of versioned rows into a parquet table that keeps
+the newest version of every key. Only the partitions the batch touches are rewritten. Their
+new contents are staged under the stream's checkpoint folder first and then swapped in with
+a dynamic partition overwrite. Keeping the newest version gives the same table whatever the
+order and batching of the rows, and when a batch is replayed after a failure.
 """
 
 from __future__ import annotations
@@ -13,6 +12,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from aerolag.operators.feed import latest_per_key
 from aerolag.session import broadcast_if_small
 
 
@@ -50,18 +52,40 @@ def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def upsert_partitions(
+def rows_of_partitions(table: DataFrame, touched: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Rows of ``table`` in the partitions that ``touched`` has rows for.
+
+    Rows without a value for a partition column match nothing in a join, so they are always included.
+    """
+    parts = broadcast_if_small(touched.select(*partition_cols).distinct())
+    unknown = F.concat(*[F.col(c).cast("string") for c in partition_cols]).isNull()
+    return table.join(parts, partition_cols, "left_semi").unionByName(table.where(unknown))
+
+
+def overwrite_partitions(rows: DataFrame, table_path: str, partition_cols: list[str]) -> None:
+    """Replace the partitions that ``rows`` has rows for; large ones are written by several tasks."""
+    (
+        rows.hint("rebalance", *[F.col(c) for c in partition_cols])
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_cols)
+        .parquet(table_path)
+    )
+
+
+def merge_newest(
     batch: DataFrame,
     batch_id: int,
     table_path: str,
     key: list[str],
+    version: list[str],
     partition_cols: list[str],
     staging_root: str,
 ) -> None:
-    """Replace rows of ``batch``'s keys in ``table_path`` and insert new keys.
+    """Keep, for every ``key``, the row with the greatest ``version`` of ``table_path`` and ``batch``.
 
-    ``batch`` holds at most one row per key. Existing rows are read only from the
-    partitions present in the batch.
+    ``partition_cols`` belong to the key, so existing rows are read only from the partitions
+    present in the batch.
     """
     spark = batch.sparkSession
     staging = f"{staging_root.rstrip('/')}/batch={batch_id}"
@@ -70,30 +94,14 @@ def upsert_partitions(
     changes_path = f"{staging}/changes"
     merged_path = f"{staging}/merged"
     if not path_exists(spark, f"{merged_path}/_SUCCESS"):
-        # the micro-batch is written once as plain rows, then merged from that copy
         if not path_exists(spark, f"{changes_path}/_SUCCESS"):
-            batch.write.mode("overwrite").parquet(changes_path)
-        changed = spark.read.schema(batch.schema).parquet(changes_path)
-        if changed.limit(1).count() == 0:
-            # a batch that only advanced the watermark: nothing to merge
-            if created_here:
-                remove_own_folder(spark, staging)
-            return
+            latest_per_key(batch, key, version).write.mode("overwrite").parquet(changes_path)
+        merged = spark.read.schema(batch.schema).parquet(changes_path)
         if path_exists(spark, table_path):
-            # partitions touched by one micro-batch: a handful of dates
-            parts = broadcast_if_small(changed.select(*partition_cols).distinct())
-            existing = spark.read.parquet(table_path).join(parts, partition_cols, "left_semi")
-            kept = existing.join(changed.select(*key), key, "left_anti")
-            merged = kept.unionByName(changed.select(*existing.columns))
-        else:
-            merged = changed
-        merged.write.mode("overwrite").partitionBy(*partition_cols).parquet(merged_path)
-    staged = spark.read.parquet(merged_path)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(table_path)
-    )
+            table = spark.read.schema(batch.schema).parquet(table_path)
+            existing = rows_of_partitions(table, merged, partition_cols)
+            merged = latest_per_key(existing.unionByName(merged), key, version)
+        merged.write.mode("overwrite").parquet(merged_path)
+    overwrite_partitions(spark.read.schema(batch.schema).parquet(merged_path), table_path, partition_cols)
     if created_here:
         remove_own_folder(spark, staging)

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from aerolag.streaming import feed_streams as fs
-from aerolag.streaming.sinks import parquet_stream, upsert_partitions
+from aerolag.streaming.sinks import merge_newest, parquet_stream
 from tests.oracle import assert_same
 
 
@@ -77,24 +77,19 @@ def test_latest_status_matches_batch_job(spark, mid_dir):
     assert_same(fs.stream_latest_flight_status(spark, mid_dir, root=root), mid_dir, fs.STREAM_LATEST_STATUS_SQL)
 
 
-def test_clean_feed_with_a_redelivery_window(spark, small_dir, feed_parts):
-    def start(stream, root):
-        writer = fs.clean_feed_messages(stream, "2 days").writeStream.format("parquet").option("path", f"{root}/table")
-        fs._run_to_end(writer, f"{root}/checkpoint")
-
-    root = _stream_in_two_runs(spark, feed_parts, start)
-    got = spark.read.parquet(f"{root}/table").select(*fs.CLEAN_FEED_COLUMNS)
-    assert_same(got, small_dir, fs.STREAM_CLEAN_FEED_SQL)
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_daily_delays_in_any_order_of_batches(spark, small_dir, feed_parts, newest_first):
+    parts = feed_parts[::-1] if newest_first else feed_parts
+    root = _stream_in_two_runs(spark, parts, fs.start_daily_totals)
+    assert_same(fs.read_daily_totals(spark, root), small_dir, fs.STREAM_DAILY_DELAYS_SQL)
 
 
-def test_daily_delays_close_days_across_batches(spark, small_dir, feed_parts):
-    def start(stream, root):
-        def write(batch, batch_id):
-            upsert_partitions(batch, batch_id, f"{root}/table", ["flight_date", "UniqueCarrier"], ["flight_date"], f"{root}/staging")
-
-        writer = fs.daily_carrier_updates(stream).writeStream.outputMode("update").foreachBatch(write)
-        fs._run_to_end(writer, f"{root}/checkpoint")
-
-    root = _stream_in_two_runs(spark, feed_parts, start)
-    cols = [c.split()[0] for c in fs.DAILY_SCHEMA.split(", ")]
-    assert_same(spark.read.parquet(f"{root}/table").select(*cols), small_dir, fs.STREAM_DAILY_DELAYS_SQL)
+def test_newest_version_stays_when_older_and_dateless_rows_follow(spark):
+    folder = tempfile.mkdtemp(prefix="merge-newest-")
+    schema = "day int, flight int, version int, delay int"
+    batches = [[(1, 7, 2, 20), (2, 7, 1, 5), (None, 7, 1, 3)], [(1, 7, 1, 10), (1, 8, 1, 0)], [(None, 7, 2, 4)], []]
+    for i, rows in enumerate(batches):
+        for _ in range(2):  # a batch replayed after a failure changes nothing
+            merge_newest(spark.createDataFrame(rows, schema), i, f"{folder}/table", ["day", "flight"], ["version"], ["day"], f"{folder}/staging")
+    got = {tuple(r) for r in spark.read.parquet(f"{folder}/table").select("day", "flight", "version", "delay").collect()}
+    assert got == {(1, 7, 2, 20), (1, 8, 1, 0), (2, 7, 1, 5), (None, 7, 2, 4)}
