@@ -141,8 +141,8 @@ class FittedPreparation:
         return self.model.transform(df)
 
 
-def _double_literal(x: float | None) -> str:
-    return "CAST(NULL AS DOUBLE)" if x is None else f"CAST('{x!r}' AS DOUBLE)"
+def _double_literal(x: float) -> str:
+    return f"CAST('{x!r}' AS DOUBLE)"
 
 
 def preparation_stages(
@@ -153,8 +153,9 @@ def preparation_stages(
 ) -> PipelineModel:
     """Stages that code categories, fill numeric gaps with the means and assemble ``features``.
 
-    Unseen values and nulls get the column's number of labels as code. The label
-    column is passed through untouched.
+    Unseen values and nulls get the column's number of labels as code. A numeric column
+    without a mean, having had no value when fitted, is left out: its place in the vector
+    is 0 for every row. The label column is passed through untouched.
     """
     numeric = NUMERIC_FEATURES if numeric is None else numeric
     categorical = CATEGORICAL_FEATURES if categorical is None else categorical
@@ -169,7 +170,10 @@ def preparation_stages(
             )
         )
     filled = [
-        f"coalesce(CAST(`{c}` AS DOUBLE), {_double_literal(means.get(c))}) AS `{c}__x`" for c in numeric
+        f"CAST(0 AS DOUBLE) AS `{c}__x`"
+        if means.get(c) is None
+        else f"coalesce(CAST(`{c}` AS DOUBLE), {_double_literal(means[c])}) AS `{c}__x`"
+        for c in numeric
     ]
     # "+ 0.0" drops the nominal metadata of the codes: they are plain magnitudes here
     codes = [f"`{c}{CODE_SUFFIX}` + 0.0 AS `{c}__x`" for c in categorical]
@@ -201,6 +205,9 @@ def fit_preparation(
     for row in sorted(rows, key=lambda r: (r["column_name"], r["code"])):
         labels[row["column_name"]].append(row["value"])
     means = {r["feature"]: r["mean"] for r in feature_means(train, numeric).collect()} if numeric else {}
+    for c in numeric:
+        if means[c] is None:
+            print(f"left out of the model, without any value: {c}")
     return FittedPreparation(dictionaries, labels, means, preparation_stages(labels, means, numeric, categorical))
 
 

@@ -23,6 +23,7 @@ from aerolag.layout import (
     LEAKAGE_COLUMNS,
     require_columns,
 )
+from aerolag.session import written_once
 
 log = logging.getLogger("aerolag")
 
@@ -133,13 +134,14 @@ def clean_flights_with_report(
 ) -> tuple[DataFrame, Agreement | None]:
     """The model table and the DepTime decision.
 
-    With ``drop_dep_time`` left as None the agreement is measured (one job) and
-    reported; passing a decision skips the measurement, which is how a fitted
+    With ``drop_dep_time`` left as None the deduplicated rows are written once, the
+    agreement is measured on them and reported, and the table continues from them; passing a decision skips the measurement, which is how a fitted
     model reapplies the choice it was trained with.
     """
     labelled = label_flights(dedupe_flights(df))
     report = None
     if drop_dep_time is None:
+        labelled = written_once(labelled, "labelled-flights")
         report = measure_agreement(labelled, threshold)
         log.info(
             "DepTime agreement %s%% over %d rows; drop DepTime: %s",

@@ -91,7 +91,9 @@ def merge_feed_into_table(
     """
     target = spark.read.parquet(table_path).select(*FLIGHT_COLUMNS).distinct()
     merged = merge_feed_into_flights(target, current)
-    merged.write.mode("overwrite").partitionBy(*(partition_cols or ["Year", "Month"])).parquet(out_path)
+    partition_cols = partition_cols or ["Year", "Month"]
+    together = merged.hint("rebalance", *[F.col(c) for c in partition_cols])
+    together.write.mode("overwrite").partitionBy(*partition_cols).parquet(out_path)
 
 
 def read_merged_table(spark, path: str) -> DataFrame:

@@ -7,8 +7,6 @@ Their one-row results are built from the scalars the fit produced.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -31,25 +29,10 @@ ELASTIC_NETS = [0.0, 0.5, 1.0]
 
 
 def cleaned_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_flights(read_table(spark, data_dir, "ontime"))
-
-
-@contextmanager
-def cleaned_once(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
-    """The cleaned history for jobs that make several passes over it.
-
-    The labelled rows are persisted before the DepTime decision is measured, so
-    the decision and every later pass share one scan and one deduplication
-    shuffle. The rows are released when the block ends.
-    """
-    history = read_table(spark, data_dir, "ontime")
-    labelled = cleaning.label_flights(cleaning.dedupe_flights(history)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        report = cleaning.measure_agreement(labelled)
-        print(f"DepTime agreement: {report.agreement_pct}%; drop DepTime: {report.drop_dep_time}")
-        yield labelled.drop("DepTime") if report.drop_dep_time else labelled
-    finally:
-        labelled.unpersist()
+    """The cleaned history, ready for any number of passes: it was scanned and deduplicated once."""
+    cleaned, report = cleaning.clean_flights_with_report(read_table(spark, data_dir, "ontime"))
+    print(f"DepTime agreement: {report.agreement_pct}%; drop DepTime: {report.drop_dep_time}")
+    return cleaned
 
 
 def labelled_rows(cleaned: DataFrame) -> DataFrame:
@@ -93,31 +76,22 @@ def train_and_evaluate(sided: DataFrame) -> Evaluation:
     return Evaluation(model, predictions, n_train, n_test, train_mean, metrics)
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from those files.
-
-    Jobs that fit on a persisted table return their rows this way: the cache can
-    be released, and the result no longer depends on re-running the cleaning.
-    """
-    return df.checkpoint(eager=True)
-
-
 def training_examples(spark: SparkSession, data_dir: str, weights=ex.DEFAULT_WEIGHTS, seed=ex.DEFAULT_SEED) -> DataFrame:
     """Labelled examples: side, the 13 features (codes and means fitted on train) and the label."""
-    with cleaned_once(spark, data_dir) as cleaned:
-        sided = ex.split_sides(ex.fit_rows(cleaned), weights, seed)
-        prep = ex.fit_preparation(sided.where(F.col("side") == "train"))
-        return materialized(ex.examples(prep.transform(sided)))
+    cleaned = cleaned_history(spark, data_dir)
+    sided = ex.split_sides(ex.fit_rows(cleaned), weights, seed)
+    prep = ex.fit_preparation(sided.where(F.col("side") == "train"))
+    return ex.examples(prep.transform(sided))
 
 
 def one_hot_training_examples(spark: SparkSession, data_dir: str, weights=ex.DEFAULT_WEIGHTS, seed=ex.DEFAULT_SEED) -> DataFrame:
     """Examples with one indicator per category (k - 1 per column) in place of frequency codes."""
-    with cleaned_once(spark, data_dir) as cleaned:
-        sided = ex.split_sides(ex.fit_rows(cleaned), weights, seed)
-        prep = ex.fit_preparation(sided.where(F.col("side") == "train"))
-        prepared = prep.transform(sided)
-        features = ex.one_hot_features(prepared, prep).alias("features")
-        return materialized(prepared.select("side", features, F.col(LABEL).cast("double").alias("label")))
+    cleaned = cleaned_history(spark, data_dir)
+    sided = ex.split_sides(ex.fit_rows(cleaned), weights, seed)
+    prep = ex.fit_preparation(sided.where(F.col("side") == "train"))
+    prepared = prep.transform(sided)
+    features = ex.one_hot_features(prepared, prep).alias("features")
+    return prepared.select("side", features, F.col(LABEL).cast("double").alias("label"))
 
 
 def _one_row(spark: SparkSession, schema: str, values: tuple) -> DataFrame:
@@ -126,12 +100,12 @@ def _one_row(spark: SparkSession, schema: str, values: tuple) -> DataFrame:
 
 def delay_regression_eval(spark: SparkSession, data_dir: str, weights=ex.DEFAULT_WEIGHTS, seed=ex.DEFAULT_SEED) -> DataFrame:
     """Least squares on train examples; test RMSE next to the train-mean baseline."""
-    with cleaned_once(spark, data_dir) as cleaned:
-        sided = _sides(cleaned, weights, seed).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            ev = train_and_evaluate(sided)
-        finally:
-            sided.unpersist()
+    cleaned = cleaned_history(spark, data_dir)
+    sided = _sides(cleaned, weights, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ev = train_and_evaluate(sided)
+    finally:
+        sided.unpersist()
     return _one_row(
         spark,
         "n_train bigint, n_test bigint, intercept double, rmse double, baseline_rmse double",
@@ -147,17 +121,21 @@ def _full_fit(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = No
 
 
 def category_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.category_dictionaries(ex.fit_rows(cleaned_history(spark, data_dir)))
+    # DepTime is no feature, so whether to drop it need not be measured
+    history = read_table(spark, data_dir, "ontime")
+    return ex.category_dictionaries(ex.fit_rows(cleaning.clean_flights(history, drop_dep_time=True)))
 
 
 def feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.feature_means(ex.fit_rows(cleaned_history(spark, data_dir)))
+    # DepTime is no feature, so whether to drop it need not be measured
+    history = read_table(spark, data_dir, "ontime")
+    return ex.feature_means(ex.fit_rows(cleaning.clean_flights(history, drop_dep_time=True)))
 
 
 def delay_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intercept and the 13 least-squares coefficients fitted on all labelled flights."""
-    with cleaned_once(spark, data_dir) as cleaned:
-        _, model = _full_fit(spark, data_dir, cleaned)
+    cleaned = cleaned_history(spark, data_dir)
+    _, model = _full_fit(spark, data_dir, cleaned)
     reg = model.regression
     rows = [("intercept", float(reg.intercept))] + [(f, float(c)) for f, c in zip(FEATURES, reg.coefficients.toArray())]
     return spark.createDataFrame(rows, "term string, coefficient double")
@@ -165,17 +143,17 @@ def delay_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled cleaned flight with its prediction from the model fitted on them all."""
-    with cleaned_once(spark, data_dir) as cleaned:
-        rows, model = _full_fit(spark, data_dir, cleaned)
-        scored = model.transform(rows)
-        return materialized(scored.select(*SCORE_ID_COLUMNS, F.col(LABEL).cast("double").alias("label"), "prediction"))
+    cleaned = cleaned_history(spark, data_dir)
+    rows, model = _full_fit(spark, data_dir, cleaned)
+    scored = model.transform(rows)
+    return scored.select(*SCORE_ID_COLUMNS, F.col(LABEL).cast("double").alias("label"), "prediction")
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, MSE, MAE and R-squared of the fitted model over its rows, with the mean baseline."""
-    with cleaned_once(spark, data_dir) as cleaned:
-        rows, model = _full_fit(spark, data_dir, cleaned)
-        m = md.regression_metrics(model.transform(rows))
+    cleaned = cleaned_history(spark, data_dir)
+    rows, model = _full_fit(spark, data_dir, cleaned)
+    m = md.regression_metrics(model.transform(rows))
     return _one_row(
         spark, "n bigint, rmse double, mse double, mae double, r2 double, baseline_rmse double",
         (m.n, m.rmse, m.mse, m.mae, m.r2, m.baseline_rmse),
@@ -184,10 +162,10 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_unlabelled_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for cleaned flights without a recorded arrival delay."""
-    with cleaned_once(spark, data_dir) as cleaned:
-        rows, model = _full_fit(spark, data_dir, cleaned)
-        unlabelled = ex.scorable_rows(cleaned.where(F.col(LABEL).isNull()))
-        return materialized(model.transform(unlabelled).select(*SCORE_ID_COLUMNS, "prediction"))
+    cleaned = cleaned_history(spark, data_dir)
+    rows, model = _full_fit(spark, data_dir, cleaned)
+    unlabelled = ex.scorable_rows(cleaned.where(F.col(LABEL).isNull()))
+    return model.transform(unlabelled).select(*SCORE_ID_COLUMNS, "prediction")
 
 
 def _prepared_sides(cleaned: DataFrame, weights, seed):
@@ -208,14 +186,14 @@ def _counts(prepared: DataFrame) -> tuple[int, int]:
 
 
 def random_forest_delay(spark: SparkSession, data_dir: str, num_trees: int = 20, max_depth: int = 5, seed: int = 42) -> DataFrame:
-    with cleaned_once(spark, data_dir) as cleaned:
-        prepared, train, test, _ = _prepared_sides(cleaned, ex.DEFAULT_WEIGHTS, ex.DEFAULT_SEED)
-        try:
-            n_train, n_test = _counts(prepared)
-            rf = md.fit_random_forest(train, num_trees, max_depth, seed)
-            m = md.regression_metrics(rf.transform(test), baseline_mean=md.mean_label(train))
-        finally:
-            prepared.unpersist()
+    cleaned = cleaned_history(spark, data_dir)
+    prepared, train, test, _ = _prepared_sides(cleaned, ex.DEFAULT_WEIGHTS, ex.DEFAULT_SEED)
+    try:
+        n_train, n_test = _counts(prepared)
+        rf = md.fit_random_forest(train, num_trees, max_depth, seed)
+        m = md.regression_metrics(rf.transform(test), baseline_mean=md.mean_label(train))
+    finally:
+        prepared.unpersist()
     return _one_row(
         spark, "n_train bigint, n_test bigint, num_trees int, max_depth int, rmse double, baseline_rmse double",
         (n_train, n_test, num_trees, max_depth, m.rmse, m.baseline_rmse),
@@ -223,14 +201,14 @@ def random_forest_delay(spark: SparkSession, data_dir: str, num_trees: int = 20,
 
 
 def gbt_delay(spark: SparkSession, data_dir: str, rounds: int = 20, max_depth: int = 5, step_size: float = 0.1, seed: int = 42) -> DataFrame:
-    with cleaned_once(spark, data_dir) as cleaned:
-        prepared, train, test, _ = _prepared_sides(cleaned, ex.DEFAULT_WEIGHTS, ex.DEFAULT_SEED)
-        try:
-            n_train, n_test = _counts(prepared)
-            gbt = md.fit_gbt(train, rounds, max_depth, step_size, seed)
-            m = md.regression_metrics(gbt.transform(test), baseline_mean=md.mean_label(train))
-        finally:
-            prepared.unpersist()
+    cleaned = cleaned_history(spark, data_dir)
+    prepared, train, test, _ = _prepared_sides(cleaned, ex.DEFAULT_WEIGHTS, ex.DEFAULT_SEED)
+    try:
+        n_train, n_test = _counts(prepared)
+        gbt = md.fit_gbt(train, rounds, max_depth, step_size, seed)
+        m = md.regression_metrics(gbt.transform(test), baseline_mean=md.mean_label(train))
+    finally:
+        prepared.unpersist()
     return _one_row(
         spark, "n_train bigint, n_test bigint, rounds int, max_depth int, rmse double, baseline_rmse double",
         (n_train, n_test, rounds, max_depth, m.rmse, m.baseline_rmse),
@@ -239,17 +217,17 @@ def gbt_delay(spark: SparkSession, data_dir: str, rounds: int = 20, max_depth: i
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares, random forest and boosted trees on one split: RMSE, MAE, R-squared."""
-    with cleaned_once(spark, data_dir) as cleaned:
-        prepared, train, test, _ = _prepared_sides(cleaned, ex.DEFAULT_WEIGHTS, ex.DEFAULT_SEED)
-        try:
-            fitted = [
-                ("linear", md.fit_linear(train)),
-                ("random_forest", md.fit_random_forest(train)),
-                ("gbt", md.fit_gbt(train)),
-            ]
-            results = [(name, md.regression_metrics(m.transform(test))) for name, m in fitted]
-        finally:
-            prepared.unpersist()
+    cleaned = cleaned_history(spark, data_dir)
+    prepared, train, test, _ = _prepared_sides(cleaned, ex.DEFAULT_WEIGHTS, ex.DEFAULT_SEED)
+    try:
+        fitted = [
+            ("linear", md.fit_linear(train)),
+            ("random_forest", md.fit_random_forest(train)),
+            ("gbt", md.fit_gbt(train)),
+        ]
+        results = [(name, md.regression_metrics(m.transform(test))) for name, m in fitted]
+    finally:
+        prepared.unpersist()
     best = min(range(len(results)), key=lambda i: (results[i][1].rmse, i))
     rows = [(name, m.rmse, m.mae, m.r2, i == best) for i, (name, m) in enumerate(results)]
     return spark.createDataFrame(rows, "model string, rmse double, mae double, r2 double, best boolean")
@@ -257,12 +235,12 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_feature_importance(spark: SparkSession, data_dir: str, num_trees: int = 20, max_depth: int = 5, seed: int = 42) -> DataFrame:
     """The 13 features ranked by their importance in the fitted random forest."""
-    with cleaned_once(spark, data_dir) as cleaned:
-        prepared, train, _, _ = _prepared_sides(cleaned, ex.DEFAULT_WEIGHTS, ex.DEFAULT_SEED)
-        try:
-            rf = md.fit_random_forest(train, num_trees, max_depth, seed)
-        finally:
-            prepared.unpersist()
+    cleaned = cleaned_history(spark, data_dir)
+    prepared, train, _, _ = _prepared_sides(cleaned, ex.DEFAULT_WEIGHTS, ex.DEFAULT_SEED)
+    try:
+        rf = md.fit_random_forest(train, num_trees, max_depth, seed)
+    finally:
+        prepared.unpersist()
     imp = rf.featureImportances.toArray()
     order = sorted(range(len(FEATURES)), key=lambda i: (-imp[i], i))
     rows = [(r + 1, FEATURES[i], float(imp[i])) for r, i in enumerate(order)]
@@ -277,18 +255,18 @@ def _pick(results: list[tuple[float, float, float | None]]) -> int:
 
 def regularized_regression_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalised least squares over the strength/mix grid, chosen by test RMSE."""
-    with cleaned_once(spark, data_dir) as cleaned:
-        prepared, train, test, _ = _prepared_sides(cleaned, ex.DEFAULT_WEIGHTS, ex.DEFAULT_SEED)
-        results = []
-        try:
-            for reg in REG_PARAMS:
-                for en in ELASTIC_NETS:
-                    model = md.fit_linear(train, reg, en)
-                    m = md.regression_metrics(model.transform(test))
-                    nonzero = int(sum(1 for c in model.coefficients.toArray() if c != 0.0))
-                    results.append((reg, en, m.rmse, nonzero))
-        finally:
-            prepared.unpersist()
+    cleaned = cleaned_history(spark, data_dir)
+    prepared, train, test, _ = _prepared_sides(cleaned, ex.DEFAULT_WEIGHTS, ex.DEFAULT_SEED)
+    results = []
+    try:
+        for reg in REG_PARAMS:
+            for en in ELASTIC_NETS:
+                model = md.fit_linear(train, reg, en)
+                m = md.regression_metrics(model.transform(test))
+                nonzero = int(sum(1 for c in model.coefficients.toArray() if c != 0.0))
+                results.append((reg, en, m.rmse, nonzero))
+    finally:
+        prepared.unpersist()
     chosen = _pick([(r[0], r[1], r[2]) for r in results])
     rows = [(r[0], r[1], r[2], r[3], i == chosen) for i, r in enumerate(results)]
     return spark.createDataFrame(rows, "reg_param double, elastic_net double, rmse double, n_nonzero int, chosen boolean")
@@ -296,24 +274,24 @@ def regularized_regression_grid(spark: SparkSession, data_dir: str) -> DataFrame
 
 def cv_grid_search(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = ex.DEFAULT_SEED) -> DataFrame:
     """Grid settings chosen by k-fold cross-validated RMSE on train rows, refitted and tested."""
-    with cleaned_once(spark, data_dir) as cleaned:
-        prepared, train, test, _ = _prepared_sides(cleaned, ex.DEFAULT_WEIGHTS, ex.DEFAULT_SEED)
-        try:
-            train_f = _with_folds(train, folds, seed)
-            lr = LinearRegression(featuresCol=ex.FEATURES_COL, labelCol=LABEL, standardization=True, maxIter=100)
-            grid = ParamGridBuilder().addGrid(lr.regParam, REG_PARAMS).addGrid(lr.elasticNetParam, ELASTIC_NETS).build()
-            evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="rmse")
-            cv = CrossValidator(
-                estimator=lr, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, foldCol="fold", parallelism=4
-            )
-            cv_model = cv.fit(train_f)
-            params = [(m[lr.regParam], m[lr.elasticNetParam]) for m in grid]
-            means = list(cv_model.avgMetrics)
-            chosen = _pick([(p[0], p[1], means[i]) for i, p in enumerate(params)])
-            best = md.fit_linear(train, params[chosen][0], params[chosen][1])
-            test_rmse = md.regression_metrics(best.transform(test)).rmse
-        finally:
-            prepared.unpersist()
+    cleaned = cleaned_history(spark, data_dir)
+    prepared, train, test, _ = _prepared_sides(cleaned, ex.DEFAULT_WEIGHTS, ex.DEFAULT_SEED)
+    try:
+        train_f = _with_folds(train, folds, seed)
+        lr = LinearRegression(featuresCol=ex.FEATURES_COL, labelCol=LABEL, standardization=True, maxIter=100)
+        grid = ParamGridBuilder().addGrid(lr.regParam, REG_PARAMS).addGrid(lr.elasticNetParam, ELASTIC_NETS).build()
+        evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="rmse")
+        cv = CrossValidator(
+            estimator=lr, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, foldCol="fold", parallelism=4
+        )
+        cv_model = cv.fit(train_f)
+        params = [(m[lr.regParam], m[lr.elasticNetParam]) for m in grid]
+        means = list(cv_model.avgMetrics)
+        chosen = _pick([(p[0], p[1], means[i]) for i, p in enumerate(params)])
+        best = md.fit_linear(train, params[chosen][0], params[chosen][1])
+        test_rmse = md.regression_metrics(best.transform(test)).rmse
+    finally:
+        prepared.unpersist()
     rows = [
         (p[0], p[1], float(means[i]), i == chosen, test_rmse if i == chosen else None) for i, p in enumerate(params)
     ]
@@ -332,21 +310,21 @@ def _with_folds(df: DataFrame, folds: int, seed: int) -> DataFrame:
 def cross_validated_regression(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = ex.DEFAULT_SEED) -> DataFrame:
     """k-fold cross-validation that refits codes, means and coefficients in every fold."""
     out = []
-    with cleaned_once(spark, data_dir) as cleaned:
-        rows = ex.fit_rows(cleaned).withColumn("fold", (ex.hash_unit(ex.SPLIT_KEY, seed) % folds).cast("int"))
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            sizes = {r["fold"]: r["n"] for r in rows.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-            total = sum(sizes.values())
-            for f in range(folds):
-                train = rows.where(F.col("fold") != f)
-                test = rows.where(F.col("fold") == f)
-                prep = ex.fit_preparation(train)
-                model = md.DelayModel(prep, md.fit_linear(prep.transform(train)))
-                m = md.regression_metrics(model.transform(test))
-                out.append((f, total - sizes.get(f, 0), sizes.get(f, 0), m.rmse))
-        finally:
-            rows.unpersist()
+    cleaned = cleaned_history(spark, data_dir)
+    rows = ex.fit_rows(cleaned).withColumn("fold", (ex.hash_unit(ex.SPLIT_KEY, seed) % folds).cast("int"))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sizes = {r["fold"]: r["n"] for r in rows.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+        total = sum(sizes.values())
+        for f in range(folds):
+            train = rows.where(F.col("fold") != f)
+            test = rows.where(F.col("fold") == f)
+            prep = ex.fit_preparation(train)
+            model = md.DelayModel(prep, md.fit_linear(prep.transform(train)))
+            m = md.regression_metrics(model.transform(test))
+            out.append((f, total - sizes.get(f, 0), sizes.get(f, 0), m.rmse))
+    finally:
+        rows.unpersist()
     rmses = [r[3] for r in out if r[3] is not None]
     summary = (None, sum(r[1] for r in out), sum(r[2] for r in out), sum(rmses) / len(rmses) if rmses else None)
     return spark.createDataFrame(out + [summary], "fold int, n_train bigint, n_test bigint, rmse double")
@@ -365,8 +343,8 @@ def score_feed_flights(pipeline, current: DataFrame) -> DataFrame:
 
 def save_delay_model(spark: SparkSession, data_dir: str, model_path: str) -> str:
     """Fit the delay model on all labelled history flights and save its pipeline to ``model_path``."""
-    with cleaned_once(spark, data_dir) as cleaned:
-        _, model = _full_fit(spark, data_dir, cleaned)
+    cleaned = cleaned_history(spark, data_dir)
+    _, model = _full_fit(spark, data_dir, cleaned)
     model.save(model_path)
     return model_path
 

@@ -89,7 +89,7 @@ def hourly_departure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def day_part_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.day_part_delay(cleaning.clean_flights(_ontime(spark, data_dir)))
+    return reports.day_part_delay(cleaning.clean_flights(_ontime(spark, data_dir), drop_dep_time=True))
 
 
 def route_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:

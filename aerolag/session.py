@@ -33,6 +33,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/aerolag-{purpose}-{uuid.uuid4().hex}"
 
 
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and continue from those files.
+
+    For results that several later passes read: each pass reads only its columns, nothing is
+    computed twice, and the loss of an executor costs none of it.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it.
 

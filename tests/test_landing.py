@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from aerolag.layout import FLIGHT_COLUMNS, LAYOUT_HEADER
@@ -113,3 +114,23 @@ def test_load_resumes_after_a_stop_in_its_first_commit(spark, tmp_path):
     (tmp_path / "t" / "loaded_files").mkdir(parents=True)  # what a stopped first commit leaves
     assert load.load(lines) and load.load(lines) is None
     assert load.table().count() == 1 and load.quarantine().count() == 0
+
+
+def test_paths_with_blanks_name_their_files(spark):
+    folder = tempfile.mkdtemp(prefix="landing with 100% blanks ")
+    path = os.path.join(folder, "a b.csv")
+    with open(path, "w") as f:
+        f.write(LAYOUT_HEADER + "\n" + GOOD + "\n")
+    # a path given literally: none of its characters is a wildcard
+    lines = landing.read_landing_text(spark, [path])
+    name = landing.qualify_path(spark, path)
+    landing.check_headers(lines, [name])
+    assert landing.scan_listed_files(lines, [name, name]).count() == 2
+
+
+def test_listed_files_must_exist_and_bad_headers_are_named(spark, capsys):
+    lines = _lines(spark, {"a.csv": [LAYOUT_HEADER, GOOD], "bad.csv": [GOOD]})
+    landing.check_headers(lines, ["a.csv", "bad.csv"])
+    assert "bad header: bad.csv" in capsys.readouterr().out
+    with pytest.raises(FileNotFoundError, match="gone.csv"):
+        landing.check_headers(lines, ["a.csv", "gone.csv"])

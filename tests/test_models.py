@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aerolag.ml import examples as ex
 from aerolag.ml import models as md
+from aerolag.operators import cleaning
 from aerolag.plans import model_jobs
 
 
@@ -107,3 +108,19 @@ def test_one_hot_width_is_constant(spark, small_dir):
     df = model_jobs.one_hot_training_examples(spark, small_dir)
     widths = {r[0] for r in df.select(F.size("features")).distinct().collect()}
     assert len(widths) == 1
+
+
+def test_a_feature_without_values_is_left_out(spark, small_dir, capsys):
+    history = spark.read.parquet(os.path.join(small_dir, "ontime.parquet")).withColumn("Distance", F.lit(None).cast("int"))
+    rows = ex.fit_rows(cleaning.clean_flights(history, drop_dep_time=True))
+    prep = ex.fit_preparation(rows)
+    assert "without any value: Distance" in capsys.readouterr().out
+    model = md.fit_linear(prep.transform(rows))
+    coefficients = dict(zip(ex.FEATURE_NAMES, model.coefficients))
+    assert coefficients.pop("Distance") == 0.0
+    assert all(math.isfinite(c) for c in coefficients.values()) and any(coefficients.values())
+
+
+def test_cleaned_history_is_deduplicated_once(spark, small_dir):
+    plan = model_jobs.split_flights(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Aggregate" not in plan
