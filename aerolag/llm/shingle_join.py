@@ -7,9 +7,11 @@ are left behind the place where it meets (positional filter), or when those fall
 different hash ranges (suffix filter). What remains is compared in full, once.
 
 Texts with equal sets are one class from the start. In a large group of near copies each
-text is first compared with one other for each shingle, for a few turns while many pairs
-remain; only pairs that this leaves in different groups are then compared one by one. That finds every group without writing out
-all pairs of a group.
+text is first compared with one other for each shingle. Only sets that this leaves in
+different groups meet again, and then a sketch of each whole set, an exact bound on how
+much two sets can share, drops most pairs that fall just short of the similarity. Each set
+is compared with its closest one by sketch first, and with others only where that leaves
+them in different groups.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolag.llm.components import connected_components
@@ -34,9 +36,10 @@ SIMILARITY = 75
 BUCKET_BITS = 19
 # Texts per shingle above which its rows are spread over several tasks.
 HOT_SHINGLE = 20_000
-# Pairs per row of the join above which another turn comes before comparing them all, and
-# the most turns.
-PAIRS_PER_ROW, MAX_TURNS = 12, 5
+# A sketch has one bit for each of 64 * SKETCH_WORDS hash values: whether the set holds an odd
+# number of shingles with it. Two sets differ in at least as many shingles as sketch bits.
+SKETCH_WORDS = 16
+SKETCH = [f"sketch_{i}" for i in range(SKETCH_WORDS)]
 # A suffix is described by its size in four hash ranges, 15 bits each; longer ones aren't.
 RANGE_BITS, RANGES = 15, 4
 
@@ -112,8 +115,28 @@ def _frame(columns: list[list]) -> pd.DataFrame:
     return pd.DataFrame(dict(zip(("shingle", "salt", "set_key", "n", "at", "rest"), map(np.concatenate, columns))))
 
 
-def _candidates(left: DataFrame, right: DataFrame, similarity: int, condition) -> DataFrame:
-    """Pairs of set keys that meet at a shingle and pass all filters, each once."""
+def _sketches(texts: DataFrame) -> DataFrame:
+    """``set_key`` and the sketch of every set in ``texts``."""
+
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            bits = np.zeros((len(batch), 64 * SKETCH_WORDS), dtype=np.uint8)
+            for own, row in zip(shingle_sets(batch.text.tolist()), bits):
+                row[:] = np.bincount((own >> np.uint64(16)).astype(np.int64) % len(row), minlength=len(row)) & 1
+            words = np.packbits(bits, axis=1).view(np.int64)
+            yield pd.DataFrame({"set_key": batch.set_key, **dict(zip(SKETCH, words.T))})
+
+    return texts.select("set_key", "text").mapInPandas(sketch, ", ".join(f"{c} long" for c in ["set_key", *SKETCH]))
+
+
+def _differing() -> Column:
+    """How many shingles sets ``a`` and ``b`` differ in at least, by their sketches."""
+    return sum((F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in SKETCH), F.lit(0))
+
+
+def _candidates(left: DataFrame, right: DataFrame, similarity: int, condition: Column, differing: Column) -> DataFrame:
+    """Pairs of set keys that meet at a shingle and pass all filters, each once, with the
+    number of shingles in which they are known to differ."""
     a, b = F.col("a.n"), F.col("b.n")
     needed = (a + b) * similarity / (100.0 + similarity) - 1e-6
     ahead = F.least(a - F.col("a.at"), b - F.col("b.at"))
@@ -127,9 +150,10 @@ def _candidates(left: DataFrame, right: DataFrame, similarity: int, condition) -
             & condition
             & (F.least(a, b) * 100 >= F.greatest(a, b) * similarity)
             & (ahead >= needed)
+            & (differing <= a + b - 2 * needed)
             & ((F.col("a.rest") < 0) | (F.col("b.rest") < 0) | (shared + 1 >= needed)),
         )
-        .select(F.least("a.set_key", "b.set_key").alias("a"), F.greatest("a.set_key", "b.set_key").alias("b"))
+        .select(F.least("a.set_key", "b.set_key").alias("a"), F.greatest("a.set_key", "b.set_key").alias("b"), differing.alias("differing"))
         .distinct()
     )
 
@@ -149,18 +173,33 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "text_a", "text_b").mapInPandas(check, "a long, b long")
 
 
-def _with_one_of_each_shingle(rows: DataFrame, turn: int, similarity: int) -> DataFrame:
-    """Candidate pairs of every set with one set for each shingle; another one each turn."""
-    one = rows.groupBy("shingle").agg(F.min_by(F.struct("set_key", "group_key", "n", "at", "rest"), F.xxhash64("group_key", "set_key", F.lit(turn))).alias("one"))
-    return _candidates(rows, one.select("shingle", "one.*"), similarity, F.col("a.group_key") != F.col("b.group_key"))
+def _with_one_of_each_shingle(rows: DataFrame, similarity: int) -> DataFrame:
+    """Candidate pairs of every set with one set for each shingle."""
+    one = rows.groupBy("shingle").agg(F.min_by(F.struct("set_key", "n", "at", "rest"), F.xxhash64("set_key")).alias("one"))
+    return _candidates(rows, one.select("shingle", "one.*"), similarity, F.col("a.set_key") != F.col("b.set_key"), F.lit(0))
 
 
-def _still_apart(met: DataFrame, links: DataFrame) -> DataFrame:
-    """Rows of shingles whose sets the links leave in different groups."""
+def _still_apart(met: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
+    """Rows of shingles whose sets the links leave in different groups, with sketches."""
     groups = connected_components(links).withColumnsRenamed({"node": "set_key", "component": "group"})
     grouped = staged(met.join(groups, "set_key", "left").withColumn("group_key", F.coalesce("group", "set_key")).drop("group"), "grouped")
     mixed_up = grouped.groupBy("shingle").agg(F.min("group_key").alias("low"), F.max("group_key").alias("high")).where("low < high")
-    return staged(grouped.join(mixed_up.select("shingle"), "shingle"), "apart")
+    return staged(grouped.join(mixed_up.select("shingle"), "shingle").join(_sketches(texts), "set_key"), "apart")
+
+
+def _closest(candidates: DataFrame) -> DataFrame:
+    """For every set the pair with the one that its sketch differs least from."""
+    both = candidates.union(candidates.select("b", "a", "differing")).toDF("one", "other", "differing")
+    nearest = both.groupBy("one").agg(F.min(F.struct("differing", "other")).alias("nearest"))
+    return nearest.select(F.least("one", "nearest.other").alias("a"), F.greatest("one", "nearest.other").alias("b")).distinct()
+
+
+def _between_groups(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose sets the links leave in different groups."""
+    groups = staged(connected_components(links), "groups")
+    of = lambda side: groups.toDF(side, f"group_{side}")
+    apart = F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
+    return pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where(apart).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -185,26 +224,19 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFram
         .withColumn("several", (F.min("set_key").over(together) < F.max("set_key").over(together)) | frequent)
         .where("several")
         .drop("several", "salt")
-        .dropDuplicates(["shingle", "set_key"])
-        .withColumn("group_key", F.col("set_key")),
+        .dropDuplicates(["shingle", "set_key"]),
         "shingles-met",
     )
     wanted = met.select("set_key").distinct().join(classes, "set_key").select("set_key", F.col("class_id").alias("doc_id"))
     texts = staged(docs.select("doc_id", "text").join(broadcast_if_small(staged(wanted, "wanted")), "doc_id").dropDuplicates(["set_key"]).select("set_key", "text"), "met-texts")
 
-    links = staged(_verified(_with_one_of_each_shingle(met, 0, similarity), texts, similarity), "links")
-    for turn in range(1, 1 + MAX_TURNS):
-        apart = _still_apart(met, links)
-        rows, pairs = apart.groupBy("shingle").agg(F.count("*").alias("n")).agg(F.sum("n"), F.sum(F.col("n") * F.col("n"))).first()
-        if not rows:
-            break
-        if turn < MAX_TURNS and pairs > PAIRS_PER_ROW * rows:
-            candidates = _with_one_of_each_shingle(apart, turn, similarity)
-        else:
-            candidates = _candidates(apart, apart, similarity, F.col("a.group_key") < F.col("b.group_key"))
-        links = links.union(staged(_verified(candidates, texts, similarity), "links"))
-        if pairs <= PAIRS_PER_ROW * rows:
-            break
+    links = staged(_verified(_with_one_of_each_shingle(met, similarity), texts, similarity), "links")
+    apart = _still_apart(met, links, texts)
+    candidates = staged(_candidates(apart, apart, similarity, F.col("a.group_key") < F.col("b.group_key"), _differing()), "candidates")
+    closest = staged(_closest(candidates), "closest")
+    links = links.union(staged(_verified(closest, texts, similarity), "links"))
+    others = _between_groups(candidates.join(closest, ["a", "b"], "left_anti"), links)
+    links = links.union(staged(_verified(others, texts, similarity), "links"))
 
     by_class = classes.select("set_key", "class_id")
     linked = links.join(by_class.toDF("a", "class_a"), "a").join(by_class.toDF("b", "class_b"), "b").select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
