@@ -113,6 +113,46 @@ def delay_regression_eval(spark: SparkSession, data_dir: str, weights=ex.DEFAULT
     )
 
 
+# Columns whose values the delay model's errors are reported for.
+ERROR_GROUPS = ["DayOfWeek", "CRSDepTime", "CRSArrTime", "UniqueCarrier", "Origin", "Dest"]
+
+
+def delay_error_by_group(spark: SparkSession, data_dir: str, weights=ex.DEFAULT_WEIGHTS, seed=ex.DEFAULT_SEED) -> DataFrame:
+    """Where the delay model errs most, and in which direction, over the test rows.
+
+    ``mean_error`` is positive where the model predicts too much delay.
+    """
+    predictions = train_and_evaluate(_sides(cleaned_history(spark, data_dir), weights, seed)).predictions
+    errors = predictions.select(*ERROR_GROUPS, (F.col(md.PREDICTION) - F.col(LABEL)).alias("error"))
+    return (
+        errors.unpivot("error", ERROR_GROUPS, "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(
+            F.count(F.lit(1)).alias("n_test"),
+            F.avg("error").alias("mean_error"),
+            F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
+        )
+    )
+
+
+def year_ahead_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the delay model as it would be used: fitted on all earlier years, for every year
+    but the first. A history of one year gives no rows."""
+    history = cleaning.dedupe_flights(read_table(spark, data_dir, "ontime"))
+    path = scratch_path(spark, "flights-by-year")
+    ex.fit_rows(cleaning.label_flights(history, keep_year=True)).write.parquet(path)
+    rows = spark.read.parquet(path)
+    years = sorted(r["Year"] for r in rows.where("Year is not null").select("Year").distinct().collect())
+    out = []
+    for year in years[1:]:
+        train, test = rows.where(F.col("Year") < year), rows.where(F.col("Year") == year)
+        prep = ex.fit_preparation(train)
+        model = md.DelayModel(prep, md.fit_linear(prep.transform(train)))
+        m = md.regression_metrics(model.transform(test), baseline_mean=md.mean_label(train))
+        out.append((year, train.count(), m.n, m.rmse, m.baseline_rmse))
+    return spark.createDataFrame(out, "Year int, n_train bigint, n_test bigint, rmse double, baseline_rmse double")
+
+
 def _full_fit(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> tuple[DataFrame, md.DelayModel]:
     rows = ex.fit_rows(cleaned if cleaned is not None else cleaned_history(spark, data_dir))
     prep = ex.fit_preparation(rows)
