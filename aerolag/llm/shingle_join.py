@@ -98,8 +98,9 @@ def prefixes(docs: DataFrame, counts: np.ndarray, similarity: int) -> DataFrame:
                     for r in range(RANGES):
                         inside = (ranges == r).cumsum()
                         rest |= (inside[-1] - inside[:length]) << (RANGE_BITS * r)
+                # Salts of frequent shingles start at 1; 0 marks all others.
                 spread = frequency[order[:length]].astype(np.int64) // HOT_SHINGLE
-                for column, values in zip(columns, (own[order[:length]].view(np.int64), np.where(spread > 0, key % (spread + 1), 0), np.full(length, key), np.full(length, n), np.arange(length), rest)):
+                for column, values in zip(columns, (own[order[:length]].view(np.int64), np.where(spread > 0, 1 + key % (spread + 1), 0), np.full(length, key), np.full(length, n), np.arange(length), rest)):
                     column.append(values)
                 held += length
                 if held > 500_000:

@@ -45,7 +45,9 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} if len(words) >= 5 else ({tuple(words)} if words else set())
 
 
-def test_similar_documents_equal_brute_force(docs, texts):
+@pytest.mark.parametrize("hot_shingle", [shingle_join.HOT_SHINGLE, 2])
+def test_similar_documents_equal_brute_force(docs, texts, monkeypatch, hot_shingle):
+    monkeypatch.setattr(shingle_join, "HOT_SHINGLE", hot_shingle)
     sets, smallest = [shingles(t) for t in texts], list(range(len(texts)))
     for _ in texts:
         for i, a in enumerate(sets):
