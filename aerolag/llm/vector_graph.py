@@ -1,11 +1,15 @@
 """Near-duplicate vectors by search in a robust-pruned neighbour graph.
 
+Vectors of one direction are copies and searched for as one, with the smallest id of them;
+pruning would leave a crowd of copies hardly any links.
+
 Vectors are dealt to overlapping shards, each around a centre. Every shard links its
 vectors to near ones and drops links that a shorter detour replaces. The neighbour lists
 of all shards are united, and each vector is searched for: greedily from the medoid of a
 shard and from its own place, then on through everything within range. Every link found
 is checked by its cosine. A brute-force audit of some vectors measures the recall; when
-it is too low, shards overlap more and the search runs again.
+it is too low, shards overlap more and the search runs again. When that can't help any
+more, an error is raised.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.llm.components import connected_components
+from aerolag.llm.shingles import mixed
 from aerolag.llm.staging import staged
 from aerolag.llm.vectors import as_matrix, usable_vectors
 from aerolag.session import broadcast_if_small
@@ -35,12 +40,21 @@ DEGREE, CANDIDATES, DETOUR = 16, 48, 1.2
 # Expansion goes on through vectors a little out of range.
 EXPAND_COSINE = 0.8
 AUDITED, RECALL = 200, 0.95
+# Decimals of unit vectors that copies agree in.
+DECIMALS = 12
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def directions(units: np.ndarray) -> np.ndarray:
+    """A key for each unit vector, equal for copies."""
+    weights = np.random.default_rng(3).integers(1, 1 << 63, units.shape[1], dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    places = np.rint(units * 10.0**DECIMALS).astype(np.int64).view(np.uint64)
+    return mixed((places * weights).sum(1, dtype=np.uint64)).view(np.int64)
+
+
 def pick_centres(sample: np.ndarray, wanted: int) -> np.ndarray:
     """Up to ``wanted`` vectors of the sample, none close to another."""
     picked = sample[:1]
@@ -115,7 +129,7 @@ def _shards(vectors: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
                 alike = unit_rows(as_matrix(batch.embedding)) @ centres.T
                 yield batch.assign(centres=list(np.sort(np.argsort(-alike, axis=1, kind="stable")[:, :overlap], axis=1)))
 
-    dealt = staged(vectors.mapInPandas(nearest, "vec_id long, embedding array<double>, centres array<int>").withColumn("centre", F.explode("centres")), "shards")
+    dealt = staged(vectors.mapInPandas(nearest, "vec_id long, embedding array<double>, copies long, centres array<int>").withColumn("centre", F.explode("centres")), "shards")
     sizes = dealt.groupBy("centre").agg(F.ceil(F.count("*") / SHARD_ROWS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
     pair = lambda other: F.struct(F.least("block", other).alias("i"), F.greatest("block", other).alias("j"))
@@ -123,7 +137,7 @@ def _shards(vectors: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
         dealt.join(broadcast_if_small(sizes), "centre")
         .withColumn("block", own)
         .withColumn("pair", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), pair)))
-        .select("centre", "pair.i", "pair.j", "block", "vec_id", "embedding", "centres")
+        .select("centre", "pair.i", "pair.j", "block", "vec_id", "embedding", "copies", "centres")
     )
 
 
@@ -135,7 +149,8 @@ def _build(shard: pd.DataFrame) -> pd.DataFrame:
 
 
 def _search(shard: pd.DataFrame) -> pd.DataFrame:
-    """Links of each vector that belong to this task, and the smallest id linked here.
+    """Links of each vector that belong to this task, copies of the other end included, and
+    the smallest id linked here.
 
     Two vectors may share several shards and blocks; their link counts in the first only.
     """
@@ -154,6 +169,7 @@ def _search(shard: pd.DataFrame) -> pd.DataFrame:
     for i, back in enumerate(reverse):  # links lead both ways, as far as there is room
         neighbours[i, width : width + min(len(back), width)] = back[:width]
     medoid = int((units @ units.mean(0)).argmax())
+    copies = shard.copies.to_numpy()
     blocks, centres, centre = shard.block.to_numpy(), np.stack(shard.centres), int(shard.centre[0])
     same_blocks = shard.i[0] == shard.j[0]
     counts, lowest = np.zeros(n, dtype=np.int64), np.arange(n)
@@ -161,7 +177,7 @@ def _search(shard: pd.DataFrame) -> pd.DataFrame:
     for i, found in enumerate(links):
         both = (centres[found][:, :, None] == centres[i][None, None, :]).any(2)
         first = np.where(both, centres[found], np.iinfo(np.int32).max).min(1)
-        counts[i] = ((first == centre) & (same_blocks | (blocks[found] != blocks[i]))).sum()
+        counts[i] = copies[found][(first == centre) & (same_blocks | (blocks[found] != blocks[i]))].sum()
     changed = True
     while changed:  # smallest place reachable inside this task
         before = lowest.copy()
@@ -181,35 +197,51 @@ def linked_vectors(rows: DataFrame, seed: int = 7) -> DataFrame:
     Two vectors are linked when their cosine is at least ``COSINE``. Vectors that are null,
     zero or not finite link with nothing. Rows of one ``vec_id`` count as one vector.
     """
-    vectors = staged(usable_vectors(rows, F.col("embedding")).select("vec_id", F.col("embedding").cast("array<double>")).dropDuplicates(["vec_id"]), "vectors")
+    usable = usable_vectors(rows, F.col("embedding")).select("vec_id", F.col("embedding").cast("array<double>")).dropDuplicates(["vec_id"])
+    every = staged(_with_directions(usable), "vectors")
+    groups = staged(every.groupBy("direction").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "directions")
+    vectors = staged(every.select("vec_id", "embedding").join(groups.select("vec_id", "copies"), "vec_id"), "distinct-vectors")
     total = vectors.count()
     found = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("low"))
     if total > 1:
         sample = vectors.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(CENTRE_SAMPLE).toPandas()
         units = unit_rows(as_matrix(sample.embedding))
         centres = pick_centres(units, 1 + total // SHARD_ROWS)
-        audited = units[:AUDITED], sample.vec_id[:AUDITED]
-        truth = _brute_force_counts(vectors, audited[0])
+        audited = sample.vec_id[:AUDITED]
+        true = (_brute_force_counts(vectors, units[:AUDITED]) - sample.copies[:AUDITED]).sum()
         overlap = OVERLAP
         while True:
             found = _found(vectors, centres, overlap)
-            own = found.where(F.col("vec_id").isin(audited[1].tolist())).groupBy("vec_id").agg(F.sum("n_links").alias("n")).toPandas().set_index("vec_id").n
-            recall = own.sum() / max(truth.sum() - len(truth), 1) if truth.sum() > len(truth) else 1.0
-            log.info("links found: %.3f of those of %d audited vectors, %d shards each", recall, len(truth), overlap)
-            if recall >= RECALL or overlap >= len(centres):
+            own = found.where(F.col("vec_id").isin(audited.tolist())).agg(F.sum("n_links")).first()[0] or 0
+            recall = own / true if true else 1.0
+            log.info("links found: %.3f of those of %d audited vectors, %d shards each", recall, len(audited), overlap)
+            if recall >= RECALL:
                 break
+            if overlap >= len(centres):
+                raise RuntimeError(f"only {recall:.3f} of the links of {len(audited)} audited vectors were found; {RECALL} are needed")
             overlap *= 2
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(found.select(F.col("vec_id").alias("a"), F.col("low").alias("b"))).withColumnsRenamed({"node": "vec_id"})
+    of_groups = groups.join(counts, "vec_id").join(components, "vec_id", "left")
+    of_groups = of_groups.select("direction", (F.col("n_links") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+    linked = every.select("vec_id", "direction").join(broadcast_if_small(staged(of_groups, "linked-directions")), "direction").drop("direction")
     return (
         rows.select("vec_id")
-        .join(counts, "vec_id", "left")
-        .join(components, "vec_id", "left")
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+        .join(linked, "vec_id", "left")
+        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
         .withColumn("kept", F.col("vec_id") == F.col("component_id"))
     )
 
 
+def _with_directions(vectors: DataFrame) -> DataFrame:
+    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield batch.assign(direction=directions(unit_rows(as_matrix(batch.embedding))))
+
+    return vectors.mapInPandas(keyed, "vec_id long, embedding array<double>, direction long")
+
+
 def _found(vectors: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
     """Links per task and vector, from a graph over shards that overlap ``overlap`` times."""
     shards = _shards(vectors, centres, overlap)
@@ -221,13 +253,13 @@ def _found(vectors: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
 
 
 def _brute_force_counts(vectors: DataFrame, audited: np.ndarray) -> np.ndarray:
-    """How many vectors are in range of each audited one, itself included."""
+    """How many vectors, copies included, are in range of each audited one, itself included."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(len(audited), dtype=np.int64)
         for batch in batches:
             if len(batch):
-                total += (unit_rows(as_matrix(batch.embedding)) @ audited.T >= COSINE).sum(0)
+                total += batch.copies.to_numpy() @ (unit_rows(as_matrix(batch.embedding)) @ audited.T >= COSINE)
         yield pd.DataFrame({"place": np.arange(len(audited)), "n": total})
 
     return vectors.mapInPandas(counted, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).orderBy("place").toPandas().n.to_numpy()

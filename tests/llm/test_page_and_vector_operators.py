@@ -58,6 +58,22 @@ def test_vector_links_reach_the_recall(table, vectors):
     assert (found.loc[9000:].n_links == 0).all() and found.loc[9000:].kept.all()
 
 
+def test_links_of_a_crowd_of_copies_are_complete(spark):
+    rng = np.random.default_rng(8)
+    one = rng.normal(size=16)
+    vectors = [one * (1 + i % 2) for i in range(1000)] + list(rng.normal(size=(100, 16)))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = vector_graph.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).toPandas().set_index("vec_id").sort_index()
+    assert (found.n_links.loc[:999] == 999).all() and (found.component_id.loc[:999] == 0).all()
+    assert found.kept.sum() == 101
+
+
+def test_too_few_links_raise_an_error(table, monkeypatch):
+    monkeypatch.setattr(vector_graph, "RECALL", 1.1)
+    with pytest.raises(RuntimeError, match="links"):
+        vector_graph.linked_vectors(table).collect()
+
+
 def test_nearest_vectors_reach_the_recall(table, vectors):
     found = vector_search.nearest_vectors(table, table.where("vec_id % 50 = 0")).toPandas()
     hits = total = 0
