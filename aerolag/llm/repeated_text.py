@@ -154,7 +154,10 @@ def _with_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
 
 
 def _sorted_spans(texts: DataFrame, open_runs: DataFrame) -> DataFrame:
-    """Sort the suffixes of ``open_runs`` and return repeated stretches as ``text_key``, ``start``, ``end``."""
+    """Sort the suffixes of ``open_runs`` and return repeated stretches as ``text_key``, ``start``, ``end``.
+
+    Each run is sorted once, however many rows of ``texts`` are copies of its text.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -184,7 +187,7 @@ def _sorted_spans(texts: DataFrame, open_runs: DataFrame) -> DataFrame:
         if held:
             yield stretches(pd.concat(held))
 
-    cut_runs = _with_spans(texts, open_runs, "inner").select("text_key", "text", "spans").mapInPandas(cut, "text_key long, name long, i int, j int, start int, wanted boolean, bytes binary")
+    cut_runs = _with_spans(texts.dropDuplicates(["text_key"]), open_runs, "inner").select("text_key", "text", "spans").mapInPandas(cut, "text_key long, name long, i int, j int, start int, wanted boolean, bytes binary")
     together = cut_runs.repartition("name", "i", "j").sortWithinPartitions("name", "i", "j")
     return together.mapInPandas(by_name, "text_key long, start int, end int")
 

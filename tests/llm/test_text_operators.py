@@ -81,6 +81,14 @@ def test_repeats_removed_equal_brute_force(docs, texts):
 
 
 def test_components_of_a_chain_and_a_star(spark):
+def test_a_run_is_sorted_once_for_all_copies_of_its_text(spark):
+    text = sentence(random.Random(6), 120).encode()
+    copies = spark.createDataFrame([(1, text)] * 20, "text_key long, text binary")
+    windows = len(text) - repeated_text.LENGTH + 1
+    run = spark.createDataFrame([(1, 5, 0, 0, 0, windows, True)], "text_key long, name long, i int, j int, start int, n int, wanted boolean")
+    assert repeated_text._sorted_spans(copies, run).collect() == []  # no other run to repeat
+
+
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 130)] + [(5, 5)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 10 for i in range(10, 41)} | {i: 100 for i in range(100, 130)}
