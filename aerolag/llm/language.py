@@ -214,6 +214,23 @@ class _Costs:
         return costs, letters
 
 
+def shortened(texts: list[str], chars: int, seed: int = 5) -> list[str]:
+    """All texts, with at most ``chars`` characters in all, or one each if that is more.
+
+    When they have more, the longest ones give a piece from a random place, all of one
+    length, so that no text keeps another from being read.
+    """
+    sizes = np.sort([len(t) for t in texts])
+    # What each text could have if all shorter ones were read in full.
+    shares = (chars - (np.cumsum(sizes) - sizes)) // np.arange(len(sizes), 0, -1)
+    cut = np.flatnonzero(sizes > shares)
+    if not len(cut):
+        return texts
+    piece, rng = max(int(shares[cut[0]]), 1), np.random.default_rng(seed)
+    starts = [int(rng.integers(0, max(len(t) - piece, 0) + 1)) for t in texts]
+    return [t[at : at + piece] for t, at in zip(texts, starts)]
+
+
 def learn_languages(examples: pd.DataFrame, order: int = ORDER) -> LanguageIdentifier:
     """Fit one model per value of ``lang`` on ``text``, both non-null.
 
@@ -225,8 +242,7 @@ def learn_languages(examples: pd.DataFrame, order: int = ORDER) -> LanguageIdent
         texts = rows.text.tolist()
         held = texts[::4] if len(texts) >= 8 else texts
         rest = [t for i, t in enumerate(texts) if i % 4] if len(texts) >= 8 else texts
-        rest = list(np.array(rest, dtype=object)[np.cumsum([len(t) for t in rest]) - len(rest[0]) <= CHARS_PER_LANGUAGE])
-        model = fit_model(*as_codes(rest, table), order)
+        model = fit_model(*as_codes(shortened(rest, CHARS_PER_LANGUAGE), table), order)
         costs, letters = _Costs(LanguageIdentifier([language], [model], order)).per_character(held)
         own = costs[letters > 0, 0]
         if not len(own):  # no letters to learn from

@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,7 +81,6 @@ def test_repeats_removed_equal_brute_force(docs, texts):
         assert found[i].n_spans == (np.diff(np.concatenate([[0], gone.astype(int)])) == 1).sum()
 
 
-def test_components_of_a_chain_and_a_star(spark):
 def test_a_run_is_sorted_once_for_all_copies_of_its_text(spark):
     text = sentence(random.Random(6), 120).encode()
     copies = spark.createDataFrame([(1, text)] * 20, "text_key long, text binary")
@@ -89,6 +89,7 @@ def test_a_run_is_sorted_once_for_all_copies_of_its_text(spark):
     assert repeated_text._sorted_spans(copies, run).collect() == []  # no other run to repeat
 
 
+def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 130)] + [(5, 5)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 10 for i in range(10, 41)} | {i: 100 for i in range(100, 130)}
@@ -168,6 +169,20 @@ def test_language_models_tell_languages_apart_and_reject(spark):
     assert all(found[i].language.rejected for i in (900, 901, 902, 903))
 
 
+def test_one_long_text_leaves_room_for_all_others(monkeypatch):
+    monkeypatch.setattr(language, "CHARS_PER_LANGUAGE", 20_000)
+    rng = random.Random(9)
+    usual = [sentence(rng, 30) for _ in range(100)]
+    learned = lambda texts: language.learn_languages(pd.DataFrame({"lang": "xx", "text": texts})).models[0]
+    assert learned([*usual, "a", "aa", "ab " * 20_000]).mean < 1.2 * learned(usual).mean
+
+
+def test_shortened_texts_fill_the_room():
+    texts = ["a" * 10, "", "b" * 5000, "c" * 300, "d" * 90]
+    assert language.shortened(texts, 5400) == texts
+    assert [len(t) for t in language.shortened(texts, 500)] == [10, 0, 200, 200, 90]
+
+
 def test_quality_ranks_held_out_documents(spark):
     rng = random.Random(8)
     good, bad = lambda: sentence(rng, 60), lambda: " ".join(w.upper() + "!!" for w in sentence(rng, 60).split())
