@@ -48,9 +48,14 @@ def _prefix_length(n: int, similarity: int) -> int:
     return n - -(-similarity * n // 100) + 1
 
 
+def row_key(doc_id: Column, text: Column) -> Column:
+    """A key that rows share only when both their id and their text are equal."""
+    return F.xxhash64(doc_id.isNull(), doc_id, text.isNull(), text)
+
+
 def shingle_profile(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``set_key`` (equal for equal sets) and ``n_shingles`` per row of ``docs``,
-    and one row per task that has ``counts`` instead: shingles in each hashed bucket."""
+    """``row_key``, ``doc_id``, ``set_key`` (equal for equal sets) and ``n_shingles`` per row of
+    ``docs``, and one row per task that has ``counts`` instead: shingles in each hashed bucket."""
 
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
@@ -60,10 +65,14 @@ def shingle_profile(docs: DataFrame) -> DataFrame:
                 keys.append(int(mixed(own).sum(dtype=np.uint64).astype(np.int64)))
                 sizes.append(len(own))
                 np.add.at(counts, (own >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), 1)
-            yield pd.DataFrame({"doc_id": batch.doc_id, "set_key": keys, "n_shingles": sizes, "counts": None})
-        yield pd.DataFrame({"doc_id": [None], "set_key": [None], "n_shingles": [None], "counts": [zlib.compress(counts.tobytes(), 1)]})
+            yield batch[["row_key", "has_id", "doc_id"]].assign(set_key=keys, n_shingles=sizes, counts=None)
+        yield pd.DataFrame({"row_key": [None], "has_id": [None], "doc_id": [None], "set_key": [None], "n_shingles": [None], "counts": [zlib.compress(counts.tobytes(), 1)]})
 
-    return docs.select("doc_id", "text").mapInPandas(profile, "doc_id long, set_key long, n_shingles long, counts binary")
+    # A column of numbers with nulls would lose digits in pandas.
+    doc_id = F.col("doc_id")
+    rows = docs.select(row_key(doc_id, F.col("text")).alias("row_key"), doc_id.isNotNull().alias("has_id"), F.coalesce(doc_id, F.lit(0)).cast("long").alias("doc_id"), "text")
+    found = rows.mapInPandas(profile, "row_key long, has_id boolean, doc_id long, set_key long, n_shingles long, counts binary")
+    return found.withColumn("doc_id", F.when(F.col("has_id"), F.col("doc_id"))).drop("has_id")
 
 
 def bucket_counts(profile: DataFrame) -> np.ndarray:
@@ -203,17 +212,21 @@ def _between_groups(pairs: DataFrame, links: DataFrame) -> DataFrame:
     return pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where(apart).select("a", "b")
 
 
-def similar_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` (smallest ``doc_id`` reachable by
-    links, itself included) for every row of ``docs`` with ``doc_id`` and ``text``.
+def document_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """``row_key``, ``doc_id``, ``n_shingles``, ``group_key`` and ``component_id`` for every row
+    of ``docs`` with ``doc_id`` and ``text``.
+
+    Rows that links connect have one ``group_key``; ``component_id`` is the smallest
+    ``doc_id`` among them, null when none has an id. Ids play no part in the links, so rows
+    without an id, and different texts with one id, are grouped like all others.
 
     Texts without words link with nothing, not even each other. Repeated rows stay.
     """
     profile = staged(shingle_profile(docs), "shingle-profile")
-    members = profile.where("doc_id is not null")
-    classes = members.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
+    members = profile.where("counts is null").drop("counts")
+    classes = members.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("class_id"), F.min("row_key").alias("row_key"))
     if members.isEmpty():
-        return members.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+        return members.select("row_key", "doc_id", "n_shingles", F.col("row_key").alias("group_key"), F.col("doc_id").alias("component_id"))
 
     # Most shingles of a prefix belong to one set alone and go at once. Frequent ones are
     # spread by salt and stay in any case.
@@ -228,8 +241,9 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFram
         .dropDuplicates(["shingle", "set_key"]),
         "shingles-met",
     )
-    wanted = met.select("set_key").distinct().join(classes, "set_key").select("set_key", F.col("class_id").alias("doc_id"))
-    texts = staged(docs.select("doc_id", "text").join(broadcast_if_small(staged(wanted, "wanted")), "doc_id").dropDuplicates(["set_key"]).select("set_key", "text"), "met-texts")
+    wanted = met.select("set_key").distinct().join(classes, "set_key").select("set_key", "row_key")
+    keyed = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("row_key"), "text")
+    texts = staged(keyed.join(broadcast_if_small(staged(wanted, "wanted")), "row_key").dropDuplicates(["set_key"]).select("set_key", "text"), "met-texts")
 
     links = staged(_verified(_with_one_of_each_shingle(met, similarity), texts, similarity), "links")
     apart = _still_apart(met, links, texts)
@@ -239,17 +253,32 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFram
     others = _between_groups(candidates.join(closest, ["a", "b"], "left_anti"), links)
     links = links.union(staged(_verified(others, texts, similarity), "links"))
 
-    by_class = classes.select("set_key", "class_id")
-    linked = links.join(by_class.toDF("a", "class_a"), "a").join(by_class.toDF("b", "class_b"), "b").select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
-    components = connected_components(linked).withColumnsRenamed({"node": "class_id", "component": "linked_id"})
-    ids = classes.join(components, "class_id", "left").select("set_key", F.coalesce("linked_id", "class_id").alias("component_id"))
+    linked = staged(connected_components(links).toDF("set_key", "group_key").join(classes.select("set_key", "class_id"), "set_key"), "linked-sets")
+    smallest = staged(linked.groupBy("group_key").agg(F.min("class_id").alias("smallest_id")), "smallest-ids")
+    of_sets = linked.select("set_key", "group_key").join(broadcast_if_small(smallest), "group_key")
+    ids = classes.select("set_key", "class_id").join(of_sets, "set_key", "left").select(
+        "set_key",
+        F.coalesce("group_key", "set_key").alias("group_key"),
+        F.when(F.col("group_key").isNull(), F.col("class_id")).otherwise(F.col("smallest_id")).alias("component_id"),
+    )
     return (
         members.withColumn("set_key", F.when(F.col("n_shingles") > 0, F.col("set_key")))
         .join(ids, "set_key", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        .select(
+            "row_key",
+            "doc_id",
+            "n_shingles",
+            F.coalesce("group_key", "row_key").alias("group_key"),
+            F.when(F.col("group_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        )
     )
 
 
+def similar_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of ``document_groups``, for every row."""
+    return document_groups(docs, similarity).select("doc_id", "n_shingles", "component_id")
+
+
 def documents_with_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return similar_documents(read_table(spark, data_dir, "documents"))

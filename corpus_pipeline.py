@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aerolag.llm.language import with_languages
 from aerolag.llm.mixing import mix_sources, mixed_rows, word_count
 from aerolag.llm.repeated_text import whole_characters, without_repeats
-from aerolag.llm.shingle_join import similar_documents
+from aerolag.llm.shingle_join import document_groups, row_key
 from aerolag.llm.staging import packed, staged, unpacked
 from aerolag.llm.token_merge import TOKENIZER_FILE, decode_ids, encode_texts
 from aerolag.llm.piece_encoder import tokenizer_json
@@ -27,10 +27,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id, once."""
-    groups = similar_documents(docs.select("doc_id", "text"))
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Of each group of near copies, keep the document with the smallest id, once.
+
+    Ids only choose within a group: a group without ids keeps one document as well, and
+    different texts that share an id are all kept. Rows equal in id and text count once.
+    """
+    groups = document_groups(docs.select("doc_id", "text"))
+    first = groups.where("doc_id <=> component_id").groupBy("group_key").agg(F.min("row_key").alias("row_key")).select("row_key")
+    rows = packed(docs, doc_id=F.col("doc_id"), row_key=row_key(F.col("doc_id"), F.col("text")))
+    return unpacked(rows.join(first, "row_key", "left_semi").dropDuplicates(["doc_id", "row_key"]))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from aerolag.llm import language, mixing, quality, repeated_text, shingle_join, token_merge, token_store
 from aerolag.llm.components import connected_components
 from aerolag.llm.piece_encoder import plain_tokenizer, tokenizer_json
@@ -64,6 +65,20 @@ def test_similar_documents_of_an_empty_table(docs):
     assert shingle_join.similar_documents(docs.limit(0)).collect() == []
 
 
+def test_missing_and_shared_ids_cost_no_text(spark):
+    rng = random.Random(12)
+    a, b, c, d, e = (sentence(rng, 60) for _ in range(5))
+    near = lambda text: f"{text} changed"
+    high = 2**60 + 1
+    rows = [(None, a), (None, near(a)), (None, b), (7, c), (7, d), (9, near(d)), (None, near(c)), (high, e), (high, e)]
+    docs = spark.createDataFrame([(i, t, "xx", None) for i, t in rows], DOCS)
+    found = sorted((r.doc_id or 0, r.component_id or 0) for r in shingle_join.similar_documents(docs).collect())
+    assert found == [(0, 0)] * 3 + [(0, 7), (7, 7), (7, 7), (9, 7), (high, high), (high, high)]
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()]
+    assert len(kept) == 5 and {(None, b), (7, c), (7, d), (high, e)} < set(kept)
+    assert {(None, a), (None, near(a))} & set(kept)
+
+
 def test_repeats_removed_equal_brute_force(docs, texts):
     data = [(t or "").encode() for t in texts]
     length, seen = repeated_text.LENGTH, {}
