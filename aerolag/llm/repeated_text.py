@@ -9,9 +9,8 @@ are settled before:
 2. Runs that are equal as a whole repeat as a whole. A run with a name of its own, and
    without a gram that repeats inside it, cannot repeat at all.
 3. What is left, mostly the borders of copied passages, is sorted suffix by suffix, each
-   name in one task: multikey quicksort on the first ``SHALLOW`` bytes, then tries over
-   the groups that still agree. The tries are blind: a node compares fingerprints of the
-   bytes that it skips, as only equal strings matter and not their order.
+   name in one task: by keys of 8 bytes up to ``SHALLOW``, then by fingerprints of the
+   bytes up to each of ``DEPTHS``, as only equal strings matter and not their order.
 """
 
 from __future__ import annotations
@@ -32,8 +31,8 @@ from aerolag.sources.tables import read_table
 LENGTH = 400
 GRAM = 24
 SHALLOW = 16
-# Depths at which a trie node looks at what it has skipped.
-TRIE_DEPTHS = (SHALLOW, 96, LENGTH)
+# Depths between which suffixes are compared by fingerprint.
+DEPTHS = (SHALLOW, 96, LENGTH)
 # Runs of one name that a task compares; more are compared in pairs of blocks.
 BLOCK_RUNS = 4_000
 WINDOWS_TOGETHER = 1_500_000
@@ -116,7 +115,7 @@ def repeated_windows(runs: list[bytes]) -> list[np.ndarray]:
     for depth in range(0, SHALLOW, 8):
         suffixes, group = _split(suffixes, group, eight[suffixes + depth].astype(np.uint64))
     upto, inverses = _prefix_hash(data)
-    for depth, upon in zip(TRIE_DEPTHS, TRIE_DEPTHS[1:]):
+    for depth, upon in zip(DEPTHS, DEPTHS[1:]):
         suffixes, group = _split(suffixes, group, _fingerprints(upto, inverses, suffixes + depth, suffixes + upon))
     marked = np.zeros(len(data) + 1, dtype=bool)
     marked[suffixes] = True
