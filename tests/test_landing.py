@@ -75,6 +75,40 @@ def test_text_files_round_trip(spark):
     assert list(rows[0].asDict())[2:31] == FLIGHT_COLUMNS
 
 
+@pytest.mark.parametrize("first,later", [("1k", "10m"), ("10m", "1k"), ("3k", "700b")])
+def test_no_line_is_lost_when_files_are_cut_differently_later(spark, tmp_path, first, later):
+    paths = {}
+    for name, n in {"a.csv": 700, "b.csv": 3, "c.csv": 0}.items():
+        paths[name] = [f"{name} {i} " + "x" * (i % 40) for i in range(1, n + 1)]
+        (tmp_path / name).write_text("".join(line + "\n" for line in paths[name]))
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, first)
+        lines = landing.read_landing_text(spark, [str(tmp_path / n) for n in paths])
+        spark.conf.set(setting, later)
+        found = sorted((os.path.basename(r["file_name"]), r["line_number"], r["line"]) for r in lines.collect())
+    finally:
+        spark.conf.set(setting, before)
+    assert found == sorted((name, i, line) for name, own in paths.items() for i, line in enumerate(own, 1))
+
+
+def test_patterns_match_whole_names_in_one_scan(spark):
+    names = ["l/2006/p001.csv", "l/2006/p0012.csv", "l/2008/p999.csv", "l/2008/p999xcsv", "l/2008/p999.csv\n"]
+    rows = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "file_name string, times int")
+    patterns = ["l/2006/pNNN.csv", "l/2008/pNNN.csv", "l/2008/pNNN.csv"]
+    found = landing.select_matching_files(rows.drop("times"), patterns)
+    assert sorted(r["file_name"] for r in found.collect()) == [names[0], names[2], names[2]]
+    plan = landing.select_matching_files(spark.read.schema("file_name string").parquet(_stored(rows)), patterns)
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+
+
+def _stored(rows) -> str:
+    path = os.path.join(tempfile.mkdtemp(prefix="names-"), "rows")
+    rows.write.parquet(path)
+    return path
+
+
 def test_incremental_load_never_loads_a_file_twice(spark):
     lines = _lines(spark, {"a.csv": [LAYOUT_HEADER, GOOD], "b.csv": [LAYOUT_HEADER, GOOD, "1,2"]})
     loader = IncrementalLandingLoad(spark, tempfile.mkdtemp(prefix="incr-"))
