@@ -152,7 +152,9 @@ def numeric_correlations(df: DataFrame, columns: list[str] | None = None) -> Dat
     wide = df.agg(*aggs)
     rows = ", ".join(f"'{a}', '{b}', n{i}, c{i}" for i, (a, b) in enumerate(pairs))
     long = wide.selectExpr(f"stack({len(pairs)}, {rows}) AS (col_a, col_b, n, corr)")
-    corr = F.when((F.col("n") >= 2) & ~F.isnan("corr"), F.col("corr"))
+    # Rounding can carry the quotient of proportional columns past 1.
+    within = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("corr")))
+    corr = F.when((F.col("n") >= 2) & F.col("corr").isNotNull() & ~F.isnan("corr"), within)
     return long.select("col_a", "col_b", F.col("n").cast("long").alias("n"), corr.alias("corr"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolag.operators import cleaning, lookups, profiling, reports
+from aerolag.operators import cleaning, derived, lookups, profiling, reports
 from aerolag.sources.tables import read_table
 
 
@@ -131,6 +131,16 @@ def carrier_delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.carrier_delay_propagation(_ontime(spark, data_dir), read_table(spark, data_dir, "planes"))
 
 
+def departure_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How busy and how late an airport was in the hour before every departure."""
+    return derived.departure_congestion(_ontime(spark, data_dir))
+
+
+def delay_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of late legs of one aircraft, traced back to the leg where the delay began."""
+    return derived.delay_cascades(previous_leg_delay(spark, data_dir))
+
+
 def preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """A few raw flight records with all their columns."""
     return profiling.preview(_ontime(spark, data_dir), n)
