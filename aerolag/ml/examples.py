@@ -237,11 +237,16 @@ def one_hot_features(
         if k <= 1:
             parts.append(F.array().cast("array<double>"))
             continue
-        code = F.col(f"{c}__x")
-        parts.append(F.transform(F.sequence(F.lit(0), F.lit(k - 2)), lambda i, code=code: F.when(i == code, 1.0).otherwise(0.0)))
+        parts.append(_indicators(F.col(f"{c}__x"), k - 1))
     return F.concat(*parts)
 
 
+def _indicators(code: Column, n: int) -> Column:
+    """``n`` numbers, 1.0 at the place of ``code`` and 0.0 elsewhere."""
+    # The function takes the place alone: a second argument would be given the index as well.
+    return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda place: F.when(place == code, 1.0).otherwise(0.0))
+
+
 FEATURE_NAMES = FEATURES
 
 

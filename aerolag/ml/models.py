@@ -34,12 +34,9 @@ def _require_rows(df: DataFrame, what: str = "training set") -> None:
         raise ValueError(f"the {what} is empty; nothing to fit")
 
 
-def fit_linear(
-    prepared_train: DataFrame, reg_param: float = 0.0, elastic_net: float = 0.0, label: str = LABEL
-) -> LinearRegressionModel:
+def linear_estimator(reg_param: float = 0.0, elastic_net: float = 0.0, label: str = LABEL) -> LinearRegression:
     """Least squares with an intercept; a penalty when ``reg_param`` > 0 (features standardised)."""
-    _require_rows(prepared_train)
-    lr = LinearRegression(
+    return LinearRegression(
         featuresCol=FEATURES_COL,
         labelCol=label,
         predictionCol=PREDICTION,
@@ -50,7 +47,29 @@ def fit_linear(
         solver="auto",
         maxIter=100,
     )
-    return lr.fit(prepared_train.withColumn(label, F.col(label).cast("double")))
+
+
+def forest_estimator(num_trees: int = 20, max_depth: int = 5, seed: int = 42, label: str = LABEL) -> RandomForestRegressor:
+    return RandomForestRegressor(
+        featuresCol=FEATURES_COL, labelCol=label, predictionCol=PREDICTION,
+        numTrees=num_trees, maxDepth=max_depth, seed=seed,
+    )
+
+
+def gbt_estimator(
+    rounds: int = 20, max_depth: int = 5, step_size: float = 0.1, seed: int = 42, label: str = LABEL
+) -> GBTRegressor:
+    return GBTRegressor(
+        featuresCol=FEATURES_COL, labelCol=label, predictionCol=PREDICTION, lossType="squared",
+        maxIter=rounds, maxDepth=max_depth, stepSize=step_size, seed=seed,
+    )
+
+
+def fit_linear(
+    prepared_train: DataFrame, reg_param: float = 0.0, elastic_net: float = 0.0, label: str = LABEL
+) -> LinearRegressionModel:
+    _require_rows(prepared_train)
+    return linear_estimator(reg_param, elastic_net, label).fit(prepared_train.withColumn(label, F.col(label).cast("double")))
 
 
 def in_fixed_order(examples: DataFrame, rows_per_partition: int = 250_000) -> DataFrame:
@@ -68,10 +87,7 @@ def fit_random_forest(
     prepared_train: DataFrame, num_trees: int = 20, max_depth: int = 5, seed: int = 42, label: str = LABEL
 ) -> RandomForestRegressionModel:
     _require_rows(prepared_train)
-    rf = RandomForestRegressor(
-        featuresCol=FEATURES_COL, labelCol=label, predictionCol=PREDICTION,
-        numTrees=num_trees, maxDepth=max_depth, seed=seed,
-    )
+    rf = forest_estimator(num_trees, max_depth, seed, label)
     return rf.fit(in_fixed_order(prepared_train.withColumn(label, F.col(label).cast("double"))))
 
 
@@ -80,10 +96,7 @@ def fit_gbt(
     label: str = LABEL,
 ) -> GBTRegressionModel:
     _require_rows(prepared_train)
-    gbt = GBTRegressor(
-        featuresCol=FEATURES_COL, labelCol=label, predictionCol=PREDICTION, lossType="squared",
-        maxIter=rounds, maxDepth=max_depth, stepSize=step_size, seed=seed,
-    )
+    gbt = gbt_estimator(rounds, max_depth, step_size, seed, label)
     return gbt.fit(in_fixed_order(prepared_train.withColumn(label, F.col(label).cast("double"))))
 
 

@@ -317,7 +317,7 @@ def cv_grid_search(spark: SparkSession, data_dir: str, folds: int = 5, seed: int
     cleaned = cleaned_history(spark, data_dir)
     prepared, train, test, _ = _prepared_sides(cleaned, ex.DEFAULT_WEIGHTS, ex.DEFAULT_SEED)
     try:
-        train_f = _with_folds(train, folds, seed)
+        train_f = with_folds(train, folds, seed)
         lr = LinearRegression(featuresCol=ex.FEATURES_COL, labelCol=LABEL, standardization=True, maxIter=100)
         grid = ParamGridBuilder().addGrid(lr.regParam, REG_PARAMS).addGrid(lr.elasticNetParam, ELASTIC_NETS).build()
         evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="rmse")
@@ -338,7 +338,7 @@ def cv_grid_search(spark: SparkSession, data_dir: str, folds: int = 5, seed: int
     return spark.createDataFrame(rows, "reg_param double, elastic_net double, mean_rmse double, chosen boolean, test_rmse double")
 
 
-def _with_folds(df: DataFrame, folds: int, seed: int) -> DataFrame:
+def with_folds(df: DataFrame, folds: int, seed: int) -> DataFrame:
     """Repeatable fold numbers for prepared rows, hashed from the features and label."""
     from pyspark.ml.functions import vector_to_array
 

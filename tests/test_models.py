@@ -110,6 +110,16 @@ def test_one_hot_width_is_constant(spark, small_dir):
     assert len(widths) == 1
 
 
+def test_indicators_stand_at_the_code_of_each_value(spark):
+    rows = spark.createDataFrame([(1, "b"), (2, "b"), (3, "a"), (4, "c"), (5, "c"), (6, "c")], "n int, c string")
+    prep = ex.fit_preparation(rows, ["n"], ["c"])
+    odd = rows.unionByName(spark.createDataFrame([(7, "new"), (8, None)], "n int, c string"))
+    prepared = prep.transform(odd)
+    found = {r["n"]: r["f"] for r in prepared.select("n", ex.one_hot_features(prepared, prep, ["n"], ["c"]).alias("f")).collect()}
+    places = {"c": [1.0, 0.0], "b": [0.0, 1.0]}
+    assert found == {r["n"]: [float(r["n"]), *places.get(r["c"], [0.0, 0.0])] for r in odd.collect()}
+
+
 def test_a_feature_without_values_is_left_out(spark, small_dir, capsys):
     history = spark.read.parquet(os.path.join(small_dir, "ontime.parquet")).withColumn("Distance", F.lit(None).cast("int"))
     rows = ex.fit_rows(cleaning.clean_flights(history, drop_dep_time=True))
