@@ -11,8 +11,10 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
-# Pieces remembered by one Python worker; the memory is emptied when it is full.
-REMEMBERED = 400_000
+# Bytes of pieces and ids that one Python worker remembers, with what Python adds to each;
+# the memory is emptied when it is full.
+REMEMBERED_BYTES = 32_000_000
+OVERHEAD = 170
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -25,7 +27,8 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
 
 
 def plain_tokenizer(content: str) -> Tokenizer:
-    """The tokenizer without truncation and padding."""
+    """The tokenizer without truncation and padding, working in one thread: a Spark task has one core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -40,21 +43,22 @@ class PieceEncoder:
         self.encode_long = encode_long
         self.long_piece = long_piece
         self.known: dict = {}
+        self.known_bytes = 0
 
     def encode(self, texts_pieces: list[list]) -> list[bytes]:
         """Ids of each text, given as its list of pieces (all str or all bytes)."""
-        new = set().union(*texts_pieces).difference(self.known) if texts_pieces else set()
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = set().union(*texts_pieces)
-        self._learn(list(new))
-        known = self.known.__getitem__
-        return [b"".join(map(known, pieces)) for pieces in texts_pieces]
+        new = list(set().union(*texts_pieces).difference(self.known))
+        self._learn(new)
+        found = [b"".join(map(self.known.__getitem__, pieces)) for pieces in texts_pieces]
+        self.known_bytes += sum(OVERHEAD + len(p) + len(self.known[p]) for p in new)
+        if self.known_bytes > REMEMBERED_BYTES:
+            self.known, self.known_bytes = {}, 0
+        return found
 
     def _learn(self, pieces: list) -> None:
         short = [p for p in pieces if not self.long_piece or len(p) <= self.long_piece]
-        for at in range(0, len(short), 20_000):
-            some = short[at : at + 20_000]
+        for at in range(0, len(short), 4_000):
+            some = short[at : at + 4_000]
             texts = [p.decode("utf-8", "replace") if isinstance(p, bytes) else p for p in some]
             for piece, found in zip(some, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
                 self.known[piece] = np.array(found.ids, dtype="<u4").tobytes()

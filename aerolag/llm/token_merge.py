@@ -13,7 +13,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,6 +29,8 @@ LEAF = 2_048
 # Tokens in a row that a window and a half must share to agree.
 AGREED = 3
 FIRST_WINDOW = 64
+# Bytes of texts that are encoded together.
+TOGETHER_BYTES = 1_000_000
 
 Token = tuple[int, int, int]  # start and end character, id
 
@@ -85,24 +88,44 @@ def _agreement(half: list[Token], window: list[Token], place: dict, order: range
     return None
 
 
+class TextCoder:
+    """Encodes texts and decodes ids with one tokenizer, as a Python worker holds it."""
+
+    def __init__(self, tokenizer: str):
+        self.tokenizer = own = plain_tokenizer(tokenizer)
+        self.encoder = PieceEncoder(own, lambda run: encode_long_run(own, run), LONG_RUN)
+        # Without a decoder the library puts one blank between tokens.
+        self.names = None if own.decoder else [own.id_to_token(i) or "" for i in range(max(own.get_vocab(with_added_tokens=True).values()) + 1)]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        # Bytes split at ASCII white space alone, which every split pattern honours.
+        return self.encoder.encode([t.encode("utf-8", "replace").split() if t else [] for t in texts])
+
+    def decode(self, ids: bytes) -> str:
+        numbers = np.frombuffer(ids, "<u4").tolist()
+        return " ".join(map(self.names.__getitem__, numbers)) if self.names else self.tokenizer.decode(numbers, skip_special_tokens=False)
+
+
+def _runs(column: pa.Array, most: int) -> Iterator[list]:
+    """Values of a column in runs of about ``most`` bytes. Results are handed on run by run,
+    so that a worker never holds those of a whole batch of long texts."""
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_pylist()
+    return (column[some].to_pylist() for some in runs(sizes, most))
+
+
 def encode_texts(docs: DataFrame, tokenizer: str, text: Column) -> DataFrame:
     """All rows of ``docs`` with ``ids``: little-endian unsigned 32-bit integers.
 
     ``tokenizer`` is the content of a tokenizer file whose split pattern drops white
-    space. Null, empty and blank texts give no ids.
+    space. Null, empty and blank texts give no ids. A column ``ids`` is replaced.
     """
 
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = plain_tokenizer(tokenizer)
-        encoder = PieceEncoder(own, lambda run: encode_long_run(own, run), LONG_RUN)
-        for texts in batches:
-            ids: list[bytes] = []
-            whole = texts.tolist()
-            for some in runs([len(t) if t else 0 for t in whole], 2_000_000):
-                # Bytes split at ASCII white space alone, which every split pattern honours.
-                ids += encoder.encode([t.encode("utf-8", "replace").split() if t else [] for t in whole[some]])
-            yield pd.Series(ids, dtype=object)
+    @F.arrow_udf("binary")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = TextCoder(tokenizer)
+        for batch in batches:
+            for texts in _runs(batch, TOGETHER_BYTES):
+                yield pa.array(coder.encode(texts), pa.binary())
 
     return docs.withColumn("ids", encoded(text))
 
@@ -110,23 +133,39 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: Column) -> DataFrame:
 def decode_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
     """All rows of ``docs`` with ``decoded``, the text of their ``ids``, special tokens included."""
 
-    @F.pandas_udf("string")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = plain_tokenizer(tokenizer)
-        # Without a decoder the library puts one blank between tokens.
-        names = None if own.decoder else [own.id_to_token(i) or "" for i in range(max(own.get_vocab(with_added_tokens=True).values()) + 1)]
-        for column in batches:
-            lists = (np.frombuffer(ids, "<u4").tolist() for ids in column)
-            yield pd.Series([" ".join(map(names.__getitem__, ids)) if names else own.decode(ids, skip_special_tokens=False) for ids in lists], dtype=object)
+    @F.arrow_udf("string")
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = TextCoder(tokenizer)
+        for batch in batches:
+            for ids in _runs(batch, TOGETHER_BYTES):
+                yield pa.array(map(coder.decode, ids), pa.string())
 
     return docs.withColumn("decoded", decoded("ids"))
 
 
+def encoded_and_decoded(tokenizer: str, text: Column) -> Column:
+    """A struct of ``ids`` and ``decoded``, as ``encode_texts`` and ``decode_ids`` give them.
+
+    Both are made by the same worker, so that each task holds one tokenizer.
+    """
+
+    @F.arrow_udf("ids binary, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = TextCoder(tokenizer)
+        for batch in batches:
+            for texts in _runs(batch, TOGETHER_BYTES):
+                ids = coder.encode(texts)
+                columns = [pa.array(ids, pa.binary()), pa.array(map(coder.decode, ids), pa.string())]
+                yield pa.StructArray.from_arrays(columns, names=["ids", "decoded"])
+
+    return both(text)
+
+
 def documents_encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of ids and decoded text for every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     tokenizer = tokenizer_json(TOKENIZER_FILE)
-    both = decode_ids(encode_texts(docs, tokenizer, F.col("text")).drop("text"), tokenizer)
+    both = docs.select("doc_id", encoded_and_decoded(tokenizer, F.col("text")).alias("both")).select("doc_id", "both.*")
     return both.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
