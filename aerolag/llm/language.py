@@ -10,6 +10,7 @@ that digits, markup and punctuation say nothing about a language.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -231,28 +232,42 @@ def shortened(texts: list[str], chars: int, seed: int = 5) -> list[str]:
     return [t[at : at + piece] for t, at in zip(texts, starts)]
 
 
-def learn_languages(examples: pd.DataFrame, order: int = ORDER) -> LanguageIdentifier:
-    """Fit one model per value of ``lang`` on ``text``, both non-null.
+def learn_language(texts: list[str], order: int = ORDER) -> CharacterModel | None:
+    """Fit a model on the texts of one language; None if they hold no letter.
 
-    Three quarters of a language's texts give the model, the rest shows what its own
-    texts cost.
+    Three quarters of the texts give the model, the rest shows what its own texts cost.
     """
-    table, models, languages = letter_codes(), [], []
-    for language, rows in examples.sort_values(["lang", "text"]).groupby("lang"):
-        texts = rows.text.tolist()
-        held = texts[::4] if len(texts) >= 8 else texts
-        rest = [t for i, t in enumerate(texts) if i % 4] if len(texts) >= 8 else texts
-        model = fit_model(*as_codes(shortened(rest, CHARS_PER_LANGUAGE), table), order)
-        costs, letters = _Costs(LanguageIdentifier([language], [model], order)).per_character(held)
-        own = costs[letters > 0, 0]
-        if not len(own):  # no letters to learn from
-            continue
-        model.mean = float(np.median(own))
-        model.text_spread = float(max(np.std(own), 0.05))
-        model.char_spread = 1.5
-        languages.append(language)
-        models.append(model)
-    return LanguageIdentifier(languages, models, order)
+    texts, table = sorted(texts), letter_codes()
+    held = texts[::4] if len(texts) >= 8 else texts
+    rest = [t for i, t in enumerate(texts) if i % 4] if len(texts) >= 8 else texts
+    model = fit_model(*as_codes(shortened(rest, CHARS_PER_LANGUAGE), table), order)
+    scorer = _Costs(LanguageIdentifier([""], [model], order))
+    own = []
+    for at in _groups(pd.Series(held)):
+        costs, letters = scorer.per_character(held[at])
+        own.append(costs[letters > 0, 0])
+    own = np.concatenate(own)
+    if not len(own):
+        return None
+    model.mean = float(np.median(own))
+    model.text_spread = float(max(np.std(own), 0.05))
+    model.char_spread = 1.5
+    return model
+
+
+def learn_languages(examples: DataFrame, order: int = ORDER) -> LanguageIdentifier:
+    """Fit one model per value of ``lang`` on ``text``, both non-null, each in a task of its own.
+
+    Only finished models come back: about 2 MB for each language.
+    """
+
+    def learned(rows: pd.DataFrame) -> pd.DataFrame:
+        model = learn_language(rows.text.tolist(), order)
+        return pd.DataFrame({"lang": rows.lang.iloc[:1], "model": [pickle.dumps(vars(model)) if model else None]})
+
+    found = examples.select("lang", "text").groupBy("lang").applyInPandas(learned, "lang string, model binary").where("model is not null").collect()
+    found.sort(key=lambda r: r["lang"])
+    return LanguageIdentifier([r["lang"] for r in found], [CharacterModel(**pickle.loads(r["model"])) for r in found], order)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, text: Column) -> DataFrame:
@@ -300,13 +315,13 @@ def _identified(scorer: _Costs | None, texts: list[str | None]) -> pd.DataFrame:
     )
 
 
-def labelled_sample(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, seed: int = 5) -> pd.DataFrame:
+def labelled_sample(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, seed: int = 5) -> DataFrame:
     """At most about ``texts_per_language`` texts of each ``lang``, drawn by hashed id."""
     labelled = docs.where("text is not null and lang is not null")
     counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
     share = F.lit(float(texts_per_language)) / F.col("n")
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_003)) / F.lit(1_000_003.0)
-    return labelled.join(F.broadcast(counts), "lang").where(draw < share).select("lang", F.substring("text", 1, CHARS_PER_LANGUAGE).alias("text")).toPandas()
+    return labelled.join(F.broadcast(counts), "lang").where(draw < share).select("lang", F.substring("text", 1, CHARS_PER_LANGUAGE).alias("text"))
 
 
 def held_out_third(doc_id: Column) -> Column:

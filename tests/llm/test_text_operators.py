@@ -184,11 +184,23 @@ def test_language_models_tell_languages_apart_and_reject(spark):
     assert all(found[i].language.rejected for i in (900, 901, 902, 903))
 
 
+@pytest.mark.parametrize("together", [token_merge.TOGETHER_BYTES, 100])
+def test_encoding_and_decoding_together_keeps_rows_in_place(docs, texts, monkeypatch, together):
+    monkeypatch.setattr(token_merge, "TOGETHER_BYTES", together)
+    content = tokenizer_json(token_merge.TOKENIZER_FILE)
+    own = plain_tokenizer(content)
+    both = docs.select("doc_id", token_merge.encoded_and_decoded(content, F.col("text")).alias("both"))
+    for r in both.collect():
+        ids = own.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
+        assert np.frombuffer(r.both.ids, "<u4").tolist() == ids
+        assert r.both.decoded == own.decode(ids, skip_special_tokens=False)
+
+
 def test_one_long_text_leaves_room_for_all_others(monkeypatch):
     monkeypatch.setattr(language, "CHARS_PER_LANGUAGE", 20_000)
     rng = random.Random(9)
     usual = [sentence(rng, 30) for _ in range(100)]
-    learned = lambda texts: language.learn_languages(pd.DataFrame({"lang": "xx", "text": texts})).models[0]
+    learned = language.learn_language
     assert learned([*usual, "a", "aa", "ab " * 20_000]).mean < 1.2 * learned(usual).mean
 
 
