@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.session import scratch_path
@@ -27,3 +28,18 @@ def packed(docs: DataFrame, **columns) -> DataFrame:
 def unpacked(df: DataFrame) -> DataFrame:
     """The original columns of a packed frame."""
     return df.select("row.*")
+
+
+def written_position(df: DataFrame) -> Column:
+    """A number that rises in the order in which the rows of a Parquet folder were written.
+
+    Spark reads files in any order, but each row knows its file, numbered by the task that
+    wrote it, and its place inside. Rows that don't come from files are taken as they come.
+    """
+    try:
+        df.select("_metadata.row_index")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    name = F.col("_metadata.file_name")
+    task, file = (F.regexp_extract(name, pattern, 1).cast("long") for pattern in (r"^part-(\d+)", r"-c(\d+)"))
+    return F.shiftleft(task * 1000 + file, 32) + F.col("_metadata.row_index")
