@@ -14,8 +14,8 @@ from aerolag.llm.language import with_languages
 from aerolag.llm.mixing import mix_sources, mixed_rows, word_count
 from aerolag.llm.repeated_text import whole_characters, without_repeats
 from aerolag.llm.shingle_join import document_groups, row_key
-from aerolag.llm.staging import packed, staged, unpacked
-from aerolag.llm.token_merge import TOKENIZER_FILE, decode_ids, encode_texts
+from aerolag.llm.staging import packed, staged, unpacked, written_position
+from aerolag.llm.token_merge import TOKENIZER_FILE, encoded_and_decoded
 from aerolag.llm.piece_encoder import tokenizer_json
 from aerolag.sources.tables import read_table
 
@@ -49,15 +49,23 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Interleave the sources by weight; small sources repeat, large ones are cut short."""
+    """Interleave the sources by weight; small sources repeat, large ones are cut short.
+
+    The rows are sorted, so that files and rows in them are written in the order of the mix.
+    """
     return mixed_rows(mix_sources(docs, word_count(F.col("text"))))
 
 
 def encode_for_training(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document of the mix, and the text they decode to."""
-    tokenizer = tokenizer_json(TOKENIZER_FILE)
-    rows = decode_ids(encode_texts(docs.select("doc_id", "source", "text"), tokenizer, F.col("text")).drop("text"), tokenizer)
-    return rows.select("doc_id", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "decoded")
+    """Token ids of every document of the mix, and the text they decode to.
+
+    ``position`` rises in the order in which the mix was written; order by it to train in
+    that order.
+    """
+    both = encoded_and_decoded(tokenizer_json(TOKENIZER_FILE), F.col("text")).alias("both")
+    rows = docs.select(written_position(docs).alias("position"), "doc_id", "source", both)
+    n_tokens = (F.octet_length("both.ids") / 4).cast("long").alias("n_tokens")
+    return rows.select("position", "doc_id", "source", n_tokens, "both.ids", "both.decoded")
 
 
 STAGES = [
