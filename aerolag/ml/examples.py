@@ -83,12 +83,6 @@ def split_sides(
     return df.withColumn(side_col, side)
 
 
-def fold_of(df: DataFrame, k: int = 5, seed: int = DEFAULT_SEED, key: list[str] | None = None) -> Column:
-    """A repeatable fold number in ``[0, k)`` for every row."""
-    del df
-    return (hash_unit(key or SPLIT_KEY, seed) % k).cast("int")
-
-
 def category_dictionaries(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per column and value: its count and its code, ranked by falling count, ties by code point.
 

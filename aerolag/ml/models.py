@@ -9,8 +9,10 @@ global aggregates over scored rows.
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -20,7 +22,7 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.layout import LABEL
@@ -165,9 +167,33 @@ class DelayModel:
         return self.pipeline.transform(df)
 
     def save(self, path: str) -> None:
-        self.pipeline.write().overwrite().save(path)
+        """Save to a new folder; one that exists is left as it is and raises an error."""
+        self.pipeline.write().save(path)
 
 
 def load_pipeline(path: str) -> PipelineModel:
     """Load a saved delay pipeline; scoring with it never refits."""
     return PipelineModel.load(path)
+
+
+def publish(spark: SparkSession, model: DelayModel, folder: str) -> str:
+    """Save ``model`` as the newest version in ``folder``; earlier versions stay.
+
+    A version counts once it is entered in the list of versions, after it was saved, so that
+    readers never meet half a model.
+    """
+    path = f"{folder}/{uuid.uuid4().hex}"
+    model.save(path)
+    entry = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("published_at"))
+    entry.write.mode("append").parquet(f"{folder}/versions")
+    return path
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """Path of the version published last, None if there is none."""
+    try:
+        versions = spark.read.schema("path string, published_at timestamp").parquet(f"{folder}/versions")
+    except AnalysisException:  # the folder doesn't exist yet
+        return None
+    newest = versions.orderBy(F.desc("published_at")).first()
+    return newest["path"] if newest else None

@@ -87,13 +87,13 @@ def merge_feed_into_table(
 
     The table may be the history (29 columns) or an earlier merge output (with
     ``source``); its distinct flight rows are merged, so merging the same feed
-    again writes the same rows. The output is partitioned by year and month.
+    again gives the same rows. ``out_path`` must be new. The output is partitioned by year and month.
     """
     target = spark.read.parquet(table_path).select(*FLIGHT_COLUMNS).distinct()
     merged = merge_feed_into_flights(target, current)
     partition_cols = partition_cols or ["Year", "Month"]
     together = merged.hint("rebalance", *[F.col(c) for c in partition_cols])
-    together.write.mode("overwrite").partitionBy(*partition_cols).parquet(out_path)
+    together.write.partitionBy(*partition_cols).parquet(out_path)
 
 
 def read_merged_table(spark, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -301,6 +301,9 @@ def regularized_regression_grid(spark: SparkSession, data_dir: str) -> DataFrame
     try:
         for reg in REG_PARAMS:
             for en in ELASTIC_NETS:
+                if reg == 0 and results:  # without a penalty its mix means nothing
+                    results.append((reg, en, *results[0][2:]))
+                    continue
                 model = md.fit_linear(train, reg, en)
                 m = md.regression_metrics(model.transform(test))
                 nonzero = int(sum(1 for c in model.coefficients.toArray() if c != 0.0))
@@ -319,14 +322,18 @@ def cv_grid_search(spark: SparkSession, data_dir: str, folds: int = 5, seed: int
     try:
         train_f = with_folds(train, folds, seed)
         lr = LinearRegression(featuresCol=ex.FEATURES_COL, labelCol=LABEL, standardization=True, maxIter=100)
-        grid = ParamGridBuilder().addGrid(lr.regParam, REG_PARAMS).addGrid(lr.elasticNetParam, ELASTIC_NETS).build()
+        params = [(reg, en) for reg in REG_PARAMS for en in ELASTIC_NETS]
+        # Without a penalty its mix means nothing, so one fit stands for all mixes.
+        stands_for = {(reg, en): (reg, en if reg else ELASTIC_NETS[0]) for reg, en in params}
+        fitted = sorted(set(stands_for.values()))
+        grid = [{lr.regParam: reg, lr.elasticNetParam: en} for reg, en in fitted]
         evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="rmse")
         cv = CrossValidator(
             estimator=lr, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, foldCol="fold", parallelism=4
         )
         cv_model = cv.fit(train_f)
-        params = [(m[lr.regParam], m[lr.elasticNetParam]) for m in grid]
-        means = list(cv_model.avgMetrics)
+        errors = dict(zip(fitted, cv_model.avgMetrics))
+        means = [errors[stands_for[p]] for p in params]
         chosen = _pick([(p[0], p[1], means[i]) for i, p in enumerate(params)])
         best = md.fit_linear(train, params[chosen][0], params[chosen][1])
         test_rmse = md.regression_metrics(best.transform(test)).rmse

@@ -35,13 +35,13 @@ def accepted_rows(lines: DataFrame) -> DataFrame:
 
 
 def load_landing_files(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write the typed table (partitioned by Year) and the quarantine; a rerun replaces both.
+    """Write the typed table (partitioned by Year) and the quarantine, both to new folders.
 
     Rows are written by the tasks that parsed them, without a shuffle: landing
     files hold one year each, so a task writes to few partitions.
     """
-    accepted_rows(lines).write.mode("overwrite").partitionBy("Year").parquet(table_path)
-    quarantine_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+    accepted_rows(lines).write.partitionBy("Year").parquet(table_path)
+    quarantine_lines(lines).write.parquet(quarantine_path)
 
 
 def read_loaded_table(spark: SparkSession, table_path: str) -> DataFrame:

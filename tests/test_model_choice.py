@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
@@ -12,6 +13,7 @@ from aerolag.layout import FEATURES, LABEL
 from aerolag.ml import models as md
 from aerolag.ml.encodings import with_mean_delays
 from aerolag.ml.importance import shuffled_errors
+from aerolag.ml.selection import drop_one_by_one, product_sums, rmse_of
 from aerolag.plans import choice_jobs, model_jobs
 
 
@@ -83,3 +85,43 @@ def test_nine_in_ten_delays_lie_in_their_range(spark, mid_dir):
     rows = choice_jobs.predict_delay_ranges(spark, mid_dir).toPandas()
     assert abs((rows.ArrDelay < rows.lower).mean() - 0.05) < 0.03 and abs((rows.ArrDelay > rows.upper).mean() - 0.05) < 0.03
     assert (rows.upper - rows.lower).std() < 1e-9
+
+
+def test_dropped_variables_and_their_errors(spark, small_dir, plain_error, capsys):
+    rows = choice_jobs.select_variables(spark, small_dir, folds=3).collect()
+    assert "selected variables: " in capsys.readouterr().out
+    assert [r["n_features"] for r in rows] == list(range(13, 0, -1))
+    dropped = [r["dropped"] for r in rows]
+    assert dropped[0] is None and len(set(dropped)) == 13 and "DepDelay" not in dropped
+    (best,) = [r for r in rows if r["chosen"]]
+    assert best["mean_rmse"] == min(r["mean_rmse"] for r in rows)
+    assert all((r["test_rmse"] is None) != r["chosen"] for r in rows)
+
+
+def test_errors_from_sums_equal_fitted_models(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(300, 3)) * [1, 1000, 1] + [0, 1e6, 5]
+    y = x @ [2, 0.01, -1] + rng.normal(size=300)
+    rows = spark.createDataFrame([(Vectors.dense(v.tolist()), float(t), i % 3) for i, (v, t) in enumerate(zip(x, y))], ["features", LABEL, "fold"])
+    sums = product_sums(rows, 3, "fold")
+    fitted = md.fit_linear(rows.where("fold > 0"))
+    assert rmse_of([0, 1, 2], sums[1] + sums[2], sums[0]) == pytest.approx(md.regression_metrics(fitted.transform(rows.where("fold = 0"))).rmse)
+    assert [s.dropped for s in drop_one_by_one(list(sums.values()), 3)][0] is None
+
+
+def test_a_refreshed_model_is_published_only_if_better(spark, small_dir):
+    folder = os.path.join(tempfile.mkdtemp(prefix="published-"), "models")
+    current, refreshed = choice_jobs.refresh_delay_model(spark, small_dir, folder).collect()
+    assert (current["model"], refreshed["model"]) == ("current", "refreshed") and current["n_test"] == refreshed["n_test"] > 0
+    assert current["chosen"] != refreshed["chosen"] and refreshed["chosen"] == (refreshed["rmse"] < current["rmse"])
+    assert spark.read.parquet(f"{folder}/versions").count() == 1 + refreshed["chosen"]
+    assert md.load_pipeline(md.latest_version(spark, folder)).stages
+
+
+def test_without_feed_messages_the_model_stays(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="no-feed-")
+    for name in ("ontime", "ontime_feed"):
+        table = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
+        (table.limit(0) if name == "ontime_feed" else table).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    current, refreshed = choice_jobs.refresh_delay_model(spark, folder).collect()
+    assert current["chosen"] and not refreshed["chosen"] and current["rmse"] == pytest.approx(refreshed["rmse"])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolag.layout import FLIGHT_COLUMNS
-from aerolag.plans import landing_jobs, model_jobs
+from aerolag.plans import landing_jobs, model_jobs, report_jobs
 
 
 def test_errors_by_group_add_up_to_the_test_error(spark, small_dir):
@@ -64,6 +64,27 @@ def test_penalty_grid_chooses_the_lowest_error(spark, small_dir):
     assert chosen["rmse"] == min(r["rmse"] for r in rows)
 
 
+def test_cross_validated_grid_chooses_and_tests_one_setting(spark, small_dir):
+    rows = model_jobs.cv_grid_search(spark, small_dir, folds=2).collect()
+    assert [(r["reg_param"], r["elastic_net"]) for r in rows] == [(a, b) for a in model_jobs.REG_PARAMS for b in model_jobs.ELASTIC_NETS]
+    (chosen,) = [r for r in rows if r["chosen"]]
+    assert chosen["mean_rmse"] == min(r["mean_rmse"] for r in rows)
+    assert all((r["test_rmse"] is None) != r["chosen"] for r in rows)
+    assert len({r["mean_rmse"] for r in rows if r["reg_param"] == 0}) == 1
+
+
+def test_quantiles_lie_within_their_rank_error(spark, small_dir):
+    delays = report_jobs.distinct_history(spark, small_dir).where("ArrDelay is not null").select("UniqueCarrier", "ArrDelay").toPandas()
+    rows = report_jobs.delay_quantiles_by_carrier(spark, small_dir).collect()
+    names = [c for c in rows[0].asDict() if c.startswith("p")]
+    assert len(names) == 3
+    for r in rows:
+        own = delays.ArrDelay[delays.UniqueCarrier == r["UniqueCarrier"]]
+        for name, share in zip(names, (0.5, 0.9, 0.99)):
+            if len(own):
+                assert (own < r[name]).mean() - 0.01 <= share <= (own <= r[name]).mean() + 0.01
+
+
 def test_folds_cover_every_row_once(spark, small_dir):
     rows = model_jobs.cross_validated_regression(spark, small_dir).collect()
     folds, (summary,) = [r for r in rows if r["fold"] is not None], [r for r in rows if r["fold"] is None]
