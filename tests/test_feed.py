@@ -42,8 +42,8 @@ def test_merge_twice_gives_the_same_table(spark, small_dir):
     from aerolag.plans import feed_jobs
 
     current = feed_jobs.latest_flight_status(spark, small_dir)
-    first = tempfile.mkdtemp(prefix="merge1-")
-    second = tempfile.mkdtemp(prefix="merge2-")
+    first = os.path.join(tempfile.mkdtemp(prefix="merge1-"), "flights")
+    second = os.path.join(tempfile.mkdtemp(prefix="merge2-"), "flights")
     feed.merge_feed_into_table(spark, os.path.join(small_dir, "ontime.parquet"), current, first)
     feed.merge_feed_into_table(spark, first, current, second)
     a = feed.read_merged_table(spark, first)
