@@ -9,5 +9,5 @@ import sys
 from pyspark import cloudpickle
 
 # Functions that run in Python workers travel with the job, so executors need PySpark,
-# pandas, pyarrow, numpy and tokenizers, but not this package.
+# pandas, pyarrow, numpy, tokenizers and sentencepiece, but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
