@@ -7,11 +7,12 @@ are left behind the place where it meets (positional filter), or when those fall
 different hash ranges (suffix filter). What remains is compared in full, once.
 
 Texts with equal sets are one class from the start. In a large group of near copies each
-text is first compared with one other for each shingle. Only sets that this leaves in
-different groups meet again, and then a sketch of each whole set, an exact bound on how
-much two sets can share, drops most pairs that fall just short of the similarity. Each set
-is compared with its closest one by sketch first, and with others only where that leaves
-them in different groups.
+text is first compared with one other for each shingle. Sets that this leaves in different
+groups meet a few others for each shingle, different ones each time, and are compared with
+the closest of those, until that links hardly any more. What is still in different groups then
+meets in all pairs. A
+sketch of each whole set, an exact bound on how much two sets can share, drops most pairs
+that fall just short of the similarity.
 """
 
 from __future__ import annotations
@@ -40,6 +41,10 @@ HOT_SHINGLE = 20_000
 # number of shingles with it. Two sets differ in at least as many shingles as sketch bits.
 SKETCH_WORDS = 16
 SKETCH = [f"sketch_{i}" for i in range(SKETCH_WORDS)]
+# Sets of other groups that a set meets at each shingle before all of them meet.
+MET_AT_ONCE = 3
+# That goes on until a meeting links no more than this share of the sets left apart.
+FEW_LINKS = 0.01
 # A suffix is described by its size in four hash ranges, 15 bits each; longer ones aren't.
 RANGE_BITS, RANGES = 15, 4
 
@@ -183,18 +188,20 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "text_a", "text_b").mapInPandas(check, "a long, b long")
 
 
-def _with_one_of_each_shingle(rows: DataFrame, similarity: int) -> DataFrame:
-    """Candidate pairs of every set with one set for each shingle."""
-    one = rows.groupBy("shingle").agg(F.min_by(F.struct("set_key", "n", "at", "rest"), F.xxhash64("set_key")).alias("one"))
-    return _candidates(rows, one.select("shingle", "one.*"), similarity, F.col("a.set_key") != F.col("b.set_key"), F.lit(0))
+def _some_of_each_shingle(rows: DataFrame, *orders: Column) -> DataFrame:
+    """For each shingle the rows that come first by each of ``orders``."""
+    row = F.struct(*[c for c in rows.columns if c != "shingle"])
+    first = rows.groupBy("shingle").agg(F.array_distinct(F.array(*[F.min_by(row, order) for order in orders])).alias("first"))
+    return first.select("shingle", F.explode("first").alias("one")).select("shingle", "one.*")
 
 
-def _still_apart(met: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
-    """Rows of shingles whose sets the links leave in different groups, with sketches."""
+def _left_apart(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Those of ``rows`` whose shingle occurs in sets that the links leave in different
+    groups, with the ``group_key`` of each set."""
     groups = connected_components(links).withColumnsRenamed({"node": "set_key", "component": "group"})
-    grouped = staged(met.join(groups, "set_key", "left").withColumn("group_key", F.coalesce("group", "set_key")).drop("group"), "grouped")
-    mixed_up = grouped.groupBy("shingle").agg(F.min("group_key").alias("low"), F.max("group_key").alias("high")).where("low < high")
-    return staged(grouped.join(mixed_up.select("shingle"), "shingle").join(_sketches(texts), "set_key"), "apart")
+    grouped = staged(rows.join(groups, "set_key", "left").withColumn("group_key", F.coalesce("group", "set_key")).drop("group"), "grouped")
+    several = grouped.groupBy("shingle").agg(F.min("group_key").alias("low"), F.max("group_key").alias("high")).where("low < high")
+    return grouped.join(several.select("shingle"), "shingle")
 
 
 def _closest(candidates: DataFrame) -> DataFrame:
@@ -204,12 +211,31 @@ def _closest(candidates: DataFrame) -> DataFrame:
     return nearest.select(F.least("one", "nearest.other").alias("a"), F.greatest("one", "nearest.other").alias("b")).distinct()
 
 
-def _between_groups(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """Those of ``pairs`` whose sets the links leave in different groups."""
-    groups = staged(connected_components(links), "groups")
-    of = lambda side: groups.toDF(side, f"group_{side}")
-    apart = F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
-    return pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where(apart).select("a", "b")
+def _similar_sets(met: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
+    """Links that connect all sets which any chain of similar sets connects.
+
+    The first meetings grow with the number of rows, whatever the size of a group: each set
+    meets one other for each of its shingles. Only sets that these leave in different groups
+    meet in all pairs.
+    """
+    one = _some_of_each_shingle(met, F.xxhash64("set_key"))
+    pairs = _candidates(met, one, similarity, F.col("a.set_key") != F.col("b.set_key"), F.lit(0))
+    links = staged(_verified(pairs, texts, similarity), "links")
+    apart = staged(_left_apart(met, links).join(_sketches(texts), "set_key"), "apart")
+    seed = 0
+    while True:  # now other sets for every shingle, so that a set meets many of a large group
+        some = _some_of_each_shingle(apart, *[F.xxhash64("set_key", "shingle", F.lit(seed + i)) for i in range(MET_AT_ONCE)])
+        seed += MET_AT_ONCE
+        pairs = _candidates(apart, some, similarity, F.col("a.group_key") != F.col("b.group_key"), _differing())
+        found = staged(_verified(_closest(pairs), texts, similarity), "links")
+        n_found = found.count()
+        if n_found:
+            links = links.union(found)
+            apart = staged(_left_apart(apart.drop("group_key"), links), "apart")
+        if n_found <= FEW_LINKS * apart.select("set_key").distinct().count():
+            break
+    pairs = _candidates(apart, apart, similarity, F.col("a.group_key") < F.col("b.group_key"), _differing())
+    return links.union(staged(_verified(pairs, texts, similarity), "links"))
 
 
 def document_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -245,14 +271,7 @@ def document_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     keyed = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("row_key"), "text")
     texts = staged(keyed.join(broadcast_if_small(staged(wanted, "wanted")), "row_key").dropDuplicates(["set_key"]).select("set_key", "text"), "met-texts")
 
-    links = staged(_verified(_with_one_of_each_shingle(met, similarity), texts, similarity), "links")
-    apart = _still_apart(met, links, texts)
-    candidates = staged(_candidates(apart, apart, similarity, F.col("a.group_key") < F.col("b.group_key"), _differing()), "candidates")
-    closest = staged(_closest(candidates), "closest")
-    links = links.union(staged(_verified(closest, texts, similarity), "links"))
-    others = _between_groups(candidates.join(closest, ["a", "b"], "left_anti"), links)
-    links = links.union(staged(_verified(others, texts, similarity), "links"))
-
+    links = _similar_sets(met, texts, similarity)
     linked = staged(connected_components(links).toDF("set_key", "group_key").join(classes.select("set_key", "class_id"), "set_key"), "linked-sets")
     smallest = staged(linked.groupBy("group_key").agg(F.min("class_id").alias("smallest_id")), "smallest-ids")
     of_sets = linked.select("set_key", "group_key").join(broadcast_if_small(smallest), "group_key")

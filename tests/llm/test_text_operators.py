@@ -61,6 +61,28 @@ def test_similar_documents_equal_brute_force(docs, texts, monkeypatch, hot_shing
     assert [found[i].component_id for i in range(len(texts))] == smallest
 
 
+def test_a_large_group_of_loosely_similar_texts_stays_whole(spark):
+    """Each text is near some of the group only, so that one meeting can't join them all."""
+    rng = random.Random(21)
+    words = sentence(rng, 120).split()
+    rows = []
+    for i in range(160):
+        own = list(words)
+        for at in rng.sample(range(120), 2 + i % 3):
+            own[at] = f"other{rng.randrange(10**6)}"
+        rows.append((i, " ".join(own), None, None))
+    sets, smallest = [shingles(r[1]) for r in rows], list(range(len(rows)))
+    near = [[j for j, b in enumerate(sets) if 100 * len(a & b) >= 75 * len(a | b)] for a in sets]
+    changed = True
+    while changed:
+        before = list(smallest)
+        smallest = [min(smallest[j] for j in own) for own in near]
+        changed = before != smallest
+    assert min(map(len, near)) < 80  # most pairs of the group aren't linked
+    found = {r.doc_id: r.component_id for r in shingle_join.similar_documents(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [found[i] for i in range(len(rows))] == smallest
+
+
 def test_similar_documents_of_an_empty_table(docs):
     assert shingle_join.similar_documents(docs.limit(0)).collect() == []
 
