@@ -25,6 +25,8 @@ PROJECTED = 8
 LEAF = 64
 BLOCK_ROWS = 8_192
 QUERY_ROWS = 4_096
+# Tasks that a search is spread over at most; each takes more pairs of blocks beyond that.
+MOST_TASKS = 10_000
 # Chance that a nearer vector would have been met before a search stops.
 CONFIDENCE = 0.97
 
@@ -91,10 +93,17 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 10, seed: int
 
     Both frames have ``vec_id`` and ``embedding``, all of one length. Vectors that are null,
     zero or not finite take no part. With fewer candidates than ``k`` all are returned.
-    Queries meet the rows in blocks, so neither side has to fit anywhere.
+    A query given more than once is answered once; repeated rows are candidates of their own.
+
+    Queries meet the rows in blocks, so neither side has to fit anywhere. The rows are cut into
+    slices, and every pair of a slice and a block of queries can be a task of its own.
     """
     rows, queries = (usable_vectors(df.select("vec_id", "embedding"), F.col("embedding")) for df in (rows, queries))
-    blocks = max(1, ceil(queries.count() / QUERY_ROWS))
+    queries = queries.dropDuplicates(["vec_id"])
+    blocks, slices = max(1, ceil(queries.count() / QUERY_ROWS)), max(1, ceil(rows.count() / BLOCK_ROWS))
+    # A number of partitions that is given stays, however few bytes they hold.
+    dealt = lambda df: df.repartition(min(blocks * slices, MOST_TASKS), "query_block", "slice")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     grouped = (
         queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("query_block"))
         .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))  # about QUERY_ROWS
@@ -117,8 +126,9 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 10, seed: int
                 real &= np.isfinite(nearest)
                 yield pd.DataFrame({"query_id": np.repeat(query_ids, k)[real.ravel()], "vec_id": found[real], "score": nearest[real]})
 
-    index = rows.mapInPandas(packed, "ids binary, vectors binary").withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    near = index.join(grouped, "query_block").select("ids", "vectors", "queries").mapInPandas(searched, "query_id long, vec_id long, score double")
+    index = rows.mapInPandas(packed, "ids binary, vectors binary").withColumn("slice", F.pmod(F.xxhash64("ids"), F.lit(slices)).cast("int"))
+    pairs = dealt(index.withColumn("query_block", each(blocks))).join(dealt(grouped.withColumn("slice", each(slices))), ["query_block", "slice"])
+    near = pairs.select("ids", "vectors", "queries").mapInPandas(searched, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
