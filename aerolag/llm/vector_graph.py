@@ -3,10 +3,11 @@
 Vectors of one direction are copies and searched for as one, with the smallest id of them;
 pruning would leave a crowd of copies hardly any links.
 
-Vectors are dealt to overlapping shards, each around a centre. Every shard links its
-vectors to near ones and drops links that a shorter detour replaces. The neighbour lists
-of all shards are united, and each vector is searched for: greedily from the medoid of a
-shard and from its own place, then on through everything within range. Every link found
+Vectors are dealt to overlapping shards, each around a centre. How many shards a vector is
+in follows from how often it shares one with an invented partner that is just in range.
+Every shard links its vectors to near ones and drops links that a shorter detour replaces.
+The neighbour lists of all shards are united, and each vector is searched for: greedily
+from the medoid of a shard and from its own place, then on through everything within range. Every link found
 is checked by its cosine. A brute-force audit of some vectors measures the recall; when
 it is too low, shards overlap more and the search runs again. When that can't help any
 more, an error is raised.
@@ -36,6 +37,8 @@ COSINE = 0.9
 CENTRE_SAMPLE, CENTRE_COSINE = 4_096, 0.5
 SHARD_ROWS = 2_000
 OVERLAP = 2
+# Share of partners just in range that shards have to bring together, and vectors that it is measured on.
+TOGETHER, PARTNERED = 0.97, 1_000
 DEGREE, CANDIDATES, DETOUR = 16, 48, 1.2
 # Expansion goes on through vectors a little out of range.
 EXPAND_COSINE = 0.8
@@ -66,6 +69,23 @@ def pick_centres(sample: np.ndarray, wanted: int) -> np.ndarray:
     return picked
 
 
+def needed_overlap(units: np.ndarray, centres: np.ndarray) -> int:
+    """In how many shards each vector has to be for links to be found.
+
+    Real links can be too rare to measure that, so each vector gets a partner at the lowest
+    linked cosine, in a random direction.
+    """
+    aside = np.random.default_rng(5).standard_normal(units.shape)
+    aside -= (aside * units).sum(1, keepdims=True) * units
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    partners = COSINE * units + (1 - COSINE**2) ** 0.5 * aside
+    own, other = (np.argsort(-(v @ centres.T), axis=1, kind="stable") for v in (units, partners))
+    overlap = min(OVERLAP, len(centres))
+    while overlap < len(centres) and (own[:, :overlap, None] == other[:, None, :overlap]).any((1, 2)).mean() < TOGETHER:
+        overlap += 1
+    return overlap
+
+
 def pruned_neighbours(units: np.ndarray, seed: int) -> list[np.ndarray]:
     """Neighbours of each vector: near ones and some at random, without those that a
     chosen neighbour is ``DETOUR`` times closer to."""
@@ -209,7 +229,7 @@ def linked_vectors(rows: DataFrame, seed: int = 7) -> DataFrame:
         centres = pick_centres(units, 1 + total // SHARD_ROWS)
         audited = sample.vec_id[:AUDITED]
         true = (_brute_force_counts(vectors, units[:AUDITED]) - sample.copies[:AUDITED]).sum()
-        overlap = OVERLAP
+        overlap = needed_overlap(units[:PARTNERED], centres)
         while True:
             found = _found(vectors, centres, overlap)
             own = found.where(F.col("vec_id").isin(audited.tolist())).agg(F.sum("n_links")).first()[0] or 0
@@ -248,7 +268,8 @@ def _found(vectors: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
     lists = shards.groupBy("centre", "i", "j").applyInPandas(_build, "vec_id long, near array<long>")
     # One short list per shard and pair of blocks, at most.
     united = lists.groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    searched = shards.join(united, "vec_id").groupBy("centre", "i", "j").applyInPandas(_search, "vec_id long, n_links long, low long")
+    # Shards look small on disk, but grow too large to broadcast as vectors repeat for each block.
+    searched = shards.join(united.hint("merge"), "vec_id").groupBy("centre", "i", "j").applyInPandas(_search, "vec_id long, n_links long, low long")
     return staged(searched, "vector-links")
 
 

@@ -68,6 +68,19 @@ def test_links_of_a_crowd_of_copies_are_complete(spark):
     assert found.kept.sum() == 101
 
 
+def test_rare_links_are_found_across_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "SHARD_ROWS", 25)
+    rng = np.random.default_rng(14)
+    base = vector_graph.unit_rows(rng.standard_normal((3000, 64)))
+    aside = rng.standard_normal((150, 64))
+    aside = vector_graph.unit_rows(aside - (aside * base[:150]).sum(1, keepdims=True) * base[:150])
+    vectors = np.vstack([base, 0.91 * base[:150] + (1 - 0.91**2) ** 0.5 * aside])
+    assert len(vector_graph.pick_centres(base, 1 + len(vectors) // 25)) > 100
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = vector_graph.linked_vectors(rows).toPandas().set_index("vec_id").sort_index()
+    assert found.n_links.sum() <= 300 and (found.component_id.loc[3000:] == np.arange(150)).mean() >= 0.9
+
+
 def test_too_few_links_raise_an_error(table, monkeypatch):
     monkeypatch.setattr(vector_graph, "RECALL", 1.1)
     with pytest.raises(RuntimeError, match="links"):
@@ -93,3 +106,16 @@ def test_few_candidates_are_all_returned(table):
     few = table.where("vec_id < 4 or vec_id >= 9000")
     assert vector_search.nearest_vectors(few, few).count() == 12
     assert vector_search.nearest_vectors(few.limit(0), few).count() == 0
+
+
+def test_rows_in_many_slices_and_repeated_queries(table, vectors, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", 20)
+    queries = table.where("vec_id % 10 = 0")
+    found = vector_search.nearest_vectors(table, queries.union(queries)).toPandas()
+    assert found.groupby("query_id")["rank"].apply(sorted).map(lambda r: r == list(range(1, 11))).all()
+    assert not found.duplicated(["query_id", "vec_id"]).any()
+    first = found[found["rank"] == 1].set_index("query_id").score
+    for query, score in first.items():
+        assert score >= np.delete(np.sqrt(((vectors - vectors[query]) ** 2).sum(1)), query).min() - 1e-9
+    assert found.query_id.nunique() == len(range(0, len(vectors), 10))
