@@ -10,12 +10,13 @@ many corrections never gathers its messages in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from aerolag.functions.codes import normalize_code
-from aerolag.layout import CODE_COLUMNS, FLIGHT_COLUMNS, FLIGHT_KEY
-
+from aerolag.layout import CODE_COLUMNS, FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHT_SCHEMA
+from aerolag.session import written_once
 
 # Lateness buckets of a message after its flight date, in hours: (label, lower, upper).
 LATENESS_BUCKETS: list[tuple[str, float | None, float | None]] = [
@@ -69,36 +70,82 @@ def merge_feed_into_flights(history: DataFrame, current: DataFrame) -> DataFrame
     """History rows not superseded by the feed, plus every current feed version.
 
     History codes are normalised for matching only; its rows keep their stored
-    values. One anti-join on the flight key, shuffled on both sides by the key
-    (flight keys are near-unique, so no key is hot).
+    values, and their ``source`` if they have one. One anti-join on the flight key, shuffled on
+    both sides by the key (flight keys are near-unique, so no key is hot).
     """
     keyed = history.select(*history.columns, *_normalized_key())
     source_keys = current.select(*[F.col(c).alias("_k_" + c) for c in FLIGHT_KEY])
     kept = keyed.join(source_keys, [f"_k_{c}" for c in FLIGHT_KEY], "left_anti")
-    old = kept.select(*FLIGHT_COLUMNS, F.lit("history").alias("source"))
+    source = F.col("source") if "source" in history.columns else F.lit("history").alias("source")
+    old = kept.select(*FLIGHT_COLUMNS, source)
     new = current.select(*FLIGHT_COLUMNS, F.lit("feed").alias("source"))
     return old.unionByName(new)
 
 
-def merge_feed_into_table(
-    spark, table_path: str, current: DataFrame, out_path: str, partition_cols: list[str] | None = None
-) -> None:
-    """Write the merge of current feed versions into the flight table at ``table_path`` to ``out_path``.
+def _month_folder(year: int | None, month: int | None) -> str:
+    part = lambda value: "__HIVE_DEFAULT_PARTITION__" if value is None else value
+    return f"Year={part(year)}/Month={part(month)}"
+
+
+def _folders(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """Files and folders below ``path`` that fit ``pattern``, in order."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().toString() for f in fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, pattern)) or [])
+
 
-    The table may be the history (29 columns) or an earlier merge output (with
-    ``source``); its distinct flight rows are merged, so merging the same feed
-    again gives the same rows. ``out_path`` must be new. The output is partitioned by year and month.
+def _newest_months(spark: SparkSession, path: str) -> dict[str, str]:
+    """For each month of the flight table at ``path`` the folder that the last merge into it wrote.
+
+    A merge counts once it has ended, so one that broke off changes nothing.
     """
-    target = spark.read.parquet(table_path).select(*FLIGHT_COLUMNS).distinct()
-    merged = merge_feed_into_flights(target, current)
-    partition_cols = partition_cols or ["Year", "Month"]
-    together = merged.hint("rebalance", *[F.col(c) for c in partition_cols])
-    together.write.partitionBy(*partition_cols).parquet(out_path)
+    ended = {done.rsplit("/", 1)[0] for done in _folders(spark, path, "merge=*/_SUCCESS")}
+    months: dict[str, str] = {}
+    for folder in _folders(spark, path, "merge=*/Year=*/Month=*"):
+        merge, year, month = folder.rsplit("/", 2)
+        if merge in ended:
+            months[f"{year}/{month}"] = folder
+    return months
+
+
+def _read_months(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
+    schema = StructType([*FLIGHT_SCHEMA.fields, StructField("source", StringType())])
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
 
 
-def read_merged_table(spark, path: str) -> DataFrame:
-    """A merged flight table in layout order, with its ``source`` column."""
-    return spark.read.parquet(path).select(*FLIGHT_COLUMNS, "source")
+def _write_merge(rows: DataFrame, path: str, number: int) -> None:
+    together = rows.hint("rebalance", F.col("Year"), F.col("Month"))
+    together.write.partitionBy("Year", "Month").parquet(f"{path}/merge={number:08d}")
+
+
+def start_merged_table(history: DataFrame, current: DataFrame, path: str) -> None:
+    """Write the distinct rows of ``history``, merged with the feed's ``current`` versions, as a new table."""
+    _write_merge(merge_feed_into_flights(history.select(*FLIGHT_COLUMNS).distinct(), current), path, 0)
+
+
+def merge_feed_into_table(spark: SparkSession, path: str, current: DataFrame) -> None:
+    """Merge current feed versions into the flight table that ``start_merged_table`` wrote to ``path``.
+
+    Only months that the feed has flights in are read, and written anew beside the old ones, so the
+    cost follows the feed and not the history, and readers that have started keep their files.
+    Merging the same feed again gives the same rows. Feeds are merged in the order they were published.
+    """
+    current = written_once(current, "current-flights")
+    touched = {_month_folder(*row) for row in current.select("Year", "Month").distinct().collect()}
+    if not touched:
+        return
+    months = _newest_months(spark, path)
+    before = _read_months(spark, path, [folder for month, folder in months.items() if month in touched])
+    last = _folders(spark, path, "merge=*")[-1].rsplit("=", 1)[1]
+    _write_merge(merge_feed_into_flights(before, current), path, int(last) + 1)
+
+
+def read_merged_table(spark: SparkSession, path: str) -> DataFrame:
+    """A merged flight table in layout order, with its ``source`` column: history or feed."""
+    return _read_months(spark, path, list(_newest_months(spark, path).values()))
 
 
 def late_correction_report(history: DataFrame, current: DataFrame) -> DataFrame:

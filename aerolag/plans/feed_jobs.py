@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolag.operators import cleaning, feed
 from aerolag.session import scratch_path
-from aerolag.sources.tables import read_table, table_path
+from aerolag.sources.tables import read_table
+from aerolag.streaming.sinks import path_exists
 
 
 def dedupe_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,9 +19,16 @@ def latest_flight_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_feed_into_flights(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write the merged flight table (history rows not superseded, plus current feed versions) and read it back."""
+    """Write the merged flight table (history rows not superseded, plus current feed versions) and read it back.
+
+    A new ``out_path`` starts with the history; a table from an earlier run gets the feed merged in.
+    """
     out_path = out_path or scratch_path(spark, "merged-flights")
-    feed.merge_feed_into_table(spark, table_path(data_dir, "ontime"), latest_flight_status(spark, data_dir), out_path)
+    current = latest_flight_status(spark, data_dir)
+    if path_exists(spark, out_path):
+        feed.merge_feed_into_table(spark, out_path, current)
+    else:
+        feed.start_merged_table(read_table(spark, data_dir, "ontime"), current, out_path)
     return feed.read_merged_table(spark, out_path)
 
 

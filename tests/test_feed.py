@@ -41,13 +41,34 @@ def test_cancellation_by_correction_sticks(spark):
 def test_merge_twice_gives_the_same_table(spark, small_dir):
     from aerolag.plans import feed_jobs
 
-    current = feed_jobs.latest_flight_status(spark, small_dir)
-    first = os.path.join(tempfile.mkdtemp(prefix="merge1-"), "flights")
-    second = os.path.join(tempfile.mkdtemp(prefix="merge2-"), "flights")
-    feed.merge_feed_into_table(spark, os.path.join(small_dir, "ontime.parquet"), current, first)
-    feed.merge_feed_into_table(spark, first, current, second)
-    a = feed.read_merged_table(spark, first)
-    b = feed.read_merged_table(spark, second)
+    path = os.path.join(tempfile.mkdtemp(prefix="merge-"), "flights")
+    a = feed_jobs.upsert_feed_into_flights(spark, small_dir, path)
+    b = feed_jobs.upsert_feed_into_flights(spark, small_dir, path)
+    assert sorted(os.listdir(path)) == ["merge=00000000", "merge=00000001"]
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     keys = ["Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Origin"]
-    assert a.where("source = 'feed'").groupBy(*keys).count().where("count > 1").count() == 0
+    assert b.where("source = 'feed'").groupBy(*keys).count().where("count > 1").count() == 0
+
+
+def test_merge_writes_only_months_of_the_feed(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="merge-"), "flights")
+    rows = lambda *messages: spark.createDataFrame(list(messages), FEED_SCHEMA)
+    # made-up flights: a repeated one in October, one each in November and December
+    history = rows(_msg(0, 0, Month=10), _msg(0, 0, Month=10), _msg(0, 0, Month=11, UniqueCarrier="aa "), _msg(0, 0))
+    feed.start_merged_table(history, feed.latest_flight_status(rows(_msg(1, 1, FlightNum=2))), path)
+    feed.merge_feed_into_table(spark, path, feed.latest_flight_status(rows(_msg(2, 2, Month=11, ArrDelay=70), _msg(3, 2, Year=2009, Month=1))))
+    assert sorted(os.listdir(f"{path}/merge=00000001/Year=2008")) == ["Month=11"]
+    os.makedirs(f"{path}/merge=00000002/Year=2008/Month=12")  # a merge that broke off
+    merged = feed.read_merged_table(spark, path)
+    assert merged.columns == [*FLIGHT_COLUMNS, "source"]
+    found = sorted((r.Year, r.Month, r.FlightNum, r.ArrDelay, r.source) for r in merged.collect())
+    assert found == [
+        (2008, 10, 1, 5, "history"),
+        (2008, 11, 1, 70, "feed"),
+        (2008, 12, 1, 5, "history"),
+        (2008, 12, 2, 5, "feed"),
+        (2009, 1, 1, 5, "feed"),
+    ]
+    feed.merge_feed_into_table(spark, path, feed.latest_flight_status(rows()))
+    feed.merge_feed_into_table(spark, path, feed.latest_flight_status(rows(_msg(4, 3, FlightNum=3))))
+    assert feed.read_merged_table(spark, path).count() == 6
