@@ -26,8 +26,13 @@ ORDER = 5
 # them in all: the bounds of the models' size.
 TEXTS_PER_LANGUAGE = 1_500
 CHARS_PER_LANGUAGE = 3_000_000
-# Distance from a language's own texts, in standard deviations, beyond which a text is rejected.
-REJECT_BEYOND = 12.0
+# What pieces of these sizes cost is measured on texts of a language that its model hasn't read. A text
+# is rejected when it costs more than pieces of its length do, counted from their median: by REJECT_BEYOND
+# times what the costliest twentieth costs more, and by LEAST_EXCESS per character in any case.
+PIECE_SIZES = (3, 6, 12, 25, 50, 100, 200, 400, 800)
+PIECES = 1_000
+REJECT_BEYOND = 5.0
+LEAST_EXCESS = 0.75
 UNDETERMINED = "und"
 
 BLANK = 1
@@ -94,9 +99,10 @@ class CharacterModel:
     contexts: list[np.ndarray]
     context_logs: list[np.ndarray]
     unseen_log: float
+    # What the language's own texts cost per character, and the most that a text may cost by its letters.
     mean: float = 0.0
-    text_spread: float = 1.0
-    char_spread: float = 1.0
+    letters: np.ndarray | None = None
+    limits: np.ndarray | None = None
 
     def logs(self, hashes: list[np.ndarray], context_hashes: list[np.ndarray]) -> np.ndarray:
         """Log probability of the last code of each n-gram, given the codes before it."""
@@ -250,11 +256,27 @@ def learn_language(texts: list[str], order: int = ORDER) -> CharacterModel | Non
     if not len(own):
         return None
     model.mean = float(np.median(own))
-    model.text_spread = float(max(np.std(own), 0.05))
-    model.char_spread = 1.5
+    model.letters, model.limits = _limits(scorer, [t for t in held if any(map(str.isalpha, t))])
     return model
 
 
+def _limits(scorer: _Costs, held: list[str], seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Letters of a text, rising, and the cost per character beyond which such a text is rejected."""
+    rng, found = np.random.default_rng(seed), {}
+    for size in PIECE_SIZES:
+        long_enough = [t for t in held if len(t) >= size] or (held if size == PIECE_SIZES[0] else [])
+        if not long_enough:
+            break
+        picked = [long_enough[i] for i in rng.integers(0, len(long_enough), PIECES)]
+        starts = [int(rng.integers(0, max(len(t) - size, 0) + 1)) for t in picked]
+        costs, letters = scorer.per_character([t[at : at + size] for t, at in zip(picked, starts)])
+        own = costs[letters > 0, 0]
+        if len(own):
+            middle, high = np.quantile(own, [0.5, 0.95])
+            found[float(np.median(letters[letters > 0]))] = middle + max(REJECT_BEYOND * (high - middle), LEAST_EXCESS)
+    return np.array(sorted(found)), np.array([found[n] for n in sorted(found)])
+
+
 def learn_languages(examples: DataFrame, order: int = ORDER) -> LanguageIdentifier:
     """Fit one model per value of ``lang`` on ``text``, both non-null, each in a task of its own.
 
@@ -303,14 +325,13 @@ def _identified(scorer: _Costs | None, texts: list[str | None]) -> pd.DataFrame:
     best, rows = costs.argmin(1), np.arange(len(texts))
     # Evidence grows with the text, up to where any doubt is gone.
     weighed = np.exp(-(costs - costs.min(1, keepdims=True)) * np.minimum(letters, 200)[:, None])
-    spread = np.sqrt([m.text_spread**2 for m in models] + np.array([m.char_spread**2 for m in models]) / np.maximum(letters, 1)[:, None])
-    beyond = (costs - [m.mean for m in models]) / spread
+    limits = np.stack([np.interp(np.log(np.maximum(letters, 1)), np.log(m.letters), m.limits) for m in models], 1)
     none = letters == 0
     return pd.DataFrame(
         {
             "lang_pred": np.where(none, UNDETERMINED, np.array(scorer.identifier.languages, dtype=object)[best]),
             "score": np.where(none, 0.0, weighed[rows, best] / weighed.sum(1)),
-            "rejected": none | (beyond[rows, best] > REJECT_BEYOND),
+            "rejected": none | (costs[rows, best] > limits[rows, best]),
         }
     )
 

@@ -206,6 +206,18 @@ def test_language_models_tell_languages_apart_and_reject(spark):
     assert all(found[i].language.rejected for i in (900, 901, 902, 903))
 
 
+@pytest.mark.parametrize("words", [12, 40, 400])
+def test_a_language_that_was_not_learned_is_rejected_at_any_length(words):
+    rng = random.Random(6)
+    # Three invented languages with the same alphabet; the last one isn't learned.
+    syllables = {"xx": "ka to mi ra su ne lo", "yy": "ble str ing ough th er an", "zz": "pu gix wom ved zaj hif quk"}
+    make = lambda lang, n: " ".join("".join(rng.choice(syllables[lang].split()) for _ in range(2)) for _ in range(n))
+    models = [language.learn_language([make(lang, rng.randint(5, 200)) for _ in range(120)]) for lang in ("xx", "yy")]
+    scorer = language._Costs(language.LanguageIdentifier(["xx", "yy"], models, language.ORDER))
+    rejected = {lang: language._identified(scorer, [make(lang, words) for _ in range(100)]).rejected for lang in syllables}
+    assert rejected["zz"].all() and not rejected["xx"].any() and not rejected["yy"].any()
+
+
 @pytest.mark.parametrize("together", [token_merge.TOGETHER_BYTES, 100])
 def test_encoding_and_decoding_together_keeps_rows_in_place(docs, texts, monkeypatch, together):
     monkeypatch.setattr(token_merge, "TOGETHER_BYTES", together)
