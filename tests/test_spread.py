@@ -23,6 +23,7 @@ def repeated_flights(spark, small_dir, tmp_path_factory) -> str:
 JOBS = [
     "previous_leg_delay",
     "delay_cascades",
+    "taxi_out_congestion",
 ]
 
 
