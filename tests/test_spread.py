@@ -24,6 +24,7 @@ JOBS = [
     "previous_leg_delay",
     "delay_cascades",
     "taxi_out_congestion",
+    "cancellation_rates",
 ]
 
 
