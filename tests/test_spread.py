@@ -25,6 +25,7 @@ JOBS = [
     "delay_cascades",
     "taxi_out_congestion",
     "cancellation_rates",
+    "delay_by_carrier",
 ]
 
 
