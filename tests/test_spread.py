@@ -26,6 +26,7 @@ JOBS = [
     "taxi_out_congestion",
     "cancellation_rates",
     "delay_by_carrier",
+    "delay_by_origin",
 ]
 
 
