@@ -27,6 +27,7 @@ JOBS = [
     "cancellation_rates",
     "delay_by_carrier",
     "delay_by_origin",
+    "delay_histogram",
 ]
 
 
