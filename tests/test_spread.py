@@ -28,6 +28,7 @@ JOBS = [
     "delay_by_carrier",
     "delay_by_origin",
     "delay_histogram",
+    "hourly_departure_profile",
 ]
 
 
