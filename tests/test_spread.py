@@ -29,6 +29,7 @@ JOBS = [
     "delay_by_origin",
     "delay_histogram",
     "hourly_departure_profile",
+    "on_time_performance",
 ]
 
 
