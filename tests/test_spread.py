@@ -30,6 +30,7 @@ JOBS = [
     "delay_histogram",
     "hourly_departure_profile",
     "on_time_performance",
+    "delay_quantiles_by_carrier",
 ]
 
 
