@@ -37,5 +37,7 @@ JOBS = [
 @pytest.mark.parametrize("job", JOBS)
 def test_tasks_grow_with_rows(spark, repeated_flights, monkeypatch, job):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    spark.conf.set("spark.sql.debug.maxToStringFields", "100")  # show plans whole
     plan = getattr(report_jobs, job)(spark, repeated_flights)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
     assert f", {ROWS // 50})" in plan
