@@ -3,7 +3,8 @@
 A document labelled good is preferred to one labelled bad. The model scores a document
 by a weighted sum of surface features, and the weights minimise the logistic loss on the
 feature differences of such pairs. The cut between good and bad is the quantile of the
-scores that matches the labelled share of bad documents.
+scores that matches the labelled share of bad documents. Every labelled document counts
+in the pairs, the scales of the features and the cut.
 """
 
 from __future__ import annotations
@@ -13,14 +14,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolag.operators.positions import in_random_order
+from aerolag.session import broadcast_if_small, written_once
 from aerolag.sources.tables import read_table
 
-# Labelled documents of each label that the fit reads, and pairs drawn from them.
-SAMPLE_PER_LABEL = 4_000
-PAIRS = 40_000
+# Pairs that each document of the more frequent label is in; those of the other label are in more.
+PARTNERS = 12
 # Score that the cut between bad and good documents gets.
 CUT_SCORE = 0.3
 
@@ -89,34 +93,48 @@ class PairwiseRanker:
         return 1 / (1 + np.exp(-np.clip(z, -500, 500)))
 
 
-def fit_ranker(good: np.ndarray, bad: np.ndarray, bad_share: float, seed: int = 11) -> PairwiseRanker:
-    """Bradley-Terry fit on pairs of one good and one bad document.
+def preference_pairs(good: DataFrame, bad: DataFrame, n_good: int, n_bad: int) -> DataFrame:
+    """Pairs of ``good_x`` and ``bad_x`` in which every document of both labels takes part.
 
-    ``bad_share`` is the share of bad documents among all labelled ones. Without good or
-    without bad documents there are no pairs: all weights are 0 and every score is 0.5.
+    Both sides are numbered from 1 in random order by ``position``. Each document of the
+    longer side meets ``PARTNERS`` documents, so that pairs grow with the documents alone.
     """
-    if not len(good) or not len(bad):
+    (many, n_many, few, n_few) = (good, n_good, bad, n_bad) if n_good >= n_bad else (bad, n_bad, good, n_good)
+    met = F.pmod(F.col("position") + F.col("meeting") * max(n_few // PARTNERS, 1), F.lit(n_few)) + 1
+    dealt = many.withColumn("meeting", F.explode(F.sequence(F.lit(0), F.lit(PARTNERS - 1))))
+    pairs = dealt.select("position", F.col("features").alias("x"), met.alias("met")).join(
+        few.select(F.col("position").alias("met"), F.col("features").alias("y")), "met"
+    )
+    sides = ("x", "y") if n_good >= n_bad else ("y", "x")
+    return pairs.select("position", F.col(sides[0]).alias("good_x"), F.col(sides[1]).alias("bad_x"))
+
+
+def fit_ranker(known: DataFrame, seed: int = 11) -> PairwiseRanker:
+    """Bradley-Terry fit on pairs of one good and one bad document of ``known``.
+
+    ``known`` has ``quality``, 1 or 0, and ``features``. Without good or without bad
+    documents there are no pairs: all weights are 0 and every score is 0.5.
+    """
+    places = range(N_FEATURES)
+    sizes = {r["quality"]: r["n"] for r in known.groupBy("quality").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if len(sizes) < 2:
         return PairwiseRanker(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES), float(np.log(CUT_SCORE / (1 - CUT_SCORE))))
-    both = np.vstack([good, bad])
-    mean, scale = both.mean(0), np.maximum(both.std(0), 1e-6)
-    rng = np.random.default_rng(seed)
-    left, right = rng.integers(len(good), size=PAIRS), rng.integers(len(bad), size=PAIRS)
-    gaps = (good[left] - bad[right]) / scale
-    weights = np.zeros(N_FEATURES)
-    for _ in range(25):  # Newton steps on the penalised logistic loss
-        p = 1 / (1 + np.exp(np.clip(gaps @ weights, -30, 30)))
-        slope = gaps.T @ p / PAIRS - 1e-3 * weights
-        curve = (gaps * (p * (1 - p))[:, None]).T @ gaps / PAIRS + 1e-3 * np.eye(N_FEATURES)
-        step = np.linalg.solve(curve, slope)
-        weights += step
-        if np.abs(step).max() < 1e-6:
-            break
-    raw = ((both - mean) / scale) @ weights
-    # Each label counts by its share of all labelled documents, not of the sample.
-    share = np.concatenate([np.full(len(good), (1 - bad_share) / len(good)), np.full(len(bad), bad_share / len(bad))])
-    order = np.argsort(raw)
-    at = min(int(np.searchsorted(np.cumsum(share[order]), bad_share - 1e-9)), len(raw) - 2)
-    return PairwiseRanker(mean, scale, weights, float(raw[order[at : at + 2]].mean()))
+    x = [F.get("features", F.lit(i)) for i in places]
+    shape = known.agg(*[F.avg(v) for v in x], *[F.stddev_pop(v) for v in x]).first()
+    mean, scale = np.array(shape[:N_FEATURES]), np.maximum(shape[N_FEATURES:], 1e-6)
+
+    good, bad = (in_random_order(known.where(F.col("quality") == q), F.xxhash64("features", F.lit(seed)), f"quality-{q}") for q in (1, 0))
+    # Every other pair is turned round, so that both outcomes occur.
+    outcome = F.pmod("position", F.lit(2)).cast("double")
+    gaps = [(F.get("good_x", F.lit(i)) - F.get("bad_x", F.lit(i))) * (2 * outcome - 1) / float(scale[i]) for i in places]
+    pairs = preference_pairs(good, bad, sizes[1], sizes[0]).select(array_to_vector(F.array(*gaps)).alias("gap"), outcome.alias("outcome"))
+    fit = LogisticRegression(featuresCol="gap", labelCol="outcome", fitIntercept=False, standardization=False, regParam=1e-3)
+    weights = fit.fit(pairs).coefficients.toArray()
+
+    raw = sum((v - float(mean[i])) / float(scale[i]) * float(weights[i]) for i, v in enumerate(x))
+    ranked = in_random_order(known.select(raw.alias("raw")), F.col("raw"), "quality-scores")
+    cut = ranked.where(F.col("position").isin(sizes[0], sizes[0] + 1)).agg(F.avg("raw")).first()[0]
+    return PairwiseRanker(mean, scale, weights, float(cut))
 
 
 def with_features(docs: DataFrame, text_col: str) -> DataFrame:
@@ -129,20 +147,15 @@ def with_features(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.withColumn("features", features(F.col(text_col)))
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, sample_per_label: int = SAMPLE_PER_LABEL, seed: int = 11) -> PairwiseRanker:
-    """Fit on at most ``sample_per_label`` documents of each label, drawn by hashed id.
+def learn_quality(docs: DataFrame, labels: DataFrame, seed: int = 11) -> PairwiseRanker:
+    """Fit on all labelled documents, whose features are computed once.
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``quality``, where
     1 is good, 0 is bad and anything else is ignored.
     """
-    counts = {r["quality"]: r["n"] for r in labels.where("quality in (0, 1)").groupBy("quality").agg(F.count("*").alias("n")).collect()}
-    order = F.xxhash64("doc_id", F.lit(seed))
-    drawn = [labels.where(F.col("quality") == q).select("doc_id", "quality").orderBy(order, "doc_id").limit(sample_per_label) for q in (0, 1)]
-    # The sample is bounded by its two limits, so it can go to every task.
-    sample = with_features(docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id"), "text")
-    rows = sample.select("doc_id", "quality", "features").toPandas().sort_values(["doc_id", "quality"])
-    good, bad = (np.array(rows.features[rows.quality == q].tolist()).reshape(-1, N_FEATURES) for q in (1, 0))
-    return fit_ranker(good, bad, counts.get(0, 0) / max(sum(counts.values()), 1), seed)
+    labelled = broadcast_if_small(labels.where("quality in (0, 1)").select("doc_id", "quality"))
+    known = with_features(docs.select("doc_id", "text").join(labelled, "doc_id"), "text")
+    return fit_ranker(written_once(known.select("quality", "features"), "labelled-features"), seed)
 
 
 def score_quality(docs: DataFrame, ranker: PairwiseRanker, text: Column) -> DataFrame:

@@ -256,3 +256,14 @@ def test_quality_ranks_held_out_documents(spark):
     assert all(0 <= r.score <= 1 for r in scored)
     unlearned = quality.learn_quality(docs, labels.limit(0))
     assert set(unlearned.score(np.zeros((2, quality.N_FEATURES)))) == {0.5}
+
+
+def test_quality_learns_from_every_labelled_document(spark):
+    shape = "quality int, position long, features array<double>"
+    good = spark.createDataFrame([(1, i, [float(i)]) for i in range(1, 38)], shape)
+    bad = spark.createDataFrame([(0, i, [-float(i)]) for i in range(1, 6)], shape)
+    for sides in ((good, bad, 37, 5), (bad, good, 5, 37)):
+        pairs = quality.preference_pairs(*sides).collect()
+        assert len(pairs) == 37 * quality.PARTNERS
+        assert {r.good_x[0] for r in pairs} == {r.features[0] for r in sides[0].collect()}
+        assert {r.bad_x[0] for r in pairs} == {r.features[0] for r in sides[1].collect()}
