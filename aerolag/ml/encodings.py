@@ -1,7 +1,8 @@
-"""Mean delays as codes of categories, without letting a row see its own label."""
+"""Encodings of categories: sparse indicators, and mean delays that don't let a row see its own label."""
 
 from __future__ import annotations
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +44,23 @@ def with_mean_delays(rows: DataFrame, columns: list[str], fold: str, folds: int)
         joined = out.join(own_means, (F.col(c).cast("string") == F.col("_value")) & (F.col("_seen_by") == F.col("_by")), "left")
         out = joined.withColumn(c + MEAN_SUFFIX, F.coalesce("_mean", rest)).drop("_value", "_by", "_mean")
     return out.drop("_seen_by")
+
+
+def with_sparse_indicators(rows: DataFrame, sizes: dict[str, int], numeric: list[str], name: str) -> DataFrame:
+    """Add the vector ``name``: the ``numeric`` columns, then k - 1 indicators per column of codes.
+
+    ``sizes`` gives the number of labels k of each column of codes. The last code and all
+    beyond it give zeros. Only what isn't zero is kept, so that a fit costs each row a few
+    products, however many categories there are.
+    """
+    coded = {c: k for c, k in sizes.items() if k > 1}
+    if coded:
+        shown = [f"{c}_shown" for c in coded]
+        # The encoder only learns the highest code of each column.
+        highest = rows.sparkSession.createDataFrame([tuple(float(k - 1) for k in coded.values())], [f"{c}_capped" for c in coded])
+        encoder = OneHotEncoder(inputCols=highest.columns, outputCols=shown, dropLast=True).fit(highest)
+        capped = {f"{c}_capped": F.least(F.col(c), F.lit(float(k - 1))) for c, k in coded.items()}
+        rows = encoder.transform(rows.withColumns(capped)).drop(*capped)
+    else:
+        shown = []
+    return VectorAssembler(inputCols=[*numeric, *shown], outputCol=name, handleInvalid="keep").transform(rows).drop(*shown)

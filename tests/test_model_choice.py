@@ -11,7 +11,7 @@ from pyspark.ml.linalg import Vectors
 
 from aerolag.layout import FEATURES, LABEL
 from aerolag.ml import models as md
-from aerolag.ml.encodings import with_mean_delays
+from aerolag.ml.encodings import with_mean_delays, with_sparse_indicators
 from aerolag.ml.importance import shuffled_errors
 from aerolag.ml.selection import drop_one_by_one, product_sums, rmse_of
 from aerolag.plans import choice_jobs, model_jobs
@@ -125,3 +125,12 @@ def test_without_feed_messages_the_model_stays(spark, small_dir):
         (table.limit(0) if name == "ontime_feed" else table).write.parquet(os.path.join(folder, f"{name}.parquet"))
     current, refreshed = choice_jobs.refresh_delay_model(spark, folder).collect()
     assert current["chosen"] and not refreshed["chosen"] and current["rmse"] == pytest.approx(refreshed["rmse"])
+
+
+def test_indicators_are_stored_sparsely(spark):
+    codes = [0.0, 1.0, 2.0, 3.0]  # with 3 labels the last code and one beyond it give zeros
+    rows = with_sparse_indicators(spark.createDataFrame([(5.0, c, 0.0) for c in codes], "n double, c double, d double"), {"c": 3, "d": 1}, ["n"], "v")
+    assert rows.columns == ["n", "c", "d", "v"]
+    assert {r["c"]: r["v"].toArray().tolist() for r in rows.collect()} == {0.0: [5, 1, 0], 1.0: [5, 0, 1], 2.0: [5, 0, 0], 3.0: [5, 0, 0]}
+    wide = with_sparse_indicators(spark.createDataFrame([(5.0, 7.0)], "n double, c double"), {"c": 5_000}, ["n"], "v").first()["v"]
+    assert wide == Vectors.sparse(5_000, {0: 5.0, 8: 1.0})
