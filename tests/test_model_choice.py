@@ -13,7 +13,7 @@ from aerolag.layout import FEATURES, LABEL
 from aerolag.ml import models as md
 from aerolag.ml.encodings import with_mean_delays, with_sparse_indicators
 from aerolag.ml.importance import shuffled_errors
-from aerolag.ml.selection import drop_one_by_one, product_sums, rmse_of
+from aerolag.ml.selection import drop_one_by_one, product_sums, rmse_of, rmse_with, rows_with_sums
 from aerolag.plans import choice_jobs, model_jobs
 
 
@@ -44,6 +44,20 @@ def test_shuffling_a_feature_only_hurts_models_that_use_it(spark):
     assert all(before == after for before, after in one)
 
 
+@pytest.mark.parametrize("penalty", [(0.0, 0.0), (0.5, 0.0), (0.5, 0.7)])
+def test_a_few_rows_with_the_same_sums_give_the_same_model(spark, penalty):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 3)) * [1, 5, 0] + [2, 0, 7]
+    y = x @ [3, -1, 0] + rng.normal(size=300)
+    rows = spark.createDataFrame([(Vectors.dense(a), float(b), 0) for a, b in zip(x, y)], ["features", LABEL, "all"])
+    sums = product_sums(rows, 3, "all")[0]
+    few = rows_with_sums(spark, sums)
+    assert few.count() < 10
+    model = md.linear_estimator(*penalty).setWeightCol("weight").fit(few)
+    whole = md.regression_metrics(md.fit_linear(rows, *penalty).transform(rows))
+    assert rmse_with(model.coefficients.toArray(), model.intercept, sums) == pytest.approx(whole.rmse, rel=1e-6)
+
+
 def test_importance_covers_all_models_and_features(spark, small_dir):
     rows = choice_jobs.feature_importance_by_permutation(spark, small_dir).collect()
     compared = {r["model"]: r["rmse"] for r in model_jobs.model_comparison(spark, small_dir).collect()}
