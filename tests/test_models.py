@@ -26,6 +26,14 @@ def test_codes_rank_by_frequency_then_code_point(spark):
     assert codes == [1.0, 2.0, 0.0, 3.0, 3.0]
 
 
+def test_codes_from_counts_of_other_folds_are_those_of_their_rows(spark):
+    rows = spark.createDataFrame([(0, "b"), (0, "b"), (0, "b"), (1, "a"), (1, "c"), (2, "c"), (2, None), (2, "b")], "fold int, v string")
+    counts = ex.category_counts(rows, ["v"], by=["fold"])
+    others = counts.where("fold != 0").groupBy("column_name", "value").agg(F.sum("n_rows").alias("n_rows"))
+    found = ex.fit_preparation(rows.where("fold != 0"), [], ["v"], counts=others)
+    assert found.labels == ex.fit_preparation(rows.where("fold != 0"), [], ["v"]).labels == {"v": ["c", "a", "b"]}
+
+
 def test_means_fill_train_and_test_gaps_without_truncation(spark):
     train = spark.createDataFrame([(1,), (2,), (2,), (None,)], "x int")
     prep = ex.fit_preparation(train, numeric=["x"], categorical=[])
