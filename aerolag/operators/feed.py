@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from aerolag.functions.codes import normalize_code
 from aerolag.layout import CODE_COLUMNS, FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHT_SCHEMA
-from aerolag.session import written_once
+from aerolag.session import spread, written_once
 
 # Lateness buckets of a message after its flight date, in hours: (label, lower, upper).
 LATENESS_BUCKETS: list[tuple[str, float | None, float | None]] = [
@@ -70,12 +70,16 @@ def merge_feed_into_flights(history: DataFrame, current: DataFrame) -> DataFrame
     """History rows not superseded by the feed, plus every current feed version.
 
     History codes are normalised for matching only; its rows keep their stored
-    values, and their ``source`` if they have one. One anti-join on the flight key, shuffled on
-    both sides by the key (flight keys are near-unique, so no key is hot).
+    values, and their ``source`` if they have one. Exact repeats in the history count once.
+
+    The history is dealt by flight key once, which brings both repeats and the feed's versions
+    of a flight together (flight keys are near-unique, so no key is hot).
     """
-    keyed = history.select(*history.columns, *_normalized_key())
-    source_keys = current.select(*[F.col(c).alias("_k_" + c) for c in FLIGHT_KEY])
-    kept = keyed.join(source_keys, [f"_k_{c}" for c in FLIGHT_KEY], "left_anti")
+    codes = {c: "_k_" + c for c in FLIGHT_KEY if c in CODE_COLUMNS}
+    keys, rows = [codes.get(c, c) for c in FLIGHT_KEY], history.count()
+    keyed = spread(history.withColumns({k: normalize_code(c) for c, k in codes.items()}), keys, rows).distinct()
+    source_keys = spread(current.select(*FLIGHT_KEY).withColumnsRenamed(codes), keys, rows)
+    kept = keyed.join(source_keys.hint("shuffle_hash"), keys, "left_anti")
     source = F.col("source") if "source" in history.columns else F.lit("history").alias("source")
     old = kept.select(*FLIGHT_COLUMNS, source)
     new = current.select(*FLIGHT_COLUMNS, F.lit("feed").alias("source"))
@@ -123,7 +127,7 @@ def _write_merge(rows: DataFrame, path: str, number: int) -> None:
 
 def start_merged_table(history: DataFrame, current: DataFrame, path: str) -> None:
     """Write the distinct rows of ``history``, merged with the feed's ``current`` versions, as a new table."""
-    _write_merge(merge_feed_into_flights(history.select(*FLIGHT_COLUMNS).distinct(), current), path, 0)
+    _write_merge(merge_feed_into_flights(history.select(*FLIGHT_COLUMNS), current), path, 0)
 
 
 def merge_feed_into_table(spark: SparkSession, path: str, current: DataFrame) -> None:

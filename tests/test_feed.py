@@ -72,3 +72,16 @@ def test_merge_writes_only_months_of_the_feed(spark):
     feed.merge_feed_into_table(spark, path, feed.latest_flight_status(rows()))
     feed.merge_feed_into_table(spark, path, feed.latest_flight_status(rows(_msg(4, 3, FlightNum=3))))
     assert feed.read_merged_table(spark, path).count() == 6
+
+
+def test_history_is_dealt_once_for_repeats_and_merge(spark):
+    # made-up flights: one twice, one that the feed corrects
+    history = spark.createDataFrame([_msg(0, 0), _msg(0, 0), _msg(0, 0, FlightNum=2, Origin="aaa ")], FEED_SCHEMA).select(*FLIGHT_COLUMNS)
+    current = spark.createDataFrame([_msg(1, 1, FlightNum=2, ArrDelay=70)], FEED_SCHEMA).select(*FLIGHT_COLUMNS)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a feed too large to broadcast
+    merged = feed.merge_feed_into_flights(history, current)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    found = sorted((r.FlightNum, r.ArrDelay, r.source) for r in merged.collect())
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found == [(1, 5, "history"), (2, 70, "feed")]
+    assert plan.count("Exchange hashpartitioning") == 2  # one for each side
