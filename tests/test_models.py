@@ -142,3 +142,14 @@ def test_a_feature_without_values_is_left_out(spark, small_dir, capsys):
 def test_cleaned_history_is_deduplicated_once(spark, small_dir):
     plan = model_jobs.split_flights(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Aggregate" not in plan
+
+
+def test_rows_are_put_in_order_once_for_all_passes_of_a_fit(spark):
+    class Passes:
+        def fit(self, rows):
+            self.rows, self.level = rows, rows.storageLevel
+            return rows.count()
+
+    passes = Passes()
+    assert md.fit_in_fixed_order(passes, spark.range(100)) == 100
+    assert passes.level.useDisk and not passes.level.useMemory and not passes.rows.storageLevel.useDisk
