@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from aerolag import session
-from aerolag.plans import report_jobs
+from aerolag.plans import choice_jobs, report_jobs
 
 ROWS = 900
 
@@ -41,3 +41,16 @@ def test_tasks_grow_with_rows(spark, repeated_flights, monkeypatch, job):
     plan = getattr(report_jobs, job)(spark, repeated_flights)._jdf.queryExecution().executedPlan().toString()
     spark.conf.unset("spark.sql.debug.maxToStringFields")
     assert f", {ROWS // 50})" in plan
+
+
+def test_flights_with_derived_features_are_dealt_to_more_tasks(spark, repeated_flights, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def stop(rows, *_):
+        raise Seen(rows._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(choice_jobs, "with_aircraft_features", stop)
+    with pytest.raises(Seen, match=rf", {ROWS // 50}\)"):
+        choice_jobs.derived_feature_gain(spark, repeated_flights)
