@@ -54,3 +54,8 @@ def test_flights_with_derived_features_are_dealt_to_more_tasks(spark, repeated_f
     monkeypatch.setattr(choice_jobs, "with_aircraft_features", stop)
     with pytest.raises(Seen, match=rf", {ROWS // 50}\)"):
         choice_jobs.derived_feature_gain(spark, repeated_flights)
+
+
+@pytest.mark.parametrize(("rows", "tasks"), [(1, 8), (40_000_000, 160), (180_000_000, 200), (400_000_000, 400)])
+def test_rows_are_dealt_without_sorting_as_long_as_shares_stay_small(spark, rows, tasks):
+    assert session.spread(spark.range(1), ["id"], rows).rdd.getNumPartitions() == tasks
