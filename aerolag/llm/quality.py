@@ -98,13 +98,20 @@ def preference_pairs(good: DataFrame, bad: DataFrame, n_good: int, n_bad: int) -
 
     Both sides are numbered from 1 in random order by ``position``. Each document of the
     longer side meets ``PARTNERS`` documents, so that pairs grow with the documents alone.
+
+    The partners of a document lie ``step`` places apart. Documents of the shorter side that do
+    are brought together first, and a document of the longer side meets its partners at one or
+    two such groups, so features are moved once or twice and not once for every pair.
     """
     (many, n_many, few, n_few) = (good, n_good, bad, n_bad) if n_good >= n_bad else (bad, n_bad, good, n_good)
-    met = F.pmod(F.col("position") + F.col("meeting") * max(n_few // PARTNERS, 1), F.lit(n_few)) + 1
-    dealt = many.withColumn("meeting", F.explode(F.sequence(F.lit(0), F.lit(PARTNERS - 1))))
-    pairs = dealt.select("position", F.col("features").alias("x"), met.alias("met")).join(
-        few.select(F.col("position").alias("met"), F.col("features").alias("y")), "met"
-    )
+    step = max(n_few // PARTNERS, 1)
+    places = F.transform(F.sequence(F.lit(0), F.lit(PARTNERS - 1)), lambda i: F.pmod(F.col("position") + i * step, F.lit(n_few)))
+    dealt = many.select("position", F.col("features").alias("x"), places.alias("places"))
+    dealt = dealt.withColumn("group", F.explode(F.array_distinct(F.transform("places", lambda p: p % step))))
+    place = F.col("position") - 1
+    groups = few.groupBy((place % step).alias("group")).agg(F.array_sort(F.collect_list(F.struct(place.alias("place"), F.col("features").alias("y")))).alias("members"))
+    met = dealt.join(groups, "group").withColumn("met", F.explode(F.filter("places", lambda p: p % step == F.col("group"))))
+    pairs = met.select("position", "x", F.get("members", F.floor(F.col("met") / step).cast("int"))["y"].alias("y"))
     sides = ("x", "y") if n_good >= n_bad else ("y", "x")
     return pairs.select("position", F.col(sides[0]).alias("good_x"), F.col(sides[1]).alias("bad_x"))
 

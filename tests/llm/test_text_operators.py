@@ -267,3 +267,31 @@ def test_quality_learns_from_every_labelled_document(spark):
         assert len(pairs) == 37 * quality.PARTNERS
         assert {r.good_x[0] for r in pairs} == {r.features[0] for r in sides[0].collect()}
         assert {r.bad_x[0] for r in pairs} == {r.features[0] for r in sides[1].collect()}
+
+
+def _rows_shuffled(plan) -> int:
+    """Rows that all shuffles of an executed physical plan have written."""
+    children = plan.children()
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(_rows_shuffled(children.apply(i)) for i in range(children.size()))
+
+
+@pytest.mark.parametrize("n_few", [5, 36, 100])
+def test_quality_pairs_are_made_without_moving_each_of_them(spark, n_few):
+    shape = "position long, features array<double>"
+    many = spark.createDataFrame([(i, [float(i)]) for i in range(1, 301)], shape)
+    few = spark.createDataFrame([(i, [-float(i)]) for i in range(1, n_few + 1)], shape)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        pairs = quality.preference_pairs(many, few, 300, n_few)
+        found = sorted((r.good_x[0], -r.bad_x[0]) for r in pairs.collect())
+        moved = _rows_shuffled(pairs._jdf.queryExecution().executedPlan())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    step = max(n_few // quality.PARTNERS, 1)
+    assert found == sorted((i, (i + m * step) % n_few + 1) for i in range(1, 301) for m in range(quality.PARTNERS))
+    assert 0 < moved <= 2 * 300 + n_few
