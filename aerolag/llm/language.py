@@ -74,21 +74,68 @@ def gram_hashes(codes: np.ndarray, starts: np.ndarray, order: int) -> list[np.nd
 
     Where a text has fewer codes before a position, the hash covers what there is.
     """
-    codes = codes.astype(np.uint64)
-    inside = np.arange(len(codes)) - np.repeat(starts, np.diff(np.append(starts, len(codes))))
-    mixed = (codes + np.uint64(1)) * _MIX
-    mixed ^= mixed >> np.uint64(29)
+    mixed, inside = _mixed_codes(codes, starts, order)
     hashes = [mixed]
     for n in range(1, order):
-        # The hash of n + 1 codes is that of the last n, mixed with the code before them.
-        before = np.zeros_like(mixed)
-        before[n:] = mixed[:-n]
-        longer = (hashes[-1] ^ (before + np.uint64(n))) * _STEP
-        longer ^= longer >> np.uint64(32)
-        hashes.append(np.where(inside >= n, longer, hashes[-1]))
+        hashes.append(_longer(hashes[-1], mixed, inside, n))
+    return hashes
+
+
+def _mixed_codes(codes: np.ndarray, starts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each code alone, and how many codes its text has before it, ``order`` at most."""
+    mixed = codes.astype(np.uint64)
+    mixed += np.uint64(1)
+    mixed *= _MIX
+    mixed ^= mixed >> np.uint64(29)
+    inside = np.full(len(codes), order, dtype=np.uint8)
+    for n in reversed(range(order)):
+        at = starts + n
+        inside[at[at < np.append(starts[1:], len(codes))]] = n
+    return mixed, inside
+
+
+def _longer(hashes: np.ndarray, mixed: np.ndarray, inside: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of ``n`` + 1 codes: those of the last ``n``, mixed with the code before them."""
+    longer = np.zeros_like(mixed)
+    longer[n:] = mixed[:-n]
+    _mix_in(longer, hashes, n)
+    short = inside < n
+    longer[short] = hashes[short]
+    return longer
+
+
+def _mix_in(before: np.ndarray, hashes: np.ndarray, n: int) -> None:
+    before += np.uint64(n)
+    before ^= hashes
+    before *= _STEP
+    before ^= before >> np.uint64(32)
+
+
+def _hashes_at(at: np.ndarray, mixed: np.ndarray, inside: np.ndarray, order: int) -> list[np.ndarray]:
+    """``gram_hashes`` at some places only."""
+    hashes = [mixed[at]]
+    for n in range(1, order):
+        longer = mixed[np.maximum(at - n, 0)]
+        _mix_in(longer, hashes[-1], n)
+        hashes.append(np.where(inside[at] >= n, longer, hashes[-1]))
     return hashes
 
 
+def _distinct(hashes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different ``wanted`` hashes in rising order, the first place of each, and how often it occurs.
+
+    They are sorted in eight ranges, one after the other, to need less memory.
+    """
+    ranges = (hashes >> np.uint64(61)).astype(np.uint8)
+    found = []
+    for r in range(8):
+        at = np.flatnonzero((ranges == r) & wanted)
+        values, first, counts = np.unique(hashes[at], return_index=True, return_counts=True)
+        found.append((values, at[first], counts))
+    values, first, counts = map(np.concatenate, zip(*found))
+    return values, first, counts
+
+
 @dataclass
 class CharacterModel:
     """Log probabilities of the seen n-grams and back-off weights of their contexts, for
@@ -127,27 +174,27 @@ def fit_model(codes: np.ndarray, starts: np.ndarray, order: int = ORDER) -> Char
     The longest n-grams count how often they occur; shorter ones count the different
     characters seen before them.
     """
-    hashes = gram_hashes(codes, starts, order)
-    contexts = _contexts(hashes)
-    inside = np.arange(len(codes)) - np.repeat(starts, np.diff(np.append(starts, len(codes))))
+    mixed, inside = _mixed_codes(codes, starts, order)
+    hashes = mixed
     model = CharacterModel([], [], [], [], float(-np.log(max(len(np.unique(codes)), 1) + 1)))
     for n in range(order):
-        full = inside >= n
         if n < order - 1:  # one occurrence of each longer n-gram that ends like this one
-            _, at = np.unique(hashes[n + 1], return_index=True)
-            full = np.zeros(len(codes), dtype=bool)
-            full[at[inside[at] >= n]] = True
-        grams, at, counts = np.unique(hashes[n][full], return_index=True, return_counts=True)
-        of = contexts[n][full][at]
-        known, inverse, kinds = np.unique(of, return_inverse=True, return_counts=True)
+            longer = _longer(hashes, mixed, inside, n + 1)
+            _, at, _ = _distinct(longer, np.True_)
+            at = np.sort(at[inside[at] >= n])
+            grams, first, counts = np.unique(hashes[at], return_index=True, return_counts=True)
+            at, hashes = at[first], longer
+        else:
+            grams, at, counts = _distinct(hashes, inside >= n)
+        before = _contexts(at, _hashes_at(np.maximum(at - 1, 0), mixed, inside, max(n, 1)))
+        known, inverse, kinds = np.unique(before[n], return_inverse=True, return_counts=True)
         total = np.bincount(inverse, counts, len(known))
         once, twice = (counts == 1).sum(), (counts == 2).sum()
         discount = once / (once + 2 * twice) if once and twice else 0.5
         rest = np.log(discount * kinds / total) if len(known) else np.zeros(0)
         lower = np.full(len(grams), model.unseen_log)
         if n:
-            shorter = [h[full][at] for h in hashes[:n]], [c[full][at] for c in contexts[:n]]
-            lower = model.logs(*shorter)
+            lower = model.logs(_hashes_at(at, mixed, inside, n), before[:n])
         share = np.maximum(counts - discount, 0) / total[inverse] if len(grams) else np.zeros(0)
         model.gram_logs.append(np.log(share + np.exp(rest[inverse] + lower)) if len(grams) else share)
         model.grams.append(grams)
@@ -158,14 +205,10 @@ def fit_model(codes: np.ndarray, starts: np.ndarray, order: int = ORDER) -> Char
     return model
 
 
-def _contexts(hashes: list[np.ndarray]) -> list[np.ndarray]:
-    """Hash of the codes before the last one, for each n-gram length."""
-    out = [np.zeros_like(hashes[0])]
-    for shorter in hashes[:-1]:
-        before = np.zeros_like(shorter)
-        before[1:] = shorter[:-1]
-        out.append(before)
-    return out
+def _contexts(at: np.ndarray, before: list[np.ndarray]) -> list[np.ndarray]:
+    """Hash of the codes before the last one, for each n-gram length, given the hashes one place before ``at``."""
+    none = np.zeros(len(at), dtype=np.uint64)
+    return [none, *(np.where(at > 0, hashes, none) for hashes in before)]
 
 
 @dataclass
@@ -208,8 +251,8 @@ class _Costs:
         if len(missed):
             new, at, inverse = np.unique(longest[missed], return_index=True, return_inverse=True)
             at = missed[at]
-            contexts = _contexts(hashes)
-            found = np.stack([-m.logs([h[at] for h in hashes], [c[at] for c in contexts]) for m in self.identifier.models], 1)
+            grams, contexts = [h[at] for h in hashes], _contexts(at, [h[np.maximum(at - 1, 0)] for h in hashes[:-1]])
+            found = np.stack([-m.logs(grams, contexts) for m in self.identifier.models], 1)
             values[missed] = found[inverse]
             self.keys[place[at]] = new
             self.values[place[at]] = found

@@ -5,6 +5,7 @@ All texts below are made up for the tests, odd and damaged ones included.
 
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -238,6 +239,15 @@ def test_one_long_text_leaves_room_for_all_others(monkeypatch):
     assert learned([*usual, "a", "aa", "ab " * 20_000]).mean < 1.2 * learned(usual).mean
 
 
+def test_learning_a_language_takes_little_memory():
+    codes = np.frombuffer(("the cat sat on a mat " * 50_000).encode("utf-32-le"), np.uint32)
+    tracemalloc.start()
+    language.fit_model(codes, np.arange(0, len(codes), 2_000))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 64 * len(codes)
+
+
 def test_shortened_texts_fill_the_room():
     texts = ["a" * 10, "", "b" * 5000, "c" * 300, "d" * 90]
     assert language.shortened(texts, 5400) == texts
