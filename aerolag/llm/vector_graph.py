@@ -40,6 +40,8 @@ OVERLAP = 2
 # Share of partners just in range that shards have to bring together, and vectors that it is measured on.
 TOGETHER, PARTNERED = 0.97, 1_000
 DEGREE, CANDIDATES, DETOUR = 16, 48, 1.2
+# Vectors whose neighbours a task prunes, and that it searches for, in one step.
+PRUNED, SEARCHED = 128, 32
 # Expansion goes on through vectors a little out of range.
 EXPAND_COSINE = 0.8
 AUDITED, RECALL = 200, 0.95
@@ -91,51 +93,74 @@ def pruned_neighbours(units: np.ndarray, seed: int) -> list[np.ndarray]:
     chosen neighbour is ``DETOUR`` times closer to."""
     n, rng = len(units), np.random.default_rng(seed)
     out = []
-    for at in range(0, n, 512):
-        alike = units[at : at + 512] @ units.T
-        alike[np.arange(len(alike)), np.arange(at, at + len(alike))] = -2
+    for at in range(0, n, PRUNED):
+        alike = units[at : at + PRUNED] @ units.T
+        rows = np.arange(len(alike))
+        alike[rows, at + rows] = -2
         near = np.argpartition(-alike, min(CANDIDATES, n - 1), axis=1)[:, :CANDIDATES] if n > CANDIDATES else np.tile(np.arange(n), (len(alike), 1))
-        for i, row in enumerate(near):
-            some = np.unique(np.concatenate([row, rng.integers(0, n, CANDIDATES // 4)]))
-            some = some[some != at + i]
-            some = some[np.argsort(-alike[i, some], kind="stable")]
-            far = np.sqrt(np.maximum(2 - 2 * alike[i, some], 0))
-            between = np.sqrt(np.maximum(2 - 2 * units[some] @ units[some].T, 0))
-            left, chosen = np.ones(len(some), dtype=bool), []
-            while left.any() and len(chosen) < DEGREE:
-                best = int(left.argmax())
-                chosen.append(some[best])
-                left &= DETOUR * between[best] > far
-                left[best] = False
-            out.append(np.array(chosen, dtype=np.int64))
+        some = np.sort(np.concatenate([near, rng.integers(0, n, (len(alike), CANDIDATES // 4))], axis=1), axis=1)
+        left = some != (at + rows)[:, None]
+        left[:, 1:] &= some[:, 1:] != some[:, :-1]
+        order = np.argsort(-np.take_along_axis(alike, some, 1), axis=1, kind="stable")
+        some, left = np.take_along_axis(some, order, 1), np.take_along_axis(left, order, 1)
+        far = np.sqrt(np.maximum(2 - 2 * np.take_along_axis(alike, some, 1), 0))
+        vectors = units[some]
+        chosen = np.full((len(alike), DEGREE), -1)
+        for k in range(DEGREE):
+            best = left.argmax(1)
+            chosen[:, k] = np.where(left[rows, best], some[rows, best], -1)
+            between = np.sqrt(np.maximum(2 - 2 * (vectors @ vectors[rows, best][:, :, None])[:, :, 0], 0))
+            left &= DETOUR * between > far
+            left[rows, best] = False
+        out += [row[row >= 0] for row in chosen]
     return out
 
 
-def search_range(units: np.ndarray, neighbours: np.ndarray, medoid: int, target: int) -> np.ndarray:
-    """Places of the vectors within ``COSINE`` of a target vector, itself excluded.
+def search_ranges(units: np.ndarray, neighbours: np.ndarray, medoid: int, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a target's place and that of another vector within ``COSINE`` of it.
 
-    ``neighbours`` has one row per vector, padded with the vector's own place.
+    ``neighbours`` has one row per vector, padded with the vector's own place. The targets
+    are searched for together, each on its own way through the graph.
     """
-    wanted = units[target]
-    place, alike = medoid, float(units[medoid] @ wanted)
-    while True:  # greedy descent from the medoid
-        around = neighbours[place]
-        to = units[around] @ wanted
-        if to.max() <= alike:
-            break
-        place, alike = int(around[to.argmax()]), float(to.max())
-    seen = np.zeros(len(units), dtype=bool)
-    front = np.array([place, target])
-    seen[front] = True
+    wanted, rows = units[targets], np.arange(len(targets))
+    place, alike, moving = np.full(len(targets), medoid), wanted @ units[medoid], rows
+    while len(moving):  # greedy descent from the medoid
+        around = neighbours[place[moving]]
+        to = (units[around] @ wanted[moving][:, :, None])[:, :, 0]
+        best = to.argmax(1)[:, None]
+        to, around = np.take_along_axis(to, best, 1)[:, 0], np.take_along_axis(around, best, 1)[:, 0]
+        closer = to > alike[moving]
+        moving = moving[closer]
+        place[moving], alike[moving] = around[closer], to[closer]
+    apart = place != targets
+    row, node = np.concatenate([rows, rows[apart]]), np.concatenate([targets, place[apart]])
+    seen = np.zeros((len(targets), len(units)), dtype=bool)
+    seen[row, node] = True
     found = []
-    while len(front):
-        found.append(front)
-        around = np.unique(neighbours[front])
-        around = around[~seen[around]]
-        seen[around] = True
-        front = around[units[around] @ wanted >= EXPAND_COSINE]
-    found = np.unique(np.concatenate(found))
-    return found[(found != target) & (units[found] @ wanted >= COSINE)]
+    while len(row):
+        to = np.einsum("ij,ij->i", units[node], wanted[row])
+        linked = (to >= COSINE) & (node != targets[row])
+        onward = to >= (EXPAND_COSINE if found else -np.inf)  # starts lead on, however far they are
+        found.append((targets[row[linked]], node[linked]))
+        row, node = np.repeat(row[onward], neighbours.shape[1]), neighbours[node[onward]].ravel()
+        new = ~seen[row, node]
+        row, node = np.divmod(np.unique(row[new] * len(units) + node[new]), len(units))
+        seen[row, node] = True
+    one, other = zip(*found)
+    return np.concatenate(one), np.concatenate(other)
+
+
+def _lowest_reachable(n: int, links: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The smallest of ``n`` places that each can reach over the links."""
+    lowest = np.arange(n)
+    while True:
+        before = lowest.copy()
+        for one, other in links:
+            np.minimum.at(lowest, one, lowest[other])
+            np.minimum.at(lowest, other, lowest[one])
+        lowest = lowest[lowest]
+        if (before == lowest).all():
+            return lowest
 
 
 def _shards(vectors: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
@@ -192,21 +217,17 @@ def _search(shard: pd.DataFrame) -> pd.DataFrame:
     copies = shard.copies.to_numpy()
     blocks, centres, centre = shard.block.to_numpy(), np.stack(shard.centres), int(shard.centre[0])
     same_blocks = shard.i[0] == shard.j[0]
-    counts, lowest = np.zeros(n, dtype=np.int64), np.arange(n)
-    links = [search_range(units, neighbours, medoid, i) for i in range(n)]
-    for i, found in enumerate(links):
-        both = (centres[found][:, :, None] == centres[i][None, None, :]).any(2)
-        first = np.where(both, centres[found], np.iinfo(np.int32).max).min(1)
-        counts[i] = copies[found][(first == centre) & (same_blocks | (blocks[found] != blocks[i]))].sum()
-    changed = True
-    while changed:  # smallest place reachable inside this task
-        before = lowest.copy()
-        for i, found in enumerate(links):
-            if len(found):
-                low = min(lowest[i], lowest[found].min())
-                lowest[i] = low
-                lowest[found] = np.minimum(lowest[found], low)
-        changed = (before != lowest).any()
+    counts, links = np.zeros(n, dtype=np.int64), []
+    for at in range(0, n, SEARCHED):
+        one, other = search_ranges(units, neighbours, medoid, np.arange(at, min(at + SEARCHED, n)))
+        first = np.full(len(one), np.iinfo(np.int32).max)
+        for shared in centres.T:  # the first centre of both
+            shared = shared[other]
+            first = np.where((centres[one] == shared[:, None]).any(1), np.minimum(first, shared), first)
+        own = (first == centre) & (same_blocks | (blocks[one] != blocks[other]))
+        np.add.at(counts, one[own], copies[other[own]])
+        links.append((one.astype(np.int32), other.astype(np.int32)))
+    lowest = _lowest_reachable(n, links)
     return pd.DataFrame({"vec_id": ids, "n_links": counts, "low": ids[lowest]})
 
 

@@ -2,8 +2,10 @@
 
 import base64
 import hashlib
+import sys
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from aerolag.llm import vector_graph, vector_search, warc
@@ -81,6 +83,15 @@ def test_rare_links_are_found_across_many_shards(spark, monkeypatch):
     assert found.n_links.sum() <= 300 and (found.component_id.loc[3000:] == np.arange(150)).mean() >= 0.9
 
 
+def test_neighbours_are_pruned_for_many_vectors_at_a_time():
+    rng, calls = np.random.default_rng(6), []
+    shard = pd.DataFrame({"vec_id": np.arange(1_000), "embedding": list(rng.standard_normal((1_000, 16)))})
+    sys.setprofile(lambda frame, event, arg: calls.append(event) if event.endswith("call") else None)
+    lists = vector_graph._build(shard)
+    sys.setprofile(None)
+    assert len(lists) == len(shard) and len(calls) < 10 * len(shard)
+
+
 def test_too_few_links_raise_an_error(table, monkeypatch):
     monkeypatch.setattr(vector_graph, "RECALL", 1.1)
     with pytest.raises(RuntimeError, match="links"):
